@@ -78,7 +78,7 @@ def dir_label(q_end) -> Column:
 
 def _strict_date(text: Column, pattern: str) -> Column:
     """``try_to_date`` that also rejects text the pattern would read loosely."""
-    parsed = F.try_to_date(text, F.lit(pattern))
+    parsed = F.try_to_date(text, pattern)
     return F.when(F.date_format(parsed, pattern) == text, parsed)
 
 
@@ -149,8 +149,8 @@ REPORT_DATE_FORMATS = ("yyyyMMdd", "yyyy-MM-dd", "M/d/yyyy")
 def parse_report_date(text) -> Column:
     """Report date from release text in any of ``REPORT_DATE_FORMATS``, else null."""
     s = F.trim(_c(text))
-    return (F.when(s.rlike(r"^[0-9]{8}$"), F.try_to_date(s, F.lit("yyyyMMdd")))
+    return (F.when(s.rlike(r"^[0-9]{8}$"), F.try_to_date(s, "yyyyMMdd"))
              .when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-                   F.try_to_date(s, F.lit("yyyy-MM-dd")))
+                   F.try_to_date(s, "yyyy-MM-dd"))
              .when(s.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"),
-                   F.try_to_date(s, F.lit("M/d/yyyy"))))
+                   F.try_to_date(s, "M/d/yyyy")))
