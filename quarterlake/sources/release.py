@@ -102,17 +102,18 @@ def quarter_members(manifest: DataFrame, q_end) -> DataFrame:
             .select("archive", "member", "member_order", "part"))
 
 
-def member_facts(lines: DataFrame, members: DataFrame) -> DataFrame:
+def member_facts(lines: DataFrame, members: DataFrame, bound: int | None = None) -> DataFrame:
     """One row per member of ``members``: encoding and header facts.
 
     The aggregation is combined map-side, so a member with most of the lines
     still sends one partial row per input partition. Columns: the member's
     columns from ``members`` plus ``n_lines``, ``n_invalid``, ``encoding``,
     ``utf8``, ``has_cr``, ``non_ascii_lines``, ``header_no`` and ``header``
-    (trimmed, upper-cased names).
+    (trimmed, upper-cased names). ``bound`` is a known upper bound on the
+    number of members (for example the listing's row count).
     """
     keys = members.select(*MEMBER_KEY)
-    bound = _bound(members)
+    bound = _bound(members) if bound is None else bound
     m_bound = broadcast_if_small(keys, bound)
     stats = (lines.join(m_bound, list(MEMBER_KEY), "left_semi")
                   .groupBy(*MEMBER_KEY)
@@ -136,7 +137,7 @@ def member_facts(lines: DataFrame, members: DataFrame) -> DataFrame:
             .drop("_header_bytes"))
 
 
-def settled_facts(lines: DataFrame, members: DataFrame) -> DataFrame:
+def settled_facts(lines: DataFrame, members: DataFrame, bound: int | None = None) -> DataFrame:
     """``member_facts`` materialised in the checkpoint folder.
 
     The facts are small (one row per member) but cost a pass over the lines;
@@ -144,7 +145,7 @@ def settled_facts(lines: DataFrame, members: DataFrame) -> DataFrame:
     cheaply for the broadcast bound.
     """
     from quarterlake.session import cut_lineage
-    return cut_lineage(member_facts(lines, members))
+    return cut_lineage(member_facts(lines, members, bound), "member_facts")
 
 
 def _bound(members: DataFrame) -> int:
@@ -185,9 +186,9 @@ def keyed_lines(lines: DataFrame, facts: DataFrame, extra=()) -> DataFrame:
 def source_facts(listing: DataFrame, lines: DataFrame) -> DataFrame:
     """Member facts of every quarter's source members."""
     src = source_members(archive_manifest(listing))
-    return settled_facts(lines, src)
+    return settled_facts(lines, src, listing.count())
 
 
 def csv_facts(listing: DataFrame, lines: DataFrame) -> DataFrame:
     """Member facts of all release CSV members (every archive, no mergers)."""
-    return settled_facts(lines, csv_members(archive_manifest(listing)))
+    return settled_facts(lines, csv_members(archive_manifest(listing)), listing.count())
