@@ -183,3 +183,24 @@ def ownership_changes_extended(spark: SparkSession, root: str) -> DataFrame:
     changes = ownership.ownership_changes(extended_panel(spark, root))
     return write_sorted_result(changes, work_dir(spark, "ownership_changes_extended"),
                                ("CALLYMD", "CERT"))
+
+
+def archive_quality(listing: DataFrame, lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """One line per release quarter: pending or not, the three checks, and
+    whether the quarter can be written (pending and passing all checks)."""
+    from quarterlake.operators.export import keyed_rows, quarter_checks
+    facts = rel.source_facts(listing, lines)
+    checks = quarter_checks(keyed_rows(lines, facts), facts)
+    stored_q = (stored.select(F.col("CALLYMD").alias("quarter_end")).distinct()
+                      .withColumn("_stored", F.lit(True)))
+    out = checks.join(stored_q, "quarter_end", "left")
+    pending = F.col("_stored").isNull()
+    return out.select("quarter_end", "source_archive", "n_members", "n_banks",
+                      "single_date", "date_matches", "keys_ok", pending.alias("pending"),
+                      (F.col("single_date") & F.col("date_matches") & F.col("keys_ok")
+                       & pending).alias("writable"))
+
+
+def archive_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    listing, lines = _release(spark, root)
+    return archive_quality(listing, lines, read_panel(spark, root))
