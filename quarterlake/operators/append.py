@@ -84,12 +84,14 @@ def _flag_stored(keys: DataFrame, stored_keys: DataFrame) -> DataFrame:
 def overlapping_keys(batches: DataFrame, stored_keys: DataFrame) -> DataFrame:
     """Keys of each batch that the store already holds (batches judged alone)."""
     return (batch_keys(batches).select("batch_id", *KEY)
-            .join(stored_keys.select(*KEY), list(KEY), "left_semi"))
+            .join(stored_keys.select(*KEY), list(KEY), "left_semi")
+            .select("batch_id", *KEY))
 
 
 def new_rows_only(batches: DataFrame, stored_keys: DataFrame) -> DataFrame:
     """Distinct rows of each batch whose key the store does not hold yet."""
-    return batch_rows(batches).join(stored_keys.select(*KEY), list(KEY), "left_anti")
+    rows = batch_rows(batches)
+    return rows.join(stored_keys.select(*KEY), list(KEY), "left_anti").select(*rows.columns)
 
 
 def check_key_overlap(batches: DataFrame, stored_keys: DataFrame) -> DataFrame:
@@ -108,20 +110,22 @@ def check_key_overlap(batches: DataFrame, stored_keys: DataFrame) -> DataFrame:
                       F.col("n_stored").cast("bigint").alias("n_stored"), cls.alias("class"))
 
 
-def _first_live_rounds(pairs: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def first_live_rounds(pairs: DataFrame, key=KEY, max_rounds: int = 10_000) -> DataFrame:
     """Decide which candidate batches append (see the module docstring).
 
-    ``pairs``: ``(batch_id, ord, CALLYMD, CERT)`` of candidate batches.
-    Returns ``(batch_id, ord, st)`` with ``st`` 'A' (appends) or 'N'.
+    ``pairs``: ``(batch_id, ord, *key)`` of candidate batches, whose keys are
+    not stored yet. Returns ``(batch_id, ord, st)`` with ``st`` 'A' (the
+    batch appends) or 'N' (an earlier appending batch shares a key).
     """
+    key = list(key)
     status = pairs.select("batch_id", "ord").distinct().withColumn("st", F.lit("U"))
     status = cut_lineage(status, "append_rounds")
     for _ in range(max_rounds):
         p = pairs.join(status.select("batch_id", "st"), "batch_id")
-        per_key = (p.groupBy(*KEY)
+        per_key = (p.groupBy(*key)
                     .agg(F.min(F.when(F.col("st") != "N", F.col("ord"))).alias("min_live"),
                          F.min(F.when(F.col("st") == "A", F.col("ord"))).alias("min_a")))
-        per_batch = (p.join(per_key, list(KEY))
+        per_batch = (p.join(per_key, key)
                       .groupBy("batch_id", "ord", "st")
                       .agg(F.bool_or(F.coalesce(F.col("min_a") < F.col("ord"), F.lit(False)))
                            .alias("hit"),
@@ -163,7 +167,7 @@ def guarded_append(batches: DataFrame, stored_keys: DataFrame,
     else:
         cands = info.where(F.col("eligible") & ~F.col("touches_store")).select("batch_id")
         pairs = keys.join(cands, "batch_id", "left_semi").select("batch_id", "ord", *KEY)
-        status = _first_live_rounds(pairs)
+        status = first_live_rounds(pairs)
         winners = status.where(F.col("st") == "A").select("batch_id")
         writers = keys.join(winners, "batch_id", "left_semi")
     first_write = writers.groupBy(*KEY).agg(F.min("ord").alias("first_ord"))

@@ -85,3 +85,39 @@ def guarded_append_mitigate(spark: SparkSession, root: str) -> DataFrame:
 def fts_table_after_append(spark: SparkSession, root: str) -> DataFrame:
     _, path = _run(spark, root, mitigate=False)
     return read_part_table(spark, path)
+
+
+# Reference SQL (DuckDB, tables as views named after them): each batch is
+# judged alone against the stored panel's keys.
+
+CHECK_PART_ALLOWED_SQL = """
+SELECT batch_id, ANY_VALUE(part) AS part, COUNT(*) AS n_rows FROM fts_batches
+GROUP BY batch_id
+HAVING NOT COALESCE(lower(ANY_VALUE(part)) IN ('cdi', 'stru', 'fts', 'rat'), FALSE)
+"""
+
+OVERLAPPING_KEYS_SQL = """
+SELECT DISTINCT b.batch_id, b.CALLYMD, b.CERT FROM fts_batches b
+WHERE b.CERT IS NOT NULL
+  AND EXISTS (SELECT 1 FROM bank_panel p WHERE p.CALLYMD = b.CALLYMD AND p.CERT = b.CERT)
+"""
+
+NEW_ROWS_ONLY_SQL = """
+SELECT DISTINCT b.batch_id, b.CALLYMD, b.CERT, b.ASSET, b.DEPDOM, b.EQ, b.AASLRIND
+FROM fts_batches b
+WHERE b.CERT IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM bank_panel p WHERE p.CALLYMD = b.CALLYMD AND p.CERT = b.CERT)
+"""
+
+CHECK_KEY_OVERLAP_SQL = """
+WITH k AS (SELECT DISTINCT batch_id, CALLYMD, CERT FROM fts_batches WHERE CERT IS NOT NULL),
+p AS (SELECT DISTINCT CALLYMD, CERT FROM bank_panel),
+s AS (SELECT k.batch_id, COUNT(*) AS n_keys, COUNT(p.CERT) AS n_stored
+      FROM k LEFT JOIN p ON p.CALLYMD = k.CALLYMD AND p.CERT = k.CERT GROUP BY k.batch_id),
+r AS (SELECT batch_id, COUNT(*) AS n_rows FROM fts_batches GROUP BY batch_id)
+SELECT r.batch_id, r.n_rows, CAST(COALESCE(s.n_keys, 0) AS BIGINT) AS n_keys,
+       CAST(COALESCE(s.n_stored, 0) AS BIGINT) AS n_stored,
+       CASE WHEN COALESCE(s.n_stored, 0) = COALESCE(s.n_keys, 0) THEN 'replay'
+            WHEN COALESCE(s.n_stored, 0) = 0 THEN 'new' ELSE 'conflict' END AS class
+FROM r LEFT JOIN s ON r.batch_id = s.batch_id
+"""

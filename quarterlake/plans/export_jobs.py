@@ -204,3 +204,38 @@ def archive_quality(listing: DataFrame, lines: DataFrame, stored: DataFrame) ->
 def archive_quality_report(spark: SparkSession, root: str) -> DataFrame:
     listing, lines = _release(spark, root)
     return archive_quality(listing, lines, read_panel(spark, root))
+
+
+def export_part_tables(listing: DataFrame, lines: DataFrame, out: str) -> DataFrame:
+    """Append every release member to its part's table under ``out/<part>``.
+
+    Tables are created when first needed and hold the union of the columns
+    their members brought (null where a member lacked one). Refused and
+    rejected members are written to ``out/_reports``. Returns one row per
+    stored row: part, key and the member it came from.
+    """
+    from quarterlake.operators import part_tables as pt
+    spark = lines.sparkSession
+    outcomes, facts = pt.member_outcomes(listing, lines)
+    outcomes = outcomes.cache()
+    taken = outcomes.where(F.col("outcome") == "appended").select("archive", "member")
+    facts = facts.join(F.broadcast(taken), ["archive", "member"], "left_semi")
+    parts = sorted(r[0] for r in facts.select("part").distinct().collect())
+    for part in parts:
+        pt.part_rows(lines, facts, part).write.mode("append").parquet(f"{out}/{part}")
+    (outcomes.where(F.col("outcome").isin("refused", "rejected"))
+             .write.mode("append").parquet(f"{out}/_reports"))
+    stored = None
+    for part in parts:
+        df = (spark.read.parquet(f"{out}/{part}")
+                   .select(F.lit(part).alias("part"), "CALLYMD", "CERT", "archive", "member"))
+        stored = df if stored is None else stored.unionByName(df)
+    if stored is None:
+        return spark.createDataFrame(
+            [], "part string, CALLYMD date, CERT bigint, archive string, member string")
+    return stored
+
+
+def export_part_tables_job(spark: SparkSession, root: str) -> DataFrame:
+    listing, lines = _release(spark, root)
+    return export_part_tables(listing, lines, work_dir(spark, "part_tables"))

@@ -111,3 +111,67 @@ def check_archive_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def part_alignment(spark: SparkSession, root: str) -> DataFrame:
     return rc.part_alignment(_listing(spark, root), _lines(spark, root))
+
+
+# Reference SQL (DuckDB, tables as views named after them) for the listing
+# reports. ``_MANIFEST`` restates the manifest rules in SQL.
+
+_MANIFEST = r"""
+  WITH m0 AS (
+    SELECT archive, member_order, member, trim(member) AS p FROM release_members
+    WHERE starts_with(archive, 'ris') AND ends_with(archive, '.zip')),
+  m1 AS (
+    SELECT archive, member_order, member,
+           CASE WHEN strpos(p, '/') > 0 THEN substr(p, 1, strpos(p, '/') - 1) ELSE p END AS dir,
+           CASE WHEN strpos(p, '/') > 0 THEN NULLIF(substr(p, strpos(p, '/') + 1), '') END AS name
+    FROM m0),
+  manifest AS (
+    SELECT archive, member_order, member, dir, name,
+           COALESCE(contains(lower(name), 'csv'), FALSE) AS is_csv,
+           contains(lower(member), 'merg') AS is_merger,
+           NULLIF(lower(regexp_extract(name, '(?i)([a-z]+)[0-9]+\.csv$', 1)), '') AS part,
+           CASE WHEN regexp_full_match(dir, 'ris[0-9]{4}')
+                 AND CAST(substr(dir, 6, 2) AS INTEGER) BETWEEN 1 AND 12
+                THEN last_day(make_date(
+                       CASE WHEN CAST(substr(dir, 4, 2) AS INTEGER) >= 69
+                            THEN 1900 + CAST(substr(dir, 4, 2) AS INTEGER)
+                            ELSE 2000 + CAST(substr(dir, 4, 2) AS INTEGER) END,
+                       ((CAST(substr(dir, 6, 2) AS INTEGER) - 1) // 3) * 3 + 3, 1)) END
+             AS quarter_end
+    FROM m1),
+  csv AS (SELECT * FROM manifest WHERE is_csv AND NOT is_merger AND quarter_end IS NOT NULL),
+  src AS (SELECT quarter_end, MIN(archive) AS source_archive FROM csv GROUP BY quarter_end)"""
+
+ARCHIVE_MANIFEST_SQL = _MANIFEST + """
+SELECT archive, member_order, member, dir, name, is_csv, is_merger, part, quarter_end
+FROM manifest
+"""
+
+QUARTER_SOURCES_SQL = _MANIFEST + """
+, per AS (SELECT dir, quarter_end, archive, COUNT(*) AS n FROM csv
+          GROUP BY dir, quarter_end, archive),
+d AS (SELECT dir, MIN(archive) AS source_archive FROM per GROUP BY dir)
+SELECT per.quarter_end, per.dir, d.source_archive,
+       COALESCE(list(per.archive ORDER BY per.archive)
+                FILTER (WHERE per.archive <> d.source_archive), []) AS ignored_archives,
+       CAST(SUM(per.n) FILTER (WHERE per.archive = d.source_archive) AS BIGINT) AS n_members,
+       'ris_' || strftime(per.quarter_end, '%Y%m') AS file_label
+FROM per JOIN d ON per.dir = d.dir
+GROUP BY per.quarter_end, per.dir, d.source_archive
+"""
+
+QUARTER_MEMBERS_SQL = _MANIFEST + """
+SELECT c.archive, c.member, c.member_order, c.part
+FROM csv c JOIN src s ON c.quarter_end = s.quarter_end AND c.archive = s.source_archive
+WHERE c.quarter_end = DATE '2021-12-31'
+"""
+
+MEMBERS_BY_QUARTER_SQL = _MANIFEST + """
+SELECT archive, dir, quarter_end, list(member ORDER BY member_order) AS members
+FROM manifest WHERE is_csv GROUP BY archive, dir, quarter_end
+"""
+
+PENDING_QUARTERS_SQL = _MANIFEST + """
+SELECT s.quarter_end, s.source_archive, 'ris_' || strftime(s.quarter_end, '%Y%m') AS file_label
+FROM src s WHERE NOT EXISTS (SELECT 1 FROM bank_panel b WHERE b.CALLYMD = s.quarter_end)
+"""
