@@ -53,13 +53,18 @@ class WideLayout:
                                                        ("date", "bigint") + self.types))
 
 
-def plan_layout(facts: DataFrame, lines: DataFrame) -> WideLayout:
+def plan_layout(facts: DataFrame, lines: DataFrame,
+                order_facts: DataFrame | None = None) -> WideLayout:
     """Target columns (ordered) and one inferred type per column.
 
-    Collects one row per distinct column name: metadata whose size is the
-    width of the table, not its length.
+    Columns are those of ``facts``, typed from their values; their order comes
+    from ``order_facts`` (default ``facts``), so that runs building different
+    quarters of one release lay columns out the same way. Collects one row
+    per distinct column name: metadata whose size is the width of the table,
+    not its length.
     """
-    cat = (facts.select("quarter_end", "part", F.posexplode("header").alias("pos", "column"))
+    present = (facts.select(F.explode("header").alias("column")).distinct())
+    cat = ((order_facts if order_facts is not None else facts).select("quarter_end", "part", F.posexplode("header").alias("pos", "column"))
                 .where(F.col("column").isNotNull() & ~F.col("column").isin(*KEY)))
     rank = F.coalesce(F.array_position(F.array(*[F.lit(p) for p in PART_ORDER]),
                                        F.col("part")), F.lit(len(PART_ORDER) + 1))
@@ -67,7 +72,8 @@ def plan_layout(facts: DataFrame, lines: DataFrame) -> WideLayout:
     order = (cat.groupBy("column")
                 .agg(F.min(F.struct("rank", "quarter_end", "pos")).alias("o")))
     types = rc.column_types(rc.field_values(facts, lines).where(~F.col("column").isin(*KEY)))
-    rows = (order.join(types.select("column", "type"), "column", "left")
+    rows = (order.join(present, "column", "inner")
+                 .join(types.select("column", "type"), "column", "left")
                  .select("column", "type", "o.rank", "o.quarter_end", "o.pos")
                  .collect())
     rows = sorted(rows, key=lambda r: (r["rank"], r["quarter_end"], r["pos"], r["column"]))
@@ -167,9 +173,10 @@ class QuarterBuild:
     layout: WideLayout
 
 
-def build_quarters(lines: DataFrame, facts: DataFrame) -> QuarterBuild:
+def build_quarters(lines: DataFrame, facts: DataFrame,
+                   order_facts: DataFrame | None = None) -> QuarterBuild:
     """Assemble every quarter of ``facts`` (source member facts)."""
-    layout = plan_layout(facts, lines)
+    layout = plan_layout(facts, lines, order_facts)
     facts_idx = winner_positions(facts, layout)
     rows = align_outer(member_rows(lines, facts_idx, layout), layout)
     checks = quarter_checks(keyed_rows(lines, facts), facts)

@@ -58,7 +58,7 @@ def export_quarters(listing: DataFrame, lines: DataFrame, store: str,
     facts = rel.source_facts(listing, lines)
     qdf = spark.createDataFrame([(q,) for q in quarters], "quarter_end date")
     pfacts = restrict_facts(facts, qdf)
-    build = build_quarters(lines, pfacts)
+    build = build_quarters(lines, pfacts, order_facts=facts)
     checks = _with_column_check(build, pfacts)
     check_rows = checks.collect()
     ok = sorted(r["quarter_end"] for r in check_rows
@@ -66,7 +66,10 @@ def export_quarters(listing: DataFrame, lines: DataFrame, store: str,
     refused = [r["quarter_end"] for r in check_rows if r["quarter_end"] not in set(ok)]
     checks_df = spark.createDataFrame(check_rows, checks.schema) if check_rows \
         else checks.limit(0)
-    run_id = ps.write_quarters(build.rows.drop("quarter_end"), store, ok)
+    # Rows are selected by the quarter whose files they came from: a stray line
+    # dated another quarter must never land in that other quarter's partition.
+    rows = build.rows.where(F.col("quarter_end").isin(ok)).drop("quarter_end")
+    run_id = ps.write_quarters(rows, store, ok)
     if refused:
         ps.report_refused(checks_df.where(F.col("quarter_end").isin(refused)), store, run_id)
     written = ps.read_store(spark, store, build.layout.schema_ddl(), ok)

@@ -4,7 +4,7 @@ Layout under the store folder:
 
 * ``CALLYMD=<date>/`` – one partition per quarter, zstd Parquet files;
 * ``_commits/`` – one row per quarter whose write finished
-  ``(quarter_end, n_rows, committed_at, run_id)``;
+  ``(quarter_end, n_rows, committed_at, run_id, schema_ddl)``;
 * ``_reports/`` – quarters a run refused, with the checks that failed.
 
 A quarter counts as stored only when the commit log names it. Output left by
@@ -13,6 +13,11 @@ as pending and replaced as a whole by the next run: partitions are written
 with dynamic partition overwrite, so only the quarters being written are
 touched. Folders whose names start with ``_`` are invisible to Parquet
 partition discovery, so the logs never mix with panel rows.
+
+Quarters written by different runs may type a column differently (a column
+that turns fractional, say). The commit log keeps each quarter's schema, and
+the store is read in groups of quarters sharing one schema, each cast to the
+widened common type, so stored files are never rewritten to change a type.
 """
 
 from __future__ import annotations
@@ -33,9 +38,14 @@ _COMMIT_SCHEMA = T.StructType([
     T.StructField("n_rows", T.LongType(), True),
     T.StructField("committed_at", T.TimestampNTZType(), False),
     T.StructField("run_id", T.StringType(), False),
+    T.StructField("schema_ddl", T.StringType(), True),
 ])
 
 
+def ddl_of(df: DataFrame) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+
+
 def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     try:
         reader = spark.read.schema(schema) if schema is not None else spark.read
@@ -74,12 +84,14 @@ def write_quarters(rows: DataFrame, store: str, quarters: list[dt.date],
          .option("compression", "zstd")
          .partitionBy("CALLYMD")
          .parquet(store))
-    written = spark.read.parquet(store).where(F.col("CALLYMD").isin(list(quarters)))
+    written = (spark.read.schema(ddl_of(rows)).parquet(store)
+                    .where(F.col("CALLYMD").isin(list(quarters))))
     counts = dict((r[0], r[1]) for r in
                   written.groupBy("CALLYMD").count().collect())
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    ddl = ddl_of(rows)
     log = spark.createDataFrame(
-        [(q, int(counts.get(q, 0)), now, run_id) for q in quarters], _COMMIT_SCHEMA)
+        [(q, int(counts.get(q, 0)), now, run_id, ddl) for q in quarters], _COMMIT_SCHEMA)
     log.coalesce(1).write.mode("append").parquet(f"{store}/{COMMITS}")
     return run_id
 
@@ -90,16 +102,52 @@ def report_refused(checks: DataFrame, store: str, run_id: str) -> None:
            .coalesce(1).write.mode("append").parquet(f"{store}/{REPORTS}"))
 
 
+def committed_layouts(spark: SparkSession, store: str) -> dict[str, list[dt.date]]:
+    """Committed quarters grouped by the schema they were written with.
+
+    A quarter written twice (a re-export) counts with its latest commit.
+    """
+    log = _read_or_none(spark, f"{store}/{COMMITS}", _COMMIT_SCHEMA)
+    if log is None:
+        return {}
+    latest: dict = {}
+    for r in log.select("quarter_end", "committed_at", "schema_ddl").collect():
+        q = r["quarter_end"]
+        if q not in latest or r["committed_at"] >= latest[q][0]:
+            latest[q] = (r["committed_at"], r["schema_ddl"])
+    groups: dict[str, list[dt.date]] = {}
+    for q, (_, ddl) in latest.items():
+        groups.setdefault(ddl, []).append(q)
+    return groups
+
+
 def read_store(spark: SparkSession, store: str, schema_ddl: str | None = None,
                quarters: list[dt.date] | None = None) -> DataFrame | None:
-    """Committed rows of the store (optionally only ``quarters``)."""
-    done = committed_quarters(spark, store)
-    if quarters is not None:
-        done = [q for q in done if q in set(quarters)]
-    df = _read_or_none(spark, store, schema_ddl)
-    if df is None:
+    """Committed rows of the store (optionally only ``quarters``).
+
+    Each group of quarters is read with its own schema (the partition filter
+    prunes the other quarters' folders), then the groups are stacked with one
+    widened type per column. ``schema_ddl``, when given, fixes the result's
+    columns and types.
+    """
+    groups = committed_layouts(spark, store)
+    wanted = set(quarters) if quarters is not None else None
+    parts = []
+    for ddl, qs in sorted(groups.items(), key=lambda kv: min(kv[1])):
+        qs = [q for q in qs if wanted is None or q in wanted]
+        if not qs:
+            continue
+        parts.append(spark.read.schema(ddl).parquet(store).where(F.col("CALLYMD").isin(qs)))
+    if not parts:
         return None
-    return df.where(F.col("CALLYMD").isin(done)) if done else df.limit(0)
+    out = parts[0]
+    for p in parts[1:]:
+        out = widen_union(out, p)
+    if schema_ddl is not None:
+        target = spark.createDataFrame([], schema_ddl).schema
+        out = out.select(*[(F.col(f.name) if f.name in out.columns else F.lit(None))
+                           .cast(f.dataType).alias(f.name) for f in target.fields])
+    return out
 
 
 def widen_union(base: DataFrame, extra: DataFrame | None) -> DataFrame:
