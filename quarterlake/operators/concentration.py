@@ -77,3 +77,27 @@ def bank_deposit_shares(panel: DataFrame) -> DataFrame:
     return (rows.join(totals, "CALLYMD", "left")
                 .select("CALLYMD", "CERT", "DEPDOM", "DEPDOM_t",
                         share.alias("MKT_SH"), bhc_id().alias("BHC_ID")))
+
+
+def state_deposit_hhi(panel: DataFrame, cutoff=DEFAULT_CUTOFF) -> DataFrame:
+    """Deposit concentration by owner within each state, per quarter.
+
+    The national index treats the country as one deposit market; this is the
+    same index per state (``STALP``, rows without a state form one group).
+    ``n_banks`` counts distinct banks in the market (a bank has one owner per
+    quarter, so the owners' distinct counts add up). Two grouped aggregations,
+    keyed by (quarter, state, owner) and then (quarter, state), both combined
+    map-side.
+    """
+    owners = (_after(panel, cutoff)
+              .select("CALLYMD", "STALP", "CERT", bhc_id().alias("BHC_ID"), "DEPDOM")
+              .groupBy("CALLYMD", "STALP", "BHC_ID")
+              .agg(F.sum("DEPDOM").cast("double").alias("x"),
+                   F.count_distinct("CERT").alias("_banks")))
+    per = (owners.groupBy("CALLYMD", "STALP")
+                 .agg(F.sum(F.col("x") * F.col("x")).alias("sx2"), F.sum("x").alias("total"),
+                      F.sum("_banks").alias("n_banks")))
+    hhi = F.when(F.col("total").isNotNull() & (F.col("total") != 0),
+                 F.lit(10000.0) * F.col("sx2") / (F.col("total") * F.col("total")))
+    return per.select("CALLYMD", "STALP", F.col("n_banks").cast("bigint").alias("n_banks"),
+                      hhi.alias("HHI"))

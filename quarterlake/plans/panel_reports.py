@@ -30,6 +30,10 @@ def bank_deposit_shares(spark: SparkSession, root: str) -> DataFrame:
     return concentration.bank_deposit_shares(read_panel(spark, root))
 
 
+def state_deposit_hhi(spark: SparkSession, root: str) -> DataFrame:
+    return concentration.state_deposit_hhi(read_panel(spark, root))
+
+
 def top_holders(spark: SparkSession, root: str) -> DataFrame:
     return ownership.top_holders(read_panel(spark, root))
 
@@ -304,3 +308,19 @@ SELECT cal.quarter_end, c.CALLYMD IS NOT NULL AS present,
 FROM cal LEFT JOIN c ON c.CALLYMD = cal.quarter_end, b
 WHERE cal.quarter_end BETWEEN b.lo AND b.hi
 """
+
+STATE_DEPOSIT_HHI_SQL = """
+WITH p AS (SELECT * FROM bank_panel WHERE CALLYMD > DATE '2011-07-21'),
+t AS (SELECT CALLYMD, STALP, SUM(DEPDOM) AS tot, COUNT(DISTINCT CERT) AS n_banks
+      FROM p GROUP BY CALLYMD, STALP),
+s AS (SELECT p.CALLYMD, p.STALP, COALESCE(RSSDHCR, RSSDID) AS BHC_ID, t.tot,
+             CASE WHEN t.tot <> 0 THEN 100.0::DOUBLE * DEPDOM / t.tot END AS sh
+      FROM p JOIN t ON p.CALLYMD = t.CALLYMD AND p.STALP IS NOT DISTINCT FROM t.STALP),
+o AS (SELECT CALLYMD, STALP, BHC_ID, ANY_VALUE(tot) AS tot, SUM(sh) AS MKT_SH
+      FROM s GROUP BY CALLYMD, STALP, BHC_ID)
+SELECT o.CALLYMD, o.STALP, t.n_banks,
+       CASE WHEN ANY_VALUE(o.tot) IS NOT NULL AND ANY_VALUE(o.tot) <> 0
+            THEN SUM(COALESCE(MKT_SH, 0) * COALESCE(MKT_SH, 0)) END AS HHI
+FROM o JOIN t ON o.CALLYMD = t.CALLYMD AND o.STALP IS NOT DISTINCT FROM t.STALP
+GROUP BY o.CALLYMD, o.STALP, t.n_banks
+"""
