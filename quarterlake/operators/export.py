@@ -93,7 +93,15 @@ def winner_positions(facts: DataFrame, layout: WideLayout) -> DataFrame:
     idx = F.transform(targets, lambda c: F.when(
         F.coalesce(F.array_contains(F.col("won"), c), F.lit(False)),
         F.array_position(F.col("header"), c).cast("int")).otherwise(F.lit(0)))
-    return f.withColumn("idx", idx)
+    return as_local(f.withColumn("idx", idx))
+
+
+def as_local(meta: DataFrame) -> DataFrame:
+    """Collect a per-member metadata table (bounded by the archive listing)
+    and hand it back as a driver-local relation: later broadcasts and size
+    checks of it then need no Spark job."""
+    rows = meta.collect()
+    return meta.sparkSession.createDataFrame(rows, meta.schema)
 
 
 def _typed(raw: F.Column, t: str) -> F.Column:

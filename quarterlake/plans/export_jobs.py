@@ -69,7 +69,9 @@ def export_quarters(listing: DataFrame, lines: DataFrame, store: str,
     # Rows are selected by the quarter whose files they came from: a stray line
     # dated another quarter must never land in that other quarter's partition.
     rows = build.rows.where(F.col("quarter_end").isin(ok)).drop("quarter_end")
-    run_id = ps.write_quarters(rows, store, ok)
+    # A passing quarter has one row per distinct bank of its members.
+    counts = {r["quarter_end"]: r["n_banks"] for r in check_rows}
+    run_id = ps.write_quarters(rows, store, ok, counts)
     if refused:
         ps.report_refused(checks_df.where(F.col("quarter_end").isin(refused)), store, run_id)
     written = ps.read_store(spark, store, build.layout.schema_ddl(), ok)

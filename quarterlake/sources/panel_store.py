@@ -65,29 +65,30 @@ def committed_quarters(spark: SparkSession, store: str) -> list[dt.date]:
 
 
 def write_quarters(rows: DataFrame, store: str, quarters: list[dt.date],
-                   n_partitions: int | None = None) -> str:
+                   counts: dict | None = None) -> str:
     """Write the rows of ``quarters`` into the store and commit them.
 
-    Rows are range-partitioned on (report date, bank) so that a large quarter
-    is spread over several tasks and each task writes few partitions. Only the
-    partitions of the quarters written are replaced. Returns the run id.
+    Rows are rebalanced on the report date before writing: adaptive execution
+    sizes the write tasks from the shuffle's statistics, splitting a large
+    quarter over several tasks and packing small ones together, so each
+    quarter gets a few well-sized files without a sampling pass. Only the
+    partitions of the quarters written are replaced. ``counts`` (rows per
+    quarter), when known, spares a read-back. Returns the run id.
     """
     spark = rows.sparkSession
     run_id = uuid.uuid4().hex
     if not quarters:
         return run_id
-    n = n_partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    data = (rows.where(F.col("CALLYMD").isin(list(quarters)))
-                .repartitionByRange(n, "CALLYMD", "CERT"))
+    data = rows.where(F.col("CALLYMD").isin(list(quarters))).hint("rebalance", "CALLYMD")
     (data.write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .option("compression", "zstd")
          .partitionBy("CALLYMD")
          .parquet(store))
-    written = (spark.read.schema(ddl_of(rows)).parquet(store)
-                    .where(F.col("CALLYMD").isin(list(quarters))))
-    counts = dict((r[0], r[1]) for r in
-                  written.groupBy("CALLYMD").count().collect())
+    if counts is None:
+        written = (spark.read.schema(ddl_of(rows)).parquet(store)
+                        .where(F.col("CALLYMD").isin(list(quarters))))
+        counts = dict((r[0], r[1]) for r in written.groupBy("CALLYMD").count().collect())
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     ddl = ddl_of(rows)
     log = spark.createDataFrame(

@@ -137,15 +137,25 @@ def member_facts(lines: DataFrame, members: DataFrame, bound: int | None = None)
             .drop("_header_bytes"))
 
 
+# Largest member table held on the driver as a local relation.
+MAX_LOCAL_MEMBERS = 100_000
+
+
 def settled_facts(lines: DataFrame, members: DataFrame, bound: int | None = None) -> DataFrame:
-    """``member_facts`` materialised in the checkpoint folder.
+    """``member_facts`` computed once and held as a driver-local relation.
 
-    The facts are small (one row per member) but cost a pass over the lines;
-    checkpointing them once lets every later step reuse them and count them
-    cheaply for the broadcast bound.
+    The facts are metadata (one row per archive member, bounded by the
+    listing) but cost a pass over the lines; collecting them once lets every
+    later step reuse them, broadcast them without another job and count them
+    for free. Above ``MAX_LOCAL_MEMBERS`` they are written to the checkpoint
+    folder instead.
     """
+    facts = member_facts(lines, members, bound)
+    if bound is not None and bound <= MAX_LOCAL_MEMBERS:
+        rows = facts.collect()
+        return lines.sparkSession.createDataFrame(rows, facts.schema)
     from quarterlake.session import cut_lineage
-    return cut_lineage(member_facts(lines, members, bound), "member_facts")
+    return cut_lineage(facts, "member_facts")
 
 
 def _bound(members: DataFrame) -> int:
