@@ -23,8 +23,13 @@ CHANGE_COLUMNS = (
 
 
 def top_holders(panel: DataFrame) -> DataFrame:
-    """Distinct bank-quarters with ids cleaned (0 -> null) and ``top_RSSD``."""
-    return (panel.select("CALLYMD", "CERT", *ID_COLUMNS).distinct()
+    """Distinct bank-quarters with ids cleaned (0 -> null) and ``top_RSSD``.
+
+    Rows are hash-partitioned by bank before repeats are dropped; that one
+    exchange serves both the de-duplication and the per-bank windows that
+    follow (a bank has at most one row per quarter, so no partition is hot).
+    """
+    return (panel.select("CALLYMD", "CERT", *ID_COLUMNS).repartition("CERT").distinct()
                  .select("CALLYMD", "CERT",
                          *[zero_to_null(c).alias(c) for c in ID_COLUMNS],
                          top_holder().alias("top_RSSD")))
