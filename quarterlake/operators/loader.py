@@ -18,13 +18,17 @@ from pyspark.sql import functions as F
 from quarterlake.functions.quarters import parse_report_date
 from quarterlake.functions.text import parse_bigint
 from quarterlake.operators import release_checks as rc
-from quarterlake.operators.export import WideLayout, member_rows, winner_positions
+from quarterlake.operators.export import WideLayout, as_local, member_rows, winner_positions
 from quarterlake.operators.requests import member_plan
 from quarterlake.session import broadcast_if_small
 from quarterlake.sources import release as rel
 
 KEY = ("CALLYMD", "CERT")
 
+# Request plans up to this many (request, quarter, member) rows are held on
+# the driver as a local relation.
+LOCAL_PLAN_ROWS = 200_000
+
 
 def requested_columns(columns) -> list[str]:
     """Upper-cased, de-duplicated request in its own order, keys removed."""
@@ -99,7 +103,10 @@ def serve_requests(requests: DataFrame, listing: DataFrame, lines: DataFrame) ->
     plan = plan.withColumn("won", F.coalesce("won", F.array().cast("array<string>")))
     plan = plan.withColumn("pos", F.transform("won", lambda c: F.array_position("header", c)))
     side = plan.select("archive", "member", "request_id", "quarter_end", "won", "pos")
-    side = broadcast_if_small(side, side.count())
+    n_side = side.count()
+    if n_side <= LOCAL_PLAN_ROWS:
+        side = as_local(side)
+    side = broadcast_if_small(side, n_side)
     dl = rel.data_lines(lines, facts)
     joined = dl.join(side, ["archive", "member"], "inner")
     vals = F.transform("pos", lambda p: F.try_element_at(F.col("fields"), p.cast("int")))

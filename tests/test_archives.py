@@ -44,3 +44,19 @@ def test_release_round_trip(spark, odd, tmp_path):
             continue
         assert [b for _, b in sorted(read[key])] == [b for _, b in sorted(rows)], key
         assert sorted(n for n, _ in read[key]) == list(range(1, len(rows) + 1))
+
+
+def test_build_from_archives_equals_build_from_tables(spark, odd, tmp_path):
+    from quarterlake.plans import export_jobs as ej
+    zips = tmp_path / "zips"
+    zips.mkdir()
+    _write_archives(spark, odd, str(zips))
+    listing, lines = read_release(spark, str(zips))
+    panel = spark.read.parquet(f"{odd}/bank_panel.parquet")
+    from_zip = ej.build_panel(listing, lines, panel, str(tmp_path / "a")).written
+    t_listing = spark.read.parquet(f"{odd}/release_members.parquet")
+    t_lines = spark.read.parquet(f"{odd}/release_lines.parquet")
+    from_tables = ej.build_panel(t_listing, t_lines, panel, str(tmp_path / "b")).written
+    key = lambda df: sorted(tuple(str(v) for v in r) for r in df.collect())
+    assert from_zip.columns == from_tables.columns
+    assert key(from_zip) == key(from_tables)

@@ -105,3 +105,25 @@ def test_encoding_settled_per_member(spark):
     parsed = {(r["member"], r["line_no"]): r["fields"] for r in rc.parse_member_lines(lst, lines).collect()}
     assert parsed[("ris8403/stru8403.csv", 20)] == ["19840331", "1", "Café Bank, N.A.", "101", "900", "900"]
     assert parsed[("ris8403/FTS8403.CSV", 30)] == ["3", "19840331", "300", None, "30", "Third Bank"]
+
+
+def test_part_tables_skip_replays_and_refuse_overlaps(spark, tmp_path):
+    from quarterlake.operators import part_tables as pt
+    lst, lines = release(spark)
+    outcomes = {(r["archive"], r["member"]): r["outcome"]
+                for r in pt.member_outcomes(lst, lines)[0].collect()}
+    assert outcomes[("ris_a.zip", "ris8403/stru8403.csv")] == "appended"
+    assert outcomes[("ris_a.zip", "ris8403/FTS8403.CSV")] == "appended"
+    # the second archive's copy of the quarter holds a new bank only
+    assert outcomes[("ris_b.zip", "ris8403/fts8403.csv")] == "appended"
+    same = [b"CERT,CALLYMD,ASSET", b"2,19840331,5"]
+    mixed = [b"CERT,CALLYMD,ASSET", b"2,19840331,5", b"4,19840331,6"]
+    for body, want in ((same, "skipped"), (mixed, "refused")):
+        lst2, lines2 = release(spark)
+        extra = spark.createDataFrame(
+            [("ris_b.zip", "ris8403/fts8403.csv", 10 * (i + 1), bytearray(b)) for i, b in enumerate(body)],
+            lines2.schema)
+        lines2 = lines2.where("NOT (archive = 'ris_b.zip' AND member = 'ris8403/fts8403.csv')").union(extra)
+        got = {(r["archive"], r["member"]): r["outcome"]
+               for r in pt.member_outcomes(lst2, lines2)[0].collect()}
+        assert got[("ris_b.zip", "ris8403/fts8403.csv")] == want
