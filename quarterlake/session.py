@@ -61,3 +61,36 @@ def broadcast_if_small(df: DataFrame, bound: int, limit: int = 1_000_000) -> Dat
     limit the join falls back to a shuffle join chosen by the planner.
     """
     return F.broadcast(df) if bound <= limit else df
+
+
+# Target bytes per shuffle partition and per file split on a large cluster.
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def scale_settings(input_bytes: int, cores: int) -> dict[str, str]:
+    """Session settings sized for a job reading ``input_bytes`` on ``cores``.
+
+    Shuffle partitions start at about one per 256 MiB of input (at least two
+    waves of the cluster's cores) and adaptive execution coalesces them from
+    the real shuffle sizes, splits skewed join partitions and rebalances
+    partitioned writes. File splits are 256 MiB. Streaming state goes to
+    RocksDB, which keeps large de-duplication state off the JVM heap.
+    """
+    n = max(2 * cores, -(-input_bytes // PARTITION_BYTES))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(PARTITION_BYTES),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+        "spark.sql.shuffle.partitions": str(n),
+        "spark.sql.files.maxPartitionBytes": str(PARTITION_BYTES),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+
+
+def apply_scale_settings(spark: SparkSession, input_bytes: int, cores: int) -> None:
+    """Apply ``scale_settings`` to a session (runtime SQL settings only)."""
+    for k, v in scale_settings(input_bytes, cores).items():
+        spark.conf.set(k, v)

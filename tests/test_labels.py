@@ -55,3 +55,10 @@ def test_dirs_and_shifts(spark):
     df = spark.createDataFrame([(D(2020, 9, 30),)], "d date")
     row = df.select(shift_quarter("d", 1), shift_quarter("d", -1)).first()
     assert tuple(row) == (D(2020, 12, 31), D(2020, 6, 30))
+
+
+def test_scale_settings_size_partitions():
+    from quarterlake.session import scale_settings
+    s = scale_settings(100 * 2**40, 8000)
+    assert int(s["spark.sql.shuffle.partitions"]) == 409600
+    assert int(scale_settings(10, 8)["spark.sql.shuffle.partitions"]) == 16
