@@ -38,11 +38,6 @@ def shift_quarter(date, n: int) -> Column:
     return F.last_day(F.add_months(_c(date), 3 * n))
 
 
-def is_quarter_end(date) -> Column:
-    d = _c(date)
-    return d == quarter_end(d)
-
-
 def two_digit_year(yy) -> Column:
     """Century for a two-digit year: 69-99 are 19YY, 00-68 are 20YY."""
     yy = _c(yy).cast("int")
@@ -71,11 +66,6 @@ def file_label(q_end) -> Column:
     return F.concat(F.lit("ris_"), F.date_format(_c(q_end), "yyyyMM"))
 
 
-def dir_label(q_end) -> Column:
-    """Release directory name of a quarter: ``ris`` then yyMM."""
-    return F.concat(F.lit("ris"), F.date_format(_c(q_end), "yyMM"))
-
-
 def _strict_date(text: Column, pattern: str) -> Column:
     """``try_to_date`` that also rejects text the pattern would read loosely."""
     parsed = F.try_to_date(text, pattern)

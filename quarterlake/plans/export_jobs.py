@@ -37,11 +37,6 @@ class ExportResult:
     quarters: list
 
 
-def _passing(checks: DataFrame) -> DataFrame:
-    return checks.where(F.col("single_date") & F.col("date_matches") & F.col("keys_ok")
-                        & F.col("columns_ok"))
-
-
 def _with_column_check(build: QuarterBuild, facts: DataFrame) -> DataFrame:
     dup = (facts.select("quarter_end",
                         (F.size(F.array_distinct("header")) == F.size("header")).alias("ok"))
