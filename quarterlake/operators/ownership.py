@@ -70,9 +70,9 @@ def bank_quarter_transitions(panel: DataFrame) -> DataFrame:
         "exists_next", "changed")
 
 
-def _transitions(panel: DataFrame) -> DataFrame:
+def _transitions(panel: DataFrame, quarters_seen=None) -> DataFrame:
     holders = top_holders(panel)
-    qs = distinct_quarters(panel)
+    qs = sorted(quarters_seen) if quarters_seen is not None else distinct_quarters(panel)
     quarters = quarter_table(panel.sparkSession, qs)
     paired = with_next_quarter(holders, ("RSSDID", "RSSDHCD", "RSSDHCR", "top_RSSD"))
     present = quarters.select(F.col("q").alias("CALLYMD_next"),
@@ -87,7 +87,7 @@ def _transitions(panel: DataFrame) -> DataFrame:
     return out
 
 
-def ownership_changes(panel: DataFrame) -> DataFrame:
+def ownership_changes(panel: DataFrame, quarters_seen=None, only=None) -> DataFrame:
     """Banks whose top holder changes by the next quarter, or that stop reporting.
 
     Rows of the latest quarter are dropped. A missing holder on either side
@@ -95,8 +95,14 @@ def ownership_changes(panel: DataFrame) -> DataFrame:
     the new holder in the next quarter; it comes from a shuffle join against
     per-(quarter, holder) counts, which adaptive execution splits when one
     holder dominates. Ordered by report date and bank.
+
+    ``quarters_seen`` (all report dates of the full panel) and ``only`` (the
+    report dates to return) let a caller recompute a few quarters from the
+    part of the panel they depend on: those quarters and the next ones.
     """
-    trans = _transitions(panel).where(F.col("changed"))
+    trans = _transitions(panel, quarters_seen).where(F.col("changed"))
+    if only is not None:
+        trans = trans.where(F.col("CALLYMD").isin(list(only)))
     counts = holder_bank_counts(top_holders(panel)).select(
         F.col("CALLYMD").alias("CALLYMD_next"),
         F.col("top_RSSD").alias("top_RSSD_next"),

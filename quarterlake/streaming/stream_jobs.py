@@ -151,8 +151,15 @@ def ownership_changes_stream(rows: DataFrame, out: str) -> DataFrame:
     """Maintain the ownership-change list while panel rows arrive.
 
     Holder rows are de-duplicated by the stream's state before staging, so
-    each distinct bank-quarter is staged once. After every micro-batch the
-    list is brought up to date into ``out/result/epoch=<id>``.
+    each distinct bank-quarter is staged once. A micro-batch touching
+    quarters Q can only change the list's rows for Q, for the quarters just
+    before Q, and for the latest quarter before and after it (the latest
+    quarter has no rows). Only those quarters are recomputed, from the staged
+    rows of those quarters and the ones after them, and written as a new
+    version of each quarter: ``result/CALLYMD=<q>/epoch=<e>``, listed in
+    ``versions``. The current list is, per quarter, its latest version; a
+    quarter whose recomputation yields no rows simply has an empty latest
+    version. Replayed epochs overwrite their own folders.
     """
     spark = rows.sparkSession
     cols = ["CALLYMD", "CERT", "RSSDID", "RSSDHCD", "RSSDHCR"]
@@ -161,11 +168,60 @@ def ownership_changes_stream(rows: DataFrame, out: str) -> DataFrame:
     stage = f"{out}/holders"
 
     def refresh(epoch_id: int) -> None:
-        panel = read_stage(spark, stage, schema)
-        (ownership.ownership_changes(panel)
-         .write.mode("overwrite").parquet(f"{out}/result/epoch={epoch_id}"))
+        staged = read_stage(spark, stage, schema)
+        touched = {r[0] for r in spark.read.parquet(f"{stage}/epoch={epoch_id}")
+                   .select("CALLYMD").distinct().collect() if r[0] is not None}
+        if not touched:
+            return
+        seen = {r[0] for r in staged.select("CALLYMD").distinct().collect() if r[0] is not None}
+        before = seen - touched | _previously_seen(spark, out)
+        affected = set(touched) | {_shift(q, -1) for q in touched} | {max(seen)}
+        if before:
+            affected.add(max(before))
+        affected &= seen
+        needed = affected | {_shift(q, 1) for q in affected}
+        part = staged.where(F.col("CALLYMD").isin(sorted(needed)))
+        changes = ownership.ownership_changes(part, seen, sorted(affected))
+        (changes.withColumn("epoch", F.lit(epoch_id))
+                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                .partitionBy("CALLYMD", "epoch").parquet(f"{out}/result"))
+        (spark.createDataFrame([(q, epoch_id) for q in sorted(affected)],
+                               "CALLYMD date, epoch bigint")
+              .write.mode("overwrite").parquet(f"{out}/versions/epoch={epoch_id}"))
     stage_stream(holders, stage, f"{out}/_checkpoints/holders", refresh)
-    return ownership.ownership_changes(read_stage(spark, stage, schema))
+    return current_ownership_changes(spark, out)
+
+
+def _shift(q, n: int):
+    import datetime as _dt
+    m = q.month + 3 * n
+    y = q.year + (m - 1) // 12
+    m = (m - 1) % 12 + 1
+    nxt = _dt.date(y + (m == 12), m % 12 + 1, 1)
+    return nxt - _dt.timedelta(days=1)
+
+
+def _previously_seen(spark: SparkSession, out: str) -> set:
+    try:
+        v = spark.read.parquet(f"{out}/versions")
+    except AnalysisException:
+        return set()
+    return {r[0] for r in v.select("CALLYMD").distinct().collect()}
+
+
+def current_ownership_changes(spark: SparkSession, out: str) -> DataFrame:
+    """The maintained list: each quarter's latest version."""
+    from quarterlake.operators.ownership import CHANGE_COLUMNS
+    try:
+        versions = spark.read.parquet(f"{out}/versions")
+        result = spark.read.parquet(f"{out}/result")
+    except AnalysisException:
+        return spark.createDataFrame([], ", ".join(
+            f"{c} {'date' if c.startswith('CALLYMD') else 'boolean' if c == 'exists_next' else 'bigint'}"
+            for c in CHANGE_COLUMNS))
+    latest = versions.groupBy("CALLYMD").agg(F.max("epoch").alias("epoch"))
+    return (result.join(F.broadcast(latest), ["CALLYMD", "epoch"], "left_semi")
+                  .select(*CHANGE_COLUMNS).orderBy("CALLYMD", "CERT"))
 
 
 def guarded_append_stream(batches: DataFrame, stored_keys: DataFrame, out: str,

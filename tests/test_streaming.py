@@ -55,3 +55,22 @@ def test_guarded_append(spark, sf001, tmp_path):
                                    str(tmp_path / "out"))
     want, _ = append.guarded_append(batches, stored)
     assert rows(got) == rows(want)
+
+
+def test_ownership_changes_with_quarters_out_of_order(spark, sf001, tmp_path):
+    """Quarter ranges arrive in the order 3, 1, 4, 2; every boundary between
+    ranges and every change of the latest quarter must be brought up to date."""
+    panel = spark.read.parquet(f"{sf001}/bank_panel.parquet")
+    quarters = sorted(r[0] for r in panel.select("CALLYMD").distinct().collect())
+    k = len(quarters) // 4
+    chunks = [quarters[:k], quarters[k:2 * k], quarters[2 * k:3 * k], quarters[3 * k:]]
+    folder = tmp_path / "in"
+    folder.mkdir()
+    for i, c in enumerate([chunks[2], chunks[0], chunks[3], chunks[1]]):
+        piece = panel.where(panel.CALLYMD.isin(c)).coalesce(1)
+        piece.write.parquet(str(tmp_path / f"_p{i}"))
+        f = [x for x in os.listdir(tmp_path / f"_p{i}") if x.endswith(".parquet")][0]
+        os.rename(tmp_path / f"_p{i}" / f, folder / f"bank_panel-{i}.parquet")
+    got = sj.ownership_changes_stream(sj.table_stream(spark, str(folder), "bank_panel", 1),
+                                      str(tmp_path / "out"))
+    assert rows(got) == rows(ownership.ownership_changes(panel))
