@@ -88,4 +88,5 @@ def has_non_ascii(line) -> Column:
 
 
 def ends_with_cr(line) -> Column:
-    return F.hex(_c(line)).endswith("0D")
+    """True when the last byte is a carriage return."""
+    return F.hex(F.substring(_c(line), -1, 1)) == F.lit("0D")

@@ -20,7 +20,8 @@ def member_encodings(listing: DataFrame, lines: DataFrame) -> DataFrame:
     """Encoding of every CSV member (mergers included), settled over all its
     lines, with line-ending and non-ASCII facts."""
     members = rel.archive_manifest(listing).where(F.col("is_csv"))
-    facts = rel.member_facts(lines, members.select("archive", "member"), listing.count())
+    facts = rel.member_facts(lines, members.select("archive", "member"), listing.count(),
+                             details=True)
     return facts.select("archive", "member", "encoding", "n_lines", "n_invalid",
                         "has_cr", "non_ascii_lines")
 

@@ -102,7 +102,8 @@ def quarter_members(manifest: DataFrame, q_end) -> DataFrame:
             .select("archive", "member", "member_order", "part"))
 
 
-def member_facts(lines: DataFrame, members: DataFrame, bound: int | None = None) -> DataFrame:
+def member_facts(lines: DataFrame, members: DataFrame, bound: int | None = None,
+                 details: bool = False) -> DataFrame:
     """One row per member of ``members``: encoding and header facts.
 
     The aggregation is combined map-side, so a member with most of the lines
@@ -110,7 +111,8 @@ def member_facts(lines: DataFrame, members: DataFrame, bound: int | None = None)
     columns from ``members`` plus ``n_lines``, ``n_invalid``, ``encoding``,
     ``utf8``, ``has_cr``, ``non_ascii_lines``, ``header_no`` and ``header``
     (trimmed, upper-cased names). ``bound`` is a known upper bound on the
-    number of members (for example the listing's row count).
+    number of members (for example the listing's row count). The line-ending
+    and non-ASCII counts are only computed with ``details``.
     """
     keys = members.select(*MEMBER_KEY)
     bound = _bound(members) if bound is None else bound
@@ -119,8 +121,10 @@ def member_facts(lines: DataFrame, members: DataFrame, bound: int | None = None)
                   .groupBy(*MEMBER_KEY)
                   .agg(F.count("*").alias("n_lines"),
                        F.count_if(~F.is_valid_utf8("line")).alias("n_invalid"),
-                       F.bool_or(ends_with_cr("line")).alias("has_cr"),
-                       F.count_if(has_non_ascii("line")).alias("non_ascii_lines"),
+                       (F.bool_or(ends_with_cr("line")) if details
+                        else F.lit(None).cast("boolean")).alias("has_cr"),
+                       (F.count_if(has_non_ascii("line")) if details
+                        else F.lit(None).cast("bigint")).alias("non_ascii_lines"),
                        F.min("line_no").alias("header_no"),
                        F.min_by("line", "line_no").alias("_header_bytes")))
     out = members.join(broadcast_if_small(stats, bound), list(MEMBER_KEY), "left")
