@@ -74,3 +74,65 @@ def test_build_panel_rows(release, tmp_path):
     for k, cols in want.items():
         for c, text in cols.items():
             assert got[k][c] == typed(text, types[c]), (k, c)
+
+
+def _keyed(lrows, xrows):
+    """(quarter, archive, member, member_order, part, header, line_no, CALLYMD, CERT)."""
+    from brute_release import parse_date, parse_int
+    dec = decoded(xrows)
+    out = []
+    for q, members in source_members(lrows).items():
+        for order, a, m, part in members:
+            header, rows, _ = dec[(a, m)]
+            for n, f in rows:
+                get = lambda c: f[header.index(c)] if c in header and header.index(c) < len(f) else None
+                out.append((q, a, m, order, part, header, n, parse_date(get("CALLYMD")),
+                            parse_int(get("CERT"))))
+    return out
+
+
+def test_date_and_key_checks(release):
+    from collections import Counter
+    listing, lines, _, lrows, xrows = release
+    keyed = _keyed(lrows, xrows)
+    dates = Counter((k[0], k[7]) for k in keyed)
+    got = {(r["quarter_end"], r["CALLYMD"]): (r["n_rows"], r["matches_path"])
+           for r in rc.report_dates_by_quarter(listing, lines).collect()}
+    assert got == {k: (n, k[1] == k[0]) for k, n in dates.items()}
+    bad_lines = sorted((k[1], k[2], k[6]) for k in keyed if k[7] != k[0])
+    assert sorted((r["archive"], r["member"], r["line_no"])
+                  for r in rc.check_date_matches_path(listing, lines).collect()) == bad_lines
+    per_key = Counter((k[0], k[1], k[2], k[7], k[8]) for k in keyed)
+    want = {k: n for k, n in per_key.items() if n > 1 or k[3] is None or k[4] is None}
+    got = {(r["quarter_end"], r["archive"], r["member"], r["CALLYMD"], r["CERT"]): r["n"]
+           for r in rc.check_archive_keys(listing, lines).collect()}
+    assert got == want
+    multi = {}
+    for (q, d), _ in dates.items():
+        multi.setdefault(q, set()).add(d)
+    assert {r["quarter_end"]: r["n_dates"] for r in rc.check_single_date(listing, lines).collect()} == \
+        {q: len(ds) for q, ds in multi.items() if len(ds) > 1}
+
+
+def test_first_column_wins_and_alignment(release):
+    listing, lines, _, lrows, xrows = release
+    dec = decoded(xrows)
+    want = {}
+    for q, members in source_members(lrows).items():
+        for order, a, m, _ in members:
+            for c in dict.fromkeys(dec[(a, m)][0]):
+                if c not in ("CALLYMD", "CERT"):
+                    want.setdefault((q, c), []).append(m)
+    got = {(r["quarter_end"], r["column"]): [r["member"]] + list(r["dropped"])
+           for r in rc.first_column_wins(listing, lines).collect()}
+    assert got == want
+    keyed = _keyed(lrows, xrows)
+    n_members = {q: len(ms) for q, ms in source_members(lrows).items()}
+    holders = {}
+    for k in keyed:
+        if k[7] is not None and k[8] is not None:
+            holders.setdefault((k[0], k[7], k[8]), set()).add((k[2], k[4]))
+    got = {(r["quarter_end"], r["CALLYMD"], r["CERT"]): (r["in_fts"], r["in_all"])
+           for r in rc.part_alignment(listing, lines).collect()}
+    assert got == {key: (any(p == "fts" for _, p in hs), len(hs) == n_members[key[0]])
+                   for key, hs in holders.items()}
