@@ -14,7 +14,8 @@ Two patterns are used.
   (a header or an encoding settled over all lines), so each micro-batch is
   first written to a staging folder of its own epoch (overwritten if the
   epoch is replayed after a failure), and the batch operators then bring the
-  result up to date from everything staged so far. Restarting from the
+  result up to date: ownership changes and archive checks recompute only the
+  quarters a micro-batch can affect, the append outcomes everything staged. Restarting from the
   checkpoint never stages an epoch twice, appended rows are derived from the
   staged input rather than accumulated, and exported quarters are guarded by
   the panel store's commit log, so nothing is appended or written twice.
@@ -31,6 +32,7 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarterlake.functions.ids import bhc_id
 from quarterlake.operators import append, ownership, summary
@@ -251,23 +253,49 @@ def guarded_append_stream(batches: DataFrame, stored_keys: DataFrame, out: str,
 def archive_checks_stream(lines: DataFrame, listing: DataFrame, out: str) -> DataFrame:
     """Check release quarters for date and key problems as lines arrive.
 
-    A member's header and encoding are only known once its lines are in, so
-    the checks are recomputed from all staged lines after each micro-batch.
+    A member's header and encoding are only known once all its lines are in,
+    so a quarter is re-checked whenever one of its members receives lines.
+    Lines are staged by quarter directory (``lines/dir=<d>/epoch=<e>``), and
+    each micro-batch re-checks only the directories it touched, reading just
+    their folders; the result keeps one version per quarter and epoch, and
+    the current checks are each quarter's latest version.
     """
     spark = lines.sparkSession
     schema = lines.schema
+    staged_schema = T.StructType(list(schema.fields) + [
+        T.StructField("dir", T.StringType()), T.StructField("epoch", T.LongType())])
     stage = f"{out}/lines"
+    dir_of = F.substring_index(F.trim(F.col("member")), "/", 1)
 
     def checks_of(staged: DataFrame) -> DataFrame:
         facts = rel.source_facts(listing, staged)
         return quarter_checks(keyed_rows(staged, facts), facts).select(
             "quarter_end", "single_date", "date_matches", "keys_ok")
 
-    def refresh(epoch_id: int) -> None:
-        (checks_of(read_stage(spark, stage, schema))
-         .write.mode("overwrite").parquet(f"{out}/result/epoch={epoch_id}"))
-    stage_stream(lines, stage, f"{out}/_checkpoints/lines", refresh)
-    return checks_of(read_stage(spark, stage, schema))
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        (batch.withColumn("dir", dir_of).withColumn("epoch", F.lit(epoch_id))
+              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+              .partitionBy("dir", "epoch").parquet(stage))
+        touched = sorted(r[0] for r in batch.select(dir_of.alias("d")).distinct().collect())
+        staged = spark.read.schema(staged_schema).parquet(stage).where(F.col("dir").isin(touched))
+        checks = checks_of(staged.select(*[f.name for f in schema.fields]))
+        (checks.withColumn("epoch", F.lit(epoch_id))
+               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+               .partitionBy("quarter_end", "epoch").parquet(f"{out}/result"))
+    _run(lines.writeStream.foreachBatch(write), f"{out}/_checkpoints/lines")
+    return current_archive_checks(spark, out)
+
+
+def current_archive_checks(spark: SparkSession, out: str) -> DataFrame:
+    """Each quarter's latest checks."""
+    try:
+        result = spark.read.parquet(f"{out}/result")
+    except AnalysisException:
+        return spark.createDataFrame(
+            [], "quarter_end date, single_date boolean, date_matches boolean, keys_ok boolean")
+    latest = result.groupBy("quarter_end").agg(F.max("epoch").alias("epoch"))
+    return (result.join(F.broadcast(latest), ["quarter_end", "epoch"], "left_semi")
+                  .select("quarter_end", "single_date", "date_matches", "keys_ok"))
 
 
 def panel_ingest_stream(lines: DataFrame, listing: DataFrame, stored: DataFrame,

@@ -74,3 +74,18 @@ def test_ownership_changes_with_quarters_out_of_order(spark, sf001, tmp_path):
     got = sj.ownership_changes_stream(sj.table_stream(spark, str(folder), "bank_panel", 1),
                                       str(tmp_path / "out"))
     assert rows(got) == rows(ownership.ownership_changes(panel))
+
+
+def test_archive_checks_in_pieces(spark, sf001, tmp_path):
+    from quarterlake.operators.export import keyed_rows, quarter_checks
+    from quarterlake.sources import release as rel
+    folder = tmp_path / "in"
+    folder.mkdir()
+    lines = split_table(spark, sf001, "release_lines", str(folder))
+    listing = spark.read.parquet(f"{sf001}/release_members.parquet")
+    got = sj.archive_checks_stream(sj.table_stream(spark, str(folder), "release_lines", 1),
+                                   listing, str(tmp_path / "out"))
+    facts = rel.source_facts(listing, lines)
+    want = quarter_checks(keyed_rows(lines, facts), facts).select(
+        "quarter_end", "single_date", "date_matches", "keys_ok")
+    assert rows(got) == rows(want)
