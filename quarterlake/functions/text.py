@@ -14,7 +14,7 @@ CSV_FIELD_REGEX = r',("(?:[^"]++|"")*+"|[^,]*+)'
 PART_REGEX = r"(?i)([a-z]+)[0-9]+\.csv$"
 
 BIGINT_REGEX = r"^[+-]?[0-9]+$"
-DECIMAL_REGEX = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_REGEX = r"^[+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)$"
 
 
 def _c(col) -> Column:
@@ -90,3 +90,8 @@ def has_non_ascii(line) -> Column:
 def ends_with_cr(line) -> Column:
     """True when the last byte is a carriage return."""
     return F.hex(F.substring(_c(line), -1, 1)) == F.lit("0D")
+
+
+def quote_name(name: str) -> str:
+    """A column name quoted for a SQL expression."""
+    return "`" + name.replace("`", "``") + "`"

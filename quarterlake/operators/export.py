@@ -27,9 +27,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarterlake.functions.quarters import parse_report_date
-from quarterlake.functions.text import parse_bigint, parse_double
+from quarterlake.functions.text import parse_bigint, parse_double, quote_name
 from quarterlake.operators import release_checks as rc
 from quarterlake.session import broadcast_if_small
 from quarterlake.sources import release as rel
@@ -82,8 +83,13 @@ def plan_layout(facts: DataFrame, lines: DataFrame,
 
 
 def winner_positions(facts: DataFrame, layout: WideLayout) -> DataFrame:
-    """Per member, ``idx``: for each target column the 1-based field position
-    if this member supplies the column for its quarter, else 0."""
+    """Per member, the field positions of the columns it supplies.
+
+    ``idx`` has one entry per layout column: the 1-based field position if
+    this member supplies the column for its quarter, else 0. ``idx_bigint``,
+    ``idx_double`` and ``idx_string`` split it by column type, in layout
+    order. The result is a driver-local relation (one row per member).
+    """
     winners = (rc.first_column_winners(facts)
                .groupBy("quarter_end", "member")
                .agg(F.collect_set("column").alias("won")))
@@ -93,7 +99,22 @@ def winner_positions(facts: DataFrame, layout: WideLayout) -> DataFrame:
     idx = F.transform(targets, lambda c: F.when(
         F.coalesce(F.array_contains(F.col("won"), c), F.lit(False)),
         F.array_position(F.col("header"), c).cast("int")).otherwise(F.lit(0)))
-    return as_local(f.withColumn("idx", idx))
+    meta = f.withColumn("idx", idx).drop("won")
+    rows = meta.collect()
+    groups = {t: [j for j, tt in enumerate(layout.types) if _group(tt) == t] for t in TYPE_GROUPS}
+    schema = T.StructType(list(meta.schema.fields) + [
+        T.StructField(f"idx_{t}", T.ArrayType(T.IntegerType())) for t in TYPE_GROUPS])
+    data = [tuple(r) + tuple([int(r["idx"][j]) for j in groups[t]] for t in TYPE_GROUPS)
+            for r in rows]
+    return meta.sparkSession.createDataFrame(data, schema)
+
+
+# Column types are handled in three groups, each carried as one array.
+TYPE_GROUPS = ("bigint", "double", "string")
+
+
+def _group(type_name: str) -> str:
+    return type_name if type_name in ("bigint", "double") else "string"
 
 
 def as_local(meta: DataFrame) -> DataFrame:
@@ -115,28 +136,62 @@ def _typed(raw: F.Column, t: str) -> F.Column:
 
 
 def member_rows(lines: DataFrame, facts_idx: DataFrame, layout: WideLayout) -> DataFrame:
-    """Each data line as a typed row of the wide layout, holding only the
-    columns its member supplies; plus ``quarter_end`` and ``member``."""
-    dl = rel.data_lines(lines, facts_idx, extra=("quarter_end", "idx"))
-    vals = []
-    for j, (c, t) in enumerate(zip(layout.columns, layout.types)):
-        p = F.element_at(F.col("idx"), j + 1)
-        raw = F.when(p > 0, F.try_element_at(F.col("fields"), p))
-        vals.append(_typed(raw, t).alias(c))
+    """Each data line with its key and its supplied values, typed.
+
+    Values travel as three arrays (``v_bigint``, ``v_double``, ``v_string``)
+    aligned with the layout's columns of each type; a column the line's
+    member does not supply is null. Each array is one ``transform`` over the
+    member's positions, so the generated code does not grow with the width
+    of the table (thousands of columns compile as fast as ten).
+    """
+    dl = rel.data_lines(lines, facts_idx,
+                        extra=("quarter_end",) + tuple(f"idx_{t}" for t in TYPE_GROUPS))
+
+    def values(t):
+        return F.transform(f"idx_{t}", lambda p: F.when(
+            p > 0, _typed(F.try_element_at(F.col("fields"), p), t)))
     return dl.select("quarter_end", "member",
                      parse_report_date(rel.field("CALLYMD")).alias("CALLYMD"),
-                     parse_bigint(rel.field("CERT")).alias("CERT"), *vals)
+                     parse_bigint(rel.field("CERT")).alias("CERT"),
+                     *[values(t).alias(f"v_{t}") for t in TYPE_GROUPS])
+
+
+def merged_values(layout: WideLayout) -> list:
+    """Aggregates folding the members' value arrays of one key into one.
+
+    Each key has at most one line per member (checked separately), so the
+    collected lists are bounded by the number of members of a quarter.
+    """
+    out = []
+    for t in TYPE_GROUPS:
+        n = sum(1 for tt in layout.types if _group(tt) == t)
+        zero = F.array_repeat(F.lit(None).cast(t), n)
+        out.append(F.aggregate(F.collect_list(f"v_{t}"), zero,
+                               lambda acc, x: F.zip_with(acc, x, lambda a, b: F.coalesce(a, b)))
+                   .alias(f"v_{t}"))
+    return out
+
+
+def expand_values(df: DataFrame, keys: list, layout: WideLayout) -> DataFrame:
+    """Named, typed columns from the merged value arrays, in layout order."""
+    pos = {t: 0 for t in TYPE_GROUPS}
+    exprs = []
+    for c, tt in zip(layout.columns, layout.types):
+        g = _group(tt)
+        exprs.append(f"v_{g}[{pos[g]}] AS {quote_name(c)}")
+        pos[g] += 1
+    return df.selectExpr(*[quote_name(k) for k in keys], *exprs)
 
 
 def align_outer(rows: DataFrame, layout: WideLayout) -> DataFrame:
     """One row per (quarter, key): banks found in any part.
 
-    Only the winning member's line fills a column, so ``max`` returns that
-    value or null. Map-side partial aggregation keeps the shuffle at one row
-    per key and partition.
+    Only the winning member's line fills a column, so folding the members'
+    arrays with ``coalesce`` yields that value or null.
     """
-    aggs = [F.max(F.col(c)).alias(c) for c in layout.columns]
-    return rows.groupBy("quarter_end", *KEY).agg(*aggs)
+    keys = ["quarter_end", *KEY]
+    merged = rows.groupBy(*keys).agg(*merged_values(layout))
+    return expand_values(merged, keys, layout)
 
 
 def quarter_checks(keyed: DataFrame, facts: DataFrame) -> DataFrame:

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from quarterlake.functions.quarters import parse_report_date
 from quarterlake.functions.text import parse_bigint
 from quarterlake.operators import release_checks as rc
-from quarterlake.operators.export import WideLayout, as_local, member_rows, winner_positions
+from quarterlake.operators.export import (WideLayout, as_local, expand_values, member_rows,
+                                          merged_values, winner_positions)
 from quarterlake.operators.requests import member_plan
 from quarterlake.session import broadcast_if_small
 from quarterlake.sources import release as rel
@@ -73,11 +74,10 @@ def load_columns(listing: DataFrame, lines: DataFrame, quarters: list[dt.date],
     rows = member_rows(lines, winner_positions(used, layout), layout)
     counts = spark.createDataFrame(list(n_used.items()), "quarter_end date, _n int")
     aligned = (rows.groupBy("quarter_end", *KEY)
-                   .agg(*[F.max(c).alias(c) for c in cols],
-                        F.count_distinct("member").alias("_k"))
+                   .agg(*merged_values(layout), F.count_distinct("member").alias("_k"))
                    .join(F.broadcast(counts), "quarter_end")
                    .where(F.col("_k") == F.col("_n")))
-    return aligned.select(*KEY, *cols)
+    return expand_values(aligned, list(KEY), layout)
 
 
 def serve_requests(requests: DataFrame, listing: DataFrame, lines: DataFrame) -> DataFrame:

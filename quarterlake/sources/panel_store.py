@@ -146,11 +146,17 @@ def read_store(spark: SparkSession, store: str, schema_ddl: str | None = None,
         out = widen_union(out, p)
     if schema_ddl is not None:
         target = spark.createDataFrame([], schema_ddl).schema
-        out = out.select(*[(F.col(f.name) if f.name in out.columns else F.lit(None))
-                           .cast(f.dataType).alias(f.name) for f in target.fields])
+        have = set(out.columns)
+        out = out.selectExpr(*[
+            f"CAST({_q(f.name) if f.name in have else 'NULL'} AS {f.dataType.simpleString()})"
+            f" AS {_q(f.name)}" for f in target.fields])
     return out
 
 
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def widen_union(base: DataFrame, extra: DataFrame | None) -> DataFrame:
     """Stack two panels by column name with one type per column.
 
@@ -175,6 +181,7 @@ def widen_union(base: DataFrame, extra: DataFrame | None) -> DataFrame:
             common[c] = T.StringType()
 
     def shape(df, types):
-        return df.select(*[(F.col(c).cast(common[c]) if c in types
-                            else F.lit(None).cast(common[c])).alias(c) for c in cols])
+        return df.selectExpr(*[
+            f"CAST({_q(c) if c in types else 'NULL'} AS {common[c].simpleString()}) AS {_q(c)}"
+            for c in cols])
     return shape(base, bt).unionByName(shape(extra, et))
