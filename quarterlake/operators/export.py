@@ -99,7 +99,12 @@ def winner_positions(facts: DataFrame, layout: WideLayout) -> DataFrame:
     idx = F.transform(targets, lambda c: F.when(
         F.coalesce(F.array_contains(F.col("won"), c), F.lit(False)),
         F.array_position(F.col("header"), c).cast("int")).otherwise(F.lit(0)))
-    meta = f.withColumn("idx", idx).drop("won")
+    return with_type_groups(f.withColumn("idx", idx).drop("won"), layout)
+
+
+def with_type_groups(meta: DataFrame, layout: WideLayout) -> DataFrame:
+    """Collect a per-member table with ``idx`` (one position per layout
+    column) and add ``idx_<type>`` arrays splitting it by column type."""
     rows = meta.collect()
     groups = {t: [j for j, tt in enumerate(layout.types) if _group(tt) == t] for t in TYPE_GROUPS}
     schema = T.StructType(list(meta.schema.fields) + [
@@ -150,7 +155,7 @@ def member_rows(lines: DataFrame, facts_idx: DataFrame, layout: WideLayout) -> D
     def values(t):
         return F.transform(f"idx_{t}", lambda p: F.when(
             p > 0, _typed(F.try_element_at(F.col("fields"), p), t)))
-    return dl.select("quarter_end", "member",
+    return dl.select("quarter_end", "archive", "member",
                      parse_report_date(rel.field("CALLYMD")).alias("CALLYMD"),
                      parse_bigint(rel.field("CERT")).alias("CERT"),
                      *[values(t).alias(f"v_{t}") for t in TYPE_GROUPS])

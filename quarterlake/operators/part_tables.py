@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from quarterlake.operators import release_checks as rc
 from quarterlake.operators.append import ALLOWED_PARTS, first_live_rounds
-from quarterlake.operators.export import WideLayout, _typed
+from quarterlake.operators.export import (WideLayout, expand_values, member_rows,
+                                          with_type_groups)
 from quarterlake.sources import release as rel
 
 PART_KEY = ("part", "CALLYMD", "CERT")
@@ -71,11 +72,7 @@ def part_rows(lines: DataFrame, facts: DataFrame, part: str) -> DataFrame:
         rc.field_values(pf, lines).where(F.col("column").isin(cols))).collect())
     layout = WideLayout(tuple(cols), tuple(types.get(c, "string") for c in cols))
     targets = F.array(*[F.lit(c) for c in cols]) if cols else F.array().cast("array<string>")
-    pf = pf.withColumn("idx", F.transform(
-        targets, lambda c: F.array_position(F.col("header"), c).cast("int")))
-    dl = rel.keyed_lines(lines, pf, extra=("idx",))
-    vals = [_typed(F.when(F.element_at("idx", j + 1) > 0,
-                          F.try_element_at("fields", F.element_at("idx", j + 1))), t).alias(c)
-            for j, (c, t) in enumerate(zip(layout.columns, layout.types))]
-    return (dl.where(F.col("CERT").isNotNull())
-              .select("archive", "member", "CALLYMD", "CERT", *vals).distinct())
+    own = with_type_groups(pf.withColumn("idx", F.transform(
+        targets, lambda c: F.array_position(F.col("header"), c).cast("int"))), layout)
+    rows = member_rows(lines, own, layout).where(F.col("CERT").isNotNull())
+    return expand_values(rows, ["archive", "member", "CALLYMD", "CERT"], layout).distinct()
