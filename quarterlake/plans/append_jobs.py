@@ -20,8 +20,9 @@ TABLE_COLUMNS = FTS_COLUMNS + ("AASLRIND", "batch_id")
 
 
 def seed_part_table(panel: DataFrame, path: str) -> None:
-    """Start a part table from the panel's distinct fts rows."""
-    panel.select(*FTS_COLUMNS).distinct().write.mode("overwrite").parquet(path)
+    """Start a new part table at ``path`` (which must not exist yet) from the
+    panel's distinct fts rows."""
+    panel.select(*FTS_COLUMNS).distinct().write.parquet(path)
 
 
 def read_part_table(spark: SparkSession, path: str) -> DataFrame:

@@ -7,7 +7,11 @@ session's checkpoint folder and return the table as written.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarterlake.operators import concentration, coverage, ownership, summary
 from quarterlake.session import work_dir
@@ -43,16 +47,30 @@ def bank_quarter_transitions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ownership_changes(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
-    """Ownership changes, written as a Parquet table that replaces any earlier one."""
+    """Ownership changes, written as a new version of the result table at
+    ``out_path``; the newest version replaces earlier ones for readers."""
     out_path = out_path or work_dir(spark, "ownership_changes")
     changes = ownership.ownership_changes(read_panel(spark, root))
     return write_sorted_result(changes, out_path, ("CALLYMD", "CERT"))
 
 
-def write_sorted_result(df: DataFrame, path: str, order) -> DataFrame:
-    """Write ``df`` to ``path`` (replacing it) and return the written table in order."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path).orderBy(*order)
+def write_sorted_result(df: DataFrame, table: str, order) -> DataFrame:
+    """Write ``df`` as a new version ``table/version=<n>`` and return it in order.
+
+    Earlier versions are left in place (nothing at a caller's path is
+    deleted); ``read_result`` returns the newest one, so each write replaces
+    the result as readers see it.
+    """
+    version = f"{table}/version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(version)
+    return df.sparkSession.read.parquet(version).orderBy(*order)
+
+
+def read_result(spark: SparkSession, table: str) -> DataFrame:
+    """The newest version of a result table written by ``write_sorted_result``."""
+    df = spark.read.parquet(table)
+    latest = df.agg(F.max("version")).first()[0]
+    return df.where(F.col("version") == latest).drop("version")
 
 
 def holder_bank_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -22,7 +22,9 @@ Two patterns are used.
 
 Every job drains what is available (``availableNow``) and returns the result
 once all input has arrived. Checkpoints live below the session's checkpoint
-folder unless a folder is given.
+folder unless a folder is given. A job only ever rewrites folders inside its
+own output folder (its per-epoch staging and result versions, when an epoch
+is replayed).
 """
 
 from __future__ import annotations

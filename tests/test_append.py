@@ -1,4 +1,7 @@
-"""Guarded appends: hand cases, and agreement with a sequential replay."""
+"""Guarded appends: hand cases, and agreement with a sequential replay.
+
+The hand-made batches below are made up for the test.
+"""
 
 import datetime as dt
 

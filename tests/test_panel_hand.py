@@ -1,4 +1,8 @@
-"""Panel analyses on a small hand-checked panel (values worked out by hand)."""
+"""Panel analyses on a small hand-checked panel.
+
+The banks, ids and amounts are made up for the test; the expected values
+were worked out by hand.
+"""
 
 import datetime as dt
 
