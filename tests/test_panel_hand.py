@@ -99,3 +99,15 @@ def test_approximate_counts_close_to_exact(panel):
     approx = {r[0]: r[1] for r in coverage.approx_bank_count(panel).collect()}
     for q, n in exact.items():
         assert abs(approx[q] - n) <= 0.05 * n
+
+
+def test_result_versions_replace_without_deleting(spark, panel, tmp_path):
+    from quarterlake.plans.panel_reports import read_result, write_sorted_result
+    table = str(tmp_path / "changes")
+    first = ownership.ownership_changes(panel)
+    write_sorted_result(first, table, ("CALLYMD", "CERT"))
+    second = ownership.ownership_changes(panel.where("CERT <> 4"))
+    write_sorted_result(second, table, ("CALLYMD", "CERT"))
+    assert sorted(r["CERT"] for r in read_result(spark, table).collect()) == \
+        sorted(r["CERT"] for r in second.collect())
+    assert len([p for p in (tmp_path / "changes").iterdir() if p.name.startswith("version=")]) == 2
