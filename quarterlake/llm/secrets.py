@@ -224,7 +224,7 @@ def fit_tagger(docs: DataFrame, sample: int = 20_000, per_doc: int = 10) -> Secr
     def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             found = [run for t in rows.text if t for run, _ in zip(tagged_runs(t), range(per_doc))]
-            yield pd.DataFrame({"features": [f for f, _ in found], "tags": [t for _, t in found]})
+            yield pd.DataFrame({"features": [f for f, _ in found], "tags": [t for _, t in found]}, dtype="object")
 
     rows = chosen.select("text").mapInPandas(collect, "features array<array<int>>, tags array<int>").collect()
     return SecretTagger.fit(sorted((r.features, r.tags) for r in rows))
