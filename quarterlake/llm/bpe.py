@@ -28,9 +28,10 @@ from pyspark.sql import DataFrame
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 #: Words remembered by a Python worker; it forgets them all beyond this number.
-MAX_REMEMBERED = 500_000
+MAX_REMEMBERED = 400_000
 
 _WHITE = r"\t-\r\x1c-\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_MARKS = tuple(".,;:!?")
 _INNER_SPACE = re.compile(f"[{_WHITE}] (?:[{_WHITE}]|$)")
 _SEPARATOR = re.compile(f"(?<![{_WHITE}]) | (?=[^{_WHITE}])")
 
@@ -66,10 +67,16 @@ class ChunkEncoder:
     """
 
     def __init__(self, encode_chunk: Callable[[str], bytes], limit: int = MAX_REMEMBERED):
+        self.encode_chunk = encode_chunk
         self.first = Remembered(encode_chunk)
-        self.spaced = Remembered(lambda chunk: encode_chunk(" " + chunk))
+        self.spaced = Remembered(self._encode_spaced)
         self.limit = limit
 
+    def _encode_spaced(self, chunk: str) -> bytes:
+        if chunk[-1:] in _MARKS and chunk[:-1].isalpha():  # a word and a sign are always two pieces
+            return self.spaced[chunk[:-1]] + self.first[chunk[-1]]
+        return self.encode_chunk(" " + chunk)
+
     def encode(self, text: str) -> bytes:
         chunks = space_chunks(text)
         found = self.first[chunks[0]] + b"".join(map(self.spaced.__getitem__, chunks[1:]))

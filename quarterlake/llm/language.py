@@ -34,7 +34,9 @@ FEATURES = 1 << 14
 #: Texts of each language from which the families are learned.
 PER_FAMILY = 75
 #: Words remembered by a Python worker.
-MAX_WORDS = 300_000
+MAX_WORDS = 200_000
+#: Texts that are cut into words at once.
+TEXTS_AT_ONCE = 100
 UNKNOWN = "und"
 
 _LONGEST = 4
@@ -156,21 +158,27 @@ class TextScorer:
 
     def __init__(self, model: LanguageModel):
         self.model, self.known = model, {}
-        self.table = np.zeros((0, len(model.offsets) + 1))
+        self.table = np.zeros((MAX_WORDS, len(model.offsets) + 1), "float32")
+
+    def _learn(self, words: set[str]) -> None:
+        new = [w for w in words if w not in self.known]
+        if len(self.known) + len(new) > len(self.table):
+            self.known, new = {}, list(words)
+            if len(new) > len(self.table):
+                self.table = np.zeros((len(new), self.table.shape[1]), "float32")
+        if not new:
+            return
+        code, word = sequences(new)
+        own = self.table[len(self.known):len(self.known) + len(new)]
+        for k in range(len(self.model.offsets)):
+            own[:, k] = np.bincount(word, self.model.weights[code, k], len(new))
+        own[:, -1] = np.bincount(word, minlength=len(new))
+        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
 
     def predict(self, texts: list[str]) -> list[tuple[str, float]]:
         words = [t.split() for t in texts]
-        if len(self.known) > MAX_WORDS:
-            self.known, self.table = {}, self.table[:0]
-        new = list({w for own in words for w in own if w not in self.known})
-        if new:
-            code, word = sequences(new)
-            columns = [np.bincount(word, self.model.weights[code, k], len(new))
-                       for k in range(len(self.model.offsets))]
-            added = np.stack([*columns, np.bincount(word, minlength=len(new))], axis=1)
-            self.known.update(zip(new, range(len(self.table), len(self.table) + len(new))))
-            self.table = np.concatenate([self.table, added])
-        return [self.model.decide(self.table[list(map(self.known.__getitem__, own))].sum(axis=0))
+        self._learn(set().union(*words))
+        return [self.model.decide(self.table[list(map(self.known.__getitem__, own))].sum(axis=0, dtype="float64"))
                 if any(map(str.isalpha, text)) else (UNKNOWN, 0.0) for text, own in zip(texts, words)]
 
 
@@ -215,7 +223,9 @@ def add_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         scorer = TextScorer(model)
         for rows in batches:
-            found = scorer.predict([t or "" for t in rows.text])
+            texts = [t or "" for t in rows.text]
+            found = [one for at in range(0, len(texts), TEXTS_AT_ONCE)
+                     for one in scorer.predict(texts[at:at + TEXTS_AT_ONCE])]
             yield rows.assign(lang_pred=[x for x, _ in found], score=[x for _, x in found])
 
     return rest.mapInPandas(predict, result)
