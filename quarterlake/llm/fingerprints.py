@@ -29,6 +29,15 @@ BLOCK = 4096
 _ODD = np.random.default_rng(7).integers(1 << 62, size=(4, SAMPLES), dtype="uint64") * 2 + 1
 
 
+def _gamma(steps: int) -> np.ndarray:
+    """Values that cut the gamma distribution of shape 2 into equally likely parts."""
+    x = np.geomspace(1e-5, 60, 200_000)
+    return np.interp((np.arange(steps) + 0.5) / steps, 1 - np.exp(-x) * (1 + x), x).astype("float32")
+
+
+_R, _LOG_C = _gamma(1 << 12), np.log(_gamma(1 << 16))
+
+
 def weighted_terms(text: str) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of the distinct word pairs of a text, and their counts.
     A text of one word has that word, a text of none a single fixed term."""
@@ -40,19 +49,6 @@ def weighted_terms(text: str) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(two, return_counts=True)
 
 
-def _uniform(bits: np.ndarray, shift: int) -> np.ndarray:
-    """Numbers over 0 and up to 1 from 32 of the bits."""
-    return ((bits >> np.uint64(shift)).astype("uint32").astype("float32") + np.float32(0.5)) \
-        * np.float32(2.0 ** -32)
-
-
-def _mixed(terms: np.ndarray, row: int) -> np.ndarray:
-    x = terms[:, None] * _ODD[row]
-    x ^= x >> np.uint64(32)
-    x *= _ODD[row][::-1]
-    return x ^ (x >> np.uint64(29))
-
-
 def sample(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """SAMPLES numbers of 16 bits, each naming the term kept and its level."""
     best = np.full(SAMPLES, np.inf, "float32")
@@ -60,12 +56,18 @@ def sample(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
     each = np.arange(SAMPLES)
     for at in range(0, len(terms), BLOCK):
         block = terms[at:at + BLOCK]
-        a, b, c = (_mixed(block, row) for row in range(3))
-        r = -np.log(_uniform(a, 0) * _uniform(a, 32))
-        log_c = np.log(-np.log(_uniform(b, 0) * _uniform(b, 32)))
-        beta = _uniform(c, 0)
-        level = np.floor(np.log(weights[at:at + BLOCK].astype("float32"))[:, None] / r + beta)
-        value = log_c - r * (level - beta) - r
+        bits = block[:, None] * _ODD[0]
+        bits ^= bits >> np.uint64(32)
+        bits *= _ODD[1]
+        r = _R[(bits >> np.uint64(36)) & np.uint64(0xFFF)]
+        beta = ((bits >> np.uint64(24)) & np.uint64(0xFFF)).astype("float32") * np.float32(2.0 ** -12)
+        value = _LOG_C[bits >> np.uint64(48)] + r * (beta - 1)
+        level = np.zeros_like(value)  # of terms with weight 1
+        heavy = np.flatnonzero(weights[at:at + BLOCK] > 1)
+        if len(heavy):
+            log_weight = np.log(weights[at:at + BLOCK][heavy].astype("float32"))[:, None]
+            level[heavy] = np.floor(log_weight / r[heavy] + beta[heavy])
+            value[heavy] -= r[heavy] * level[heavy]
         row = value.argmin(axis=0)
         low = value[row, each]
         better = low < best
@@ -92,7 +94,9 @@ def add_fingerprints(df: DataFrame, columns: dict[str, str]) -> DataFrame:
 
     def convert(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            yield rows.assign(**{c: [fingerprint(t or "") for t in rows[c]] for c in columns.values()})
+            # row by row, as neighbouring rows may share texts
+            marks = [[fingerprint(t or "") for t in texts] for texts in zip(*[rows[c] for c in columns.values()])]
+            yield rows.assign(**dict(zip(columns.values(), zip(*marks)))) if marks else rows
 
     return renamed.mapInPandas(convert, renamed.schema)
 
