@@ -20,12 +20,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from quarterlake.llm.bpe import ChunkEncoder
 from quarterlake.session import checkpoint_root, cut_lineage
 
 #: Sources with queues of their own, the largest ones; all others share one more.
 OWN_QUEUES = 63
+#: Words remembered by a Python worker.
+REMEMBERED = 600_000
 PACKED = ("doc_id long, source string, start long, length long, ids binary, doc_tokens long, "
           "sequence_id long, offset long")
 
@@ -89,12 +92,26 @@ class DeficitPacker:
         return pieces
 
 
+#: Characters that stand for bytes which aren't printable, by byte, in byte-level
+#: vocabularies: those from 256 on, in order.
+_STAND_INS = {byte: 256 + n for n, byte in enumerate(
+    b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174))}
+
+
 @cache
 def _encoder(path: str, width: str) -> ChunkEncoder:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    return ChunkEncoder(lambda chunk: np.array(
-        tokenizer.encode(chunk, add_special_tokens=False).ids, width).tobytes())
+    model = tokenizer.model
+    byte_level = isinstance(tokenizer.pre_tokenizer, ByteLevel) and tokenizer.normalizer is None
+
+    def encode(chunk: str) -> bytes:
+        if byte_level and chunk[:1] == " " and chunk[1:].isalpha():  # a single piece, which needs no splitting
+            piece = chunk.encode().decode("latin-1").translate(_STAND_INS)
+            return np.array([t.id for t in model.tokenize(piece)], width).tobytes()
+        return np.array(tokenizer.encode(chunk, add_special_tokens=False).ids, width).tobytes()
+
+    return ChunkEncoder(encode, REMEMBERED)
 
 
 def tokenize(docs: DataFrame, path: str, end_id: int) -> DataFrame:
