@@ -110,7 +110,7 @@ def check_key_overlap(batches: DataFrame, stored_keys: DataFrame) -> DataFrame:
                       F.col("n_stored").cast("bigint").alias("n_stored"), cls.alias("class"))
 
 
-def first_live_rounds(pairs: DataFrame, key=KEY, max_rounds: int = 10_000) -> DataFrame:
+def first_live_rounds(pairs: DataFrame, key=KEY) -> DataFrame:
     """Decide which candidate batches append (see the module docstring).
 
     ``pairs``: ``(batch_id, ord, *key)`` of candidate batches, whose keys are
@@ -120,7 +120,7 @@ def first_live_rounds(pairs: DataFrame, key=KEY, max_rounds: int = 10_000) -> Da
     key = list(key)
     status = pairs.select("batch_id", "ord").distinct().withColumn("st", F.lit("U"))
     status = cut_lineage(status, "append_rounds")
-    for _ in range(max_rounds):
+    while True:  # the first undecided batch is decided in every round
         p = pairs.join(status.select("batch_id", "st"), "batch_id")
         per_key = (p.groupBy(*key)
                     .agg(F.min(F.when(F.col("st") != "N", F.col("ord"))).alias("min_live"),
@@ -138,7 +138,6 @@ def first_live_rounds(pairs: DataFrame, key=KEY, max_rounds: int = 10_000) -> Da
                              "append_rounds")
         if status.where(F.col("st") == "U").limit(1).count() == 0:
             return status
-    raise RuntimeError("batch outcomes did not settle")
 
 
 def guarded_append(batches: DataFrame, stored_keys: DataFrame,

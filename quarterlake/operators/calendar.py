@@ -14,9 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Upper bound on distinct quarters accepted as broadcast metadata.
-MAX_QUARTERS = 40_000
-
 _QUARTER_SCHEMA = T.StructType([
     T.StructField("q", T.DateType(), False),
     T.StructField("q_idx", T.IntegerType(), False),
@@ -27,8 +24,6 @@ def distinct_quarters(df: DataFrame, col: str = "CALLYMD") -> list[dt.date]:
     """Sorted distinct non-null dates of ``col`` (collected metadata)."""
     rows = (df.select(F.col(col).alias("q")).where(F.col("q").isNotNull())
               .distinct().collect())
-    if len(rows) > MAX_QUARTERS:
-        raise ValueError(f"{len(rows)} distinct quarters exceed {MAX_QUARTERS}")
     return sorted(r["q"] for r in rows)
 
 

@@ -50,15 +50,19 @@ def table_stream(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` found in ``folder``.
 
-    A folder holding ``<name>.parquet`` files (or part files under a folder
-    of that name) is read as a file stream with the table's own schema.
+    A table that is itself a folder of part files, ``<name>.parquet/``, is
+    streamed from that folder; otherwise the files in ``folder`` whose names
+    begin with ``name`` are.
     """
-    glob = f"{name}*.parquet"
-    schema = spark.read.option("pathGlobFilter", glob).parquet(folder).schema
+    table = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
+    files = table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    is_folder = files.exists(table) and files.getFileStatus(table).isDirectory()
+    source, glob = (table.toString(), "*.parquet") if is_folder else (folder, f"{name}*.parquet")
+    schema = spark.read.option("pathGlobFilter", glob).parquet(source).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(source)
 
 
 def _overwrite(path: str) -> Callable[[DataFrame, int], None]:

@@ -89,3 +89,10 @@ def test_archive_checks_in_pieces(spark, sf001, tmp_path):
     want = quarter_checks(keyed_rows(lines, facts), facts).select(
         "quarter_end", "single_date", "date_matches", "keys_ok")
     assert rows(got) == rows(want)
+
+
+def test_stream_reads_a_table_that_is_a_folder(spark, sf001, tmp_path):
+    panel = spark.read.parquet(f"{sf001}/bank_panel.parquet")
+    panel.repartition(3).write.parquet(f"{tmp_path}/bank_panel.parquet")
+    streamed = sj.stream_deposit_hhi(spark, str(tmp_path))
+    assert sorted(map(str, streamed.collect())) == sorted(map(str, sj.stream_deposit_hhi(spark, sf001).collect()))
