@@ -24,7 +24,7 @@ SAMPLES = 64
 #: Longer words are cut into parts of this many bytes, for texts without spaces.
 LONGEST_WORD = 32
 #: Terms handled at once.
-BLOCK = 4096
+BLOCK = 256
 
 _ODD = np.random.default_rng(7).integers(1 << 62, size=(4, SAMPLES), dtype="uint64") * 2 + 1
 
