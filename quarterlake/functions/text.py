@@ -95,3 +95,11 @@ def ends_with_cr(line) -> Column:
 def quote_name(name: str) -> str:
     """A column name quoted for a SQL expression."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def name_array(names) -> Column:
+    """Array literal of column names; one text literal keeps the plan small
+    for tables thousands of columns wide."""
+    if not names:
+        return F.array().cast("array<string>")
+    return F.split(F.lit("\x01".join(names)), "\x01")

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterlake.functions.ids import bhc_id
+from quarterlake.functions.quarters import shift_quarter
+from quarterlake.operators.ownership import with_next_quarter
 
 # Default cutoff: concentration is reported for quarters after this date.
 DEFAULT_CUTOFF = dt.date(2011, 7, 21)
@@ -32,13 +34,39 @@ def deposit_hhi(panel: DataFrame, cutoff=DEFAULT_CUTOFF) -> DataFrame:
     aggregations and no join back to the rows. The cutoff filter reaches the
     Parquet scan. HHI is null when the quarter's total is 0 or null.
     """
-    per_q = (owner_deposits(_after(panel, cutoff))
-             .groupBy("CALLYMD")
-             .agg(F.sum(F.col("x") * F.col("x")).alias("sx2"),
-                  F.sum("x").alias("total")))
+    return _index(owner_deposits(_after(panel, cutoff)), "HHI").orderBy("CALLYMD")
+
+
+def _index(owners: DataFrame, name: str) -> DataFrame:
+    per_q = (owners.groupBy("CALLYMD")
+                   .agg(F.sum(F.col("x") * F.col("x")).alias("sx2"), F.sum("x").alias("total")))
     hhi = F.when((F.col("total").isNotNull()) & (F.col("total") != 0),
                  F.lit(10000.0) * F.col("sx2") / (F.col("total") * F.col("total")))
-    return per_q.select("CALLYMD", hhi.alias("HHI")).orderBy("CALLYMD")
+    return per_q.select("CALLYMD", hhi.alias(name))
+
+
+def hhi_change_sources(panel: DataFrame, cutoff=DEFAULT_CUTOFF) -> DataFrame:
+    """Split each quarter's change of the deposit index by its cause.
+
+    ``HHI_MOVED`` keeps the quarter's deposits but puts each bank under its
+    owner of the next quarter (banks that stop reporting keep theirs), so
+    ``HHI_MOVED - HHI`` is the effect of changed owners alone, and
+    ``HHI_NEXT - HHI_MOVED`` that of growth, entry and exit. Quarters without
+    a next quarter in the panel are left out.
+    """
+    banks = (_after(panel, cutoff)
+             .select("CALLYMD", "CERT", bhc_id().alias("owner"), "DEPDOM").distinct())
+    paired = with_next_quarter(banks, ("owner",))
+
+    def index(owner, name):
+        return _index(paired.groupBy("CALLYMD", owner.alias("owner"))
+                            .agg(F.sum("DEPDOM").cast("double").alias("x")), name)
+    own = index(F.col("owner"), "HHI")
+    moved = index(F.when(F.col("has_next"), F.col("owner_next")).otherwise(F.col("owner")),
+                  "HHI_MOVED")
+    following = own.select(shift_quarter("CALLYMD", -1).alias("CALLYMD"),
+                           F.col("HHI").alias("HHI_NEXT"))
+    return own.join(moved, "CALLYMD").join(following, "CALLYMD").orderBy("CALLYMD")
 
 
 def owner_market_share(panel: DataFrame, cutoff=DEFAULT_CUTOFF) -> DataFrame:

@@ -30,9 +30,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarterlake.functions.quarters import parse_report_date
-from quarterlake.functions.text import parse_bigint, parse_double, quote_name
+from quarterlake.functions.text import parse_bigint, parse_double, name_array, quote_name
 from quarterlake.operators import release_checks as rc
-from quarterlake.session import broadcast_if_small
+from quarterlake.session import cut_lineage
 from quarterlake.sources import release as rel
 
 KEY = ("CALLYMD", "CERT")
@@ -72,7 +72,7 @@ def plan_layout(facts: DataFrame, lines: DataFrame,
     cat = cat.withColumn("rank", rank)
     order = (cat.groupBy("column")
                 .agg(F.min(F.struct("rank", "quarter_end", "pos")).alias("o")))
-    types = rc.column_types(rc.field_values(facts, lines).where(~F.col("column").isin(*KEY)))
+    types = rc.column_types(rc.value_stats(facts, lines).where(~F.col("column").isin(*KEY)))
     rows = (order.join(present, "column", "inner")
                  .join(types.select("column", "type"), "column", "left")
                  .select("column", "type", "o.rank", "o.quarter_end", "o.pos")
@@ -85,33 +85,27 @@ def plan_layout(facts: DataFrame, lines: DataFrame,
 def winner_positions(facts: DataFrame, layout: WideLayout) -> DataFrame:
     """Per member, the field positions of the columns it supplies.
 
-    ``idx`` has one entry per layout column: the 1-based field position if
-    this member supplies the column for its quarter, else 0. ``idx_bigint``,
-    ``idx_double`` and ``idx_string`` split it by column type, in layout
-    order. The result is a driver-local relation (one row per member).
+    ``idx_bigint``, ``idx_double`` and ``idx_string`` have one entry per layout
+    column of that type: the 1-based field position if this member supplies
+    the column for its quarter, else 0.
     """
     winners = (rc.first_column_winners(facts)
                .groupBy("quarter_end", "member")
                .agg(F.collect_set("column").alias("won")))
     f = facts.join(winners, ["quarter_end", "member"], "left")
-    targets = F.array(*[F.lit(c) for c in layout.columns]) if layout.columns \
-        else F.array().cast("array<string>")
-    idx = F.transform(targets, lambda c: F.when(
-        F.coalesce(F.array_contains(F.col("won"), c), F.lit(False)),
-        F.array_position(F.col("header"), c).cast("int")).otherwise(F.lit(0)))
-    return with_type_groups(f.withColumn("idx", idx).drop("won"), layout)
-
-
-def with_type_groups(meta: DataFrame, layout: WideLayout) -> DataFrame:
-    """Collect a per-member table with ``idx`` (one position per layout
-    column) and add ``idx_<type>`` arrays splitting it by column type."""
-    rows = meta.collect()
-    groups = {t: [j for j, tt in enumerate(layout.types) if _group(tt) == t] for t in TYPE_GROUPS}
-    schema = T.StructType(list(meta.schema.fields) + [
-        T.StructField(f"idx_{t}", T.ArrayType(T.IntegerType())) for t in TYPE_GROUPS])
-    data = [tuple(r) + tuple([int(r["idx"][j]) for j in groups[t]] for t in TYPE_GROUPS)
-            for r in rows]
-    return meta.sparkSession.createDataFrame(data, schema)
+    return positions_by_type(f, layout, lambda c: F.when(
+        F.array_contains("won", c), F.array_position("header", c).cast("int"))
+        .otherwise(F.lit(0))).drop("won")
+
+
+def positions_by_type(members: DataFrame, layout: WideLayout, position) -> DataFrame:
+    """Add ``idx_<type>`` to a per-member table: ``position`` of each layout
+    column of that type. Computed once and stored."""
+    def of_type(t):
+        names = [c for c, tt in zip(layout.columns, layout.types) if _group(tt) == t]
+        return F.transform(name_array(names), position).alias(f"idx_{t}")
+    return cut_lineage(members.select("*", *[of_type(t) for t in TYPE_GROUPS]),
+                       "field_positions")
 
 
 # Column types are handled in three groups, each carried as one array.
@@ -122,14 +116,6 @@ def _group(type_name: str) -> str:
     return type_name if type_name in ("bigint", "double") else "string"
 
 
-def as_local(meta: DataFrame) -> DataFrame:
-    """Collect a per-member metadata table (bounded by the archive listing)
-    and hand it back as a driver-local relation: later broadcasts and size
-    checks of it then need no Spark job."""
-    rows = meta.collect()
-    return meta.sparkSession.createDataFrame(rows, meta.schema)
-
-
 def _typed(raw: F.Column, t: str) -> F.Column:
     if t == "bigint":
         return parse_bigint(raw)
@@ -241,19 +227,13 @@ class QuarterBuild:
     layout: WideLayout
 
 
-def build_quarters(lines: DataFrame, facts: DataFrame,
-                   order_facts: DataFrame | None = None) -> QuarterBuild:
-    """Assemble every quarter of ``facts`` (source member facts)."""
-    layout = plan_layout(facts, lines, order_facts)
+def build_quarters(lines: DataFrame, facts: DataFrame, order_facts: DataFrame | None = None,
+                   layout_facts: DataFrame | None = None) -> QuarterBuild:
+    """Assemble every quarter of ``facts`` (source member facts), with the
+    columns and types of ``layout_facts`` (default ``facts``)."""
+    layout = plan_layout(layout_facts if layout_facts is not None else facts, lines, order_facts)
     facts_idx = winner_positions(facts, layout)
     rows = align_outer(member_rows(lines, facts_idx, layout), layout)
     checks = quarter_checks(keyed_rows(lines, facts), facts)
     wide = rows.select(*KEY, *layout.columns, "quarter_end")
     return QuarterBuild(wide, checks, layout)
-
-
-def restrict_facts(facts: DataFrame, quarters: DataFrame) -> DataFrame:
-    """Member facts of the given quarters only (``quarters`` has ``quarter_end``)."""
-    bound = quarters.count()
-    return facts.join(broadcast_if_small(quarters.select("quarter_end").distinct(), bound),
-                      "quarter_end", "left_semi")

@@ -18,19 +18,14 @@ from pyspark.sql import functions as F
 from quarterlake.functions.quarters import parse_report_date
 from quarterlake.functions.text import parse_bigint
 from quarterlake.operators import release_checks as rc
-from quarterlake.operators.export import (WideLayout, as_local, expand_values, member_rows,
+from quarterlake.operators.export import (WideLayout, expand_values, member_rows,
                                           merged_values, winner_positions)
 from quarterlake.operators.requests import member_plan
-from quarterlake.session import broadcast_if_small
+from quarterlake.session import cut_lineage
 from quarterlake.sources import release as rel
 
 KEY = ("CALLYMD", "CERT")
 
-# Request plans up to this many (request, quarter, member) rows are held on
-# the driver as a local relation.
-LOCAL_PLAN_ROWS = 200_000
-
-
 def requested_columns(columns) -> list[str]:
     """Upper-cased, de-duplicated request in its own order, keys removed."""
     out: list[str] = []
@@ -41,20 +36,39 @@ def requested_columns(columns) -> list[str]:
     return out
 
 
+def lines_of(lines: DataFrame, listing: DataFrame, quarters: list[dt.date]) -> DataFrame:
+    """The lines of the source members of ``quarters``.
+
+    Their few names are literals of the filter, which Parquet scans use to
+    skip the files and row groups of other members.
+    """
+    src = (rel.source_members(rel.archive_manifest(listing))
+              .where(F.col("quarter_end").isin(quarters)).select("archive", "member").collect())
+    return lines.where(F.col("member").isin(sorted({r["member"] for r in src}))
+                       & F.col("archive").isin(sorted({r["archive"] for r in src})))
+
+
+def repeated_keys(lines: DataFrame, facts: DataFrame) -> DataFrame:
+    """Keys that one member holds more than once."""
+    return (rel.keyed_lines(lines, facts).groupBy("archive", "member", *KEY).count()
+               .where(F.col("count") > 1))
+
+
 def load_columns(listing: DataFrame, lines: DataFrame, quarters: list[dt.date],
-                 columns) -> DataFrame:
+                 columns, refuse_repeated_keys: bool = False) -> DataFrame:
     """Chosen columns of the given quarters, one row per bank per quarter.
 
     Unknown names are dropped. Raises ``ValueError`` for a request of keys
-    only, or when a quarter has no member that can take part.
+    only, when a quarter has no member that can take part and, with
+    ``refuse_repeated_keys``, when a member taking part holds a key twice.
+    Only the members of ``quarters`` are read.
     """
     spark = lines.sparkSession
     wanted = requested_columns(columns)
     if not wanted:
         raise ValueError("the request names no column besides the keys")
-    facts = rel.source_facts(listing, lines)
-    qdf = spark.createDataFrame([(q,) for q in quarters], "quarter_end date")
-    facts = facts.join(F.broadcast(qdf), "quarter_end", "left_semi")
+    lines = lines_of(lines, listing, quarters)
+    facts = rel.source_facts(listing, lines, quarters)
     wanted_arr = F.array(*[F.lit(c) for c in wanted])
     used = facts.where(F.array_contains("header", "CERT") & F.array_contains("header", "CALLYMD")
                        & (F.size(F.array_intersect("header", wanted_arr)) > 0))
@@ -67,9 +81,11 @@ def load_columns(listing: DataFrame, lines: DataFrame, quarters: list[dt.date],
     lacking = [q for q in quarters if q not in n_used]
     if lacking:
         raise ValueError(f"no usable member for quarter(s) {', '.join(map(str, lacking))}")
+    if refuse_repeated_keys and (twice := repeated_keys(lines, used).first()):
+        raise ValueError(f"{twice['member']} holds bank {twice['CERT']} more than once")
     cols = [c for c in wanted if c in present]
     types = dict((r["column"], r["type"]) for r in rc.column_types(
-        rc.field_values(used, lines).where(F.col("column").isin(cols))).collect())
+        rc.value_stats(used, lines).where(F.col("column").isin(cols))).collect())
     layout = WideLayout(tuple(cols), tuple(types.get(c, "string") for c in cols))
     rows = member_rows(lines, winner_positions(used, layout), layout)
     counts = spark.createDataFrame(list(n_used.items()), "quarter_end date, _n int")
@@ -103,10 +119,7 @@ def serve_requests(requests: DataFrame, listing: DataFrame, lines: DataFrame) ->
     plan = plan.withColumn("won", F.coalesce("won", F.array().cast("array<string>")))
     plan = plan.withColumn("pos", F.transform("won", lambda c: F.array_position("header", c)))
     side = plan.select("archive", "member", "request_id", "quarter_end", "won", "pos")
-    n_side = side.count()
-    if n_side <= LOCAL_PLAN_ROWS:
-        side = as_local(side)
-    side = broadcast_if_small(side, n_side)
+    side = cut_lineage(side, "request_plan")
     dl = rel.data_lines(lines, facts)
     joined = dl.join(side, ["archive", "member"], "inner")
     vals = F.transform("pos", lambda p: F.try_element_at(F.col("fields"), p.cast("int")))

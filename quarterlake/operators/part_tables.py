@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from quarterlake.operators import release_checks as rc
 from quarterlake.operators.append import ALLOWED_PARTS, first_live_rounds
 from quarterlake.operators.export import (WideLayout, expand_values, member_rows,
-                                          with_type_groups)
+                                          positions_by_type)
 from quarterlake.sources import release as rel
 
 PART_KEY = ("part", "CALLYMD", "CERT")
@@ -69,10 +69,8 @@ def part_rows(lines: DataFrame, facts: DataFrame, part: str) -> DataFrame:
                    .groupBy("column").agg(F.min("pos").alias("pos")).collect())
     cols = [r["column"] for r in sorted(cols_meta, key=lambda r: (r["pos"], r["column"]))]
     types = dict((r["column"], r["type"]) for r in rc.column_types(
-        rc.field_values(pf, lines).where(F.col("column").isin(cols))).collect())
+        rc.value_stats(pf, lines).where(F.col("column").isin(cols))).collect())
     layout = WideLayout(tuple(cols), tuple(types.get(c, "string") for c in cols))
-    targets = F.array(*[F.lit(c) for c in cols]) if cols else F.array().cast("array<string>")
-    own = with_type_groups(pf.withColumn("idx", F.transform(
-        targets, lambda c: F.array_position(F.col("header"), c).cast("int"))), layout)
+    own = positions_by_type(pf, layout, lambda c: F.array_position("header", c).cast("int"))
     rows = member_rows(lines, own, layout).where(F.col("CERT").isNotNull())
     return expand_values(rows, ["archive", "member", "CALLYMD", "CERT"], layout).distinct()

@@ -20,8 +20,7 @@ def member_encodings(listing: DataFrame, lines: DataFrame) -> DataFrame:
     """Encoding of every CSV member (mergers included), settled over all its
     lines, with line-ending and non-ASCII facts."""
     members = rel.archive_manifest(listing).where(F.col("is_csv"))
-    facts = rel.member_facts(lines, members.select("archive", "member"), listing.count(),
-                             details=True)
+    facts = rel.member_facts(lines, members.select("archive", "member"), details=True)
     return facts.select("archive", "member", "encoding", "n_lines", "n_invalid",
                         "has_cr", "non_ascii_lines")
 
@@ -96,16 +95,31 @@ def column_drift(listing: DataFrame, lines: DataFrame) -> DataFrame:
                     missing.alias("missing_quarters"), "parts")
 
 
-def field_values(facts: DataFrame, lines: DataFrame) -> DataFrame:
-    """One row per data field: ``(quarter_end, archive, member, column, value)``.
+def value_stats(facts: DataFrame, lines: DataFrame) -> DataFrame:
+    """What each member's values of a column allow as its type.
 
-    Fields beyond a line's end are null; fields beyond the header are dropped.
+    One row per member and header name: whether all values read as whole
+    numbers (``_b``) or decimals (``_d``; both null without values),
+    ``n_values`` and ``n_null``. Values are counted by position first, so that
+    work on a line grows with its fields alone; names are attached to the
+    counts. Fields beyond a line's end are null, those beyond the header are
+    dropped.
     """
-    dl = rel.data_lines(lines, facts, extra=("quarter_end",))
-    ex = dl.select("quarter_end", "archive", "member", "fields",
-                   F.posexplode("header").alias("pos", "column"))
-    return ex.select("quarter_end", "archive", "member", "column",
-                     F.try_element_at("fields", (F.col("pos") + 1).cast("int")).alias("value"))
+    v = F.col("value")
+    fields = (rel.data_lines(lines, facts)
+                 .select("archive", "member", F.posexplode("fields").alias("pos", "value"))
+                 .groupBy("archive", "member", "pos")
+                 .agg(F.bool_and(F.when(v.isNotNull(), is_bigint_text(v))).alias("_b"),
+                      F.bool_and(F.when(v.isNotNull(), is_decimal_text(v))).alias("_d"),
+                      F.count("value").alias("n_values")))
+    names = (facts.select("quarter_end", "archive", "member", "n_lines",
+                          F.posexplode("header").alias("pos", "column"))
+                  .where(F.col("column").isNotNull()))
+    n_values = F.coalesce("n_values", F.lit(0))
+    return (names.join(fields, ["archive", "member", "pos"], "left")
+                 .select("quarter_end", "archive", "member", "column", "_b", "_d",
+                         n_values.alias("n_values"),
+                         (F.col("n_lines") - 1 - n_values).alias("n_null")))
 
 
 def _type_of(all_bigint, all_decimal, column) -> F.Column:
@@ -116,22 +130,20 @@ def _type_of(all_bigint, all_decimal, column) -> F.Column:
 
 
 def _typing_aggs():
-    v = F.col("value")
-    return (F.coalesce(F.bool_and(F.when(v.isNotNull(), is_bigint_text(v))), F.lit(True)).alias("_b"),
-            F.coalesce(F.bool_and(F.when(v.isNotNull(), is_decimal_text(v))), F.lit(True)).alias("_d"),
-            F.count("value").alias("n_values"),
-            F.count_if(v.isNull()).alias("n_null"))
+    return (F.coalesce(F.bool_and("_b"), F.lit(True)).alias("_b"),
+            F.coalesce(F.bool_and("_d"), F.lit(True)).alias("_d"),
+            F.sum("n_values").alias("n_values"), F.sum("n_null").alias("n_null"))
 
 
 def infer_column_types(listing: DataFrame, lines: DataFrame) -> DataFrame:
     """One type per release variable from all its values over all quarters."""
-    return column_types(field_values(rel.source_facts(listing, lines), lines))
+    return column_types(value_stats(rel.source_facts(listing, lines), lines))
 
 
-def column_types(values: DataFrame) -> DataFrame:
-    """Type per column from its text values: date for the report date, else
-    bigint, double or string, whichever holds every non-null value."""
-    g = values.where(F.col("column").isNotNull()).groupBy("column").agg(*_typing_aggs())
+def column_types(stats: DataFrame) -> DataFrame:
+    """Type per column from its ``value_stats``: date for the report date,
+    else bigint, double or string, whichever holds every non-null value."""
+    g = stats.groupBy("column").agg(*_typing_aggs())
     return g.select("column", _type_of(F.col("_b"), F.col("_d"), F.col("column")).alias("type"),
                     "n_values", "n_null")
 
@@ -139,10 +151,9 @@ def column_types(values: DataFrame) -> DataFrame:
 def type_drift(listing: DataFrame, lines: DataFrame) -> DataFrame:
     """Variables whose values in some quarter would type them differently
     than the type fixed over all quarters."""
-    values = field_values(rel.source_facts(listing, lines), lines).where(
-        F.col("column").isNotNull())
-    per_q = (values.groupBy("column", "quarter_end").agg(*_typing_aggs())
-                   .where(F.col("n_values") > 0))
+    stats = value_stats(rel.source_facts(listing, lines), lines)
+    per_q = (stats.groupBy("column", "quarter_end").agg(*_typing_aggs())
+                  .where(F.col("n_values") > 0))
     overall = (per_q.groupBy("column")
                     .agg(F.bool_and("_b").alias("_ob"), F.bool_and("_d").alias("_od")))
     out = per_q.join(overall, "column")

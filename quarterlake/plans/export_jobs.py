@@ -16,25 +16,29 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterlake.operators import concentration, ownership, summary
+from quarterlake.functions.text import quote_name
+from quarterlake.operators import concentration, coverage, ownership, summary
 from quarterlake.operators.calendar import distinct_quarters
-from quarterlake.operators.export import (QuarterBuild, WideLayout, build_quarters,
-                                          restrict_facts)
-from quarterlake.session import work_dir
+from quarterlake.operators.export import QuarterBuild, WideLayout, build_quarters
+from quarterlake.session import cut_lineage, work_dir
 from quarterlake.sources import panel_store as ps
 from quarterlake.sources import release as rel
-from quarterlake.sources.tables import (RELEASE_LINES, RELEASE_MEMBERS, read_panel,
-                                        read_table)
+from quarterlake.sources import archives
+from quarterlake.sources.results import publish
+from quarterlake.sources.tables import (RELEASE_LINES, RELEASE_MEMBERS, WIDE_LINES,
+                                        WIDE_MEMBERS, read_panel, read_table)
 
 
 @dataclass
 class ExportResult:
-    """Rows written by a run, the per-quarter check table and the layout."""
+    """Rows written by a run, the per-quarter check table, the layout, the
+    quarters written and the facts of the members they came from."""
 
     written: DataFrame
     checks: DataFrame
     layout: WideLayout
     quarters: list
+    facts: DataFrame | None = None
 
 
 def _with_column_check(build: QuarterBuild, facts: DataFrame) -> DataFrame:
@@ -45,15 +49,21 @@ def _with_column_check(build: QuarterBuild, facts: DataFrame) -> DataFrame:
 
 
 def export_quarters(listing: DataFrame, lines: DataFrame, store: str,
-                    quarters: list[dt.date]) -> ExportResult:
-    """Build the given release quarters, write those that pass, report the rest."""
+                    quarters: list[dt.date],
+                    layout_quarters: list[dt.date] | None = None) -> ExportResult:
+    """Build the given release quarters, write those that pass, report the rest.
+
+    Columns and their types are settled over ``layout_quarters`` (default:
+    ``quarters``), so that runs writing different quarters of one release
+    write the same columns with the same types.
+    """
     spark = lines.sparkSession
     if not quarters:
         return _nothing_to_export(spark, store)
     facts = rel.source_facts(listing, lines)
-    qdf = spark.createDataFrame([(q,) for q in quarters], "quarter_end date")
-    pfacts = restrict_facts(facts, qdf)
-    build = build_quarters(lines, pfacts, order_facts=facts)
+    pfacts = facts.where(F.col("quarter_end").isin(quarters))
+    typed = facts.where(F.col("quarter_end").isin(layout_quarters or quarters))
+    build = build_quarters(lines, pfacts, order_facts=facts, layout_facts=typed)
     checks = _with_column_check(build, pfacts)
     check_rows = checks.collect()
     ok = sorted(r["quarter_end"] for r in check_rows
@@ -69,22 +79,20 @@ def export_quarters(listing: DataFrame, lines: DataFrame, store: str,
     run_id = ps.write_quarters(rows, store, ok, counts)
     if refused:
         ps.report_refused(checks_df.where(F.col("quarter_end").isin(refused)), store, run_id)
-    written = ps.read_store(spark, store, build.layout.schema_ddl(), ok)
-    if written is None or not ok:
+    written = ps.read_store(spark, store, build.layout.columns, ok)
+    if written is None:
         written = spark.createDataFrame([], build.layout.schema_ddl())
-    return ExportResult(written.select("CALLYMD", "CERT", *build.layout.columns),
-                        checks_df, build.layout, ok)
+    return ExportResult(written, checks_df, build.layout, ok,
+                        pfacts.where(F.col("quarter_end").isin(ok)))
 
 
 def _nothing_to_export(spark: SparkSession, store: str) -> ExportResult:
     """Result of a run with no quarter to build: the store's layout, no rows."""
     stored = ps.read_store(spark, store)
     if stored is not None:
-        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in stored.schema.fields)
         cols = tuple(c for c in stored.columns if c not in ("CALLYMD", "CERT"))
-        types = tuple(stored.schema[c].dataType.simpleString() for c in cols)
-        layout = WideLayout(cols, types)
-        empty = spark.createDataFrame([], ddl).select("CALLYMD", "CERT", *cols)
+        layout = WideLayout(cols, tuple(stored.schema[c].dataType.simpleString() for c in cols))
+        empty = spark.createDataFrame([], stored.schema)
     else:
         layout = WideLayout((), ())
         empty = spark.createDataFrame([], layout.schema_ddl())
@@ -94,38 +102,43 @@ def _nothing_to_export(spark: SparkSession, store: str) -> ExportResult:
     return ExportResult(empty, checks, layout, [])
 
 
+def unstored_quarters(listing: DataFrame, stored: DataFrame | None) -> list[dt.date]:
+    """Release quarters that the history panel lacks, exported or not."""
+    src = rel.source_members(rel.archive_manifest(listing))
+    done = set(distinct_quarters(stored)) if stored is not None else set()
+    return [q for q in distinct_quarters(src, "quarter_end") if q not in done]
+
+
 def pending_release_quarters(listing: DataFrame, stored: DataFrame | None,
                              store: str) -> list[dt.date]:
     """Release quarters neither in the history panel nor committed in the store."""
-    spark = listing.sparkSession
-    src = rel.source_members(rel.archive_manifest(listing))
-    release_q = distinct_quarters(src, "quarter_end")
-    done = set(ps.committed_quarters(spark, store))
-    if stored is not None:
-        done |= set(distinct_quarters(stored))
-    return [q for q in release_q if q not in done]
+    done = set(ps.committed_quarters(listing.sparkSession, store))
+    return [q for q in unstored_quarters(listing, stored) if q not in done]
 
 
 def build_panel(listing: DataFrame, lines: DataFrame, stored: DataFrame | None,
                 store: str) -> ExportResult:
-    """Export every pending quarter into the store; see the module docstring."""
-    return export_quarters(listing, lines, store,
-                           pending_release_quarters(listing, stored, store))
+    """Export every pending quarter into the store; see the module docstring.
+
+    ``stored`` is the history panel, or None for a first export. Types come
+    from all release quarters that it lacks, also those that an earlier run
+    committed, so they do not depend on where that run stopped.
+    """
+    lacking = unstored_quarters(listing, stored)
+    done = set(ps.committed_quarters(listing.sparkSession, store))
+    return export_quarters(listing, lines, store, [q for q in lacking if q not in done], lacking)
 
 
 def resume_panel_build(listing: DataFrame, lines: DataFrame, stored: DataFrame | None,
                        store: str) -> DataFrame:
     """Finish an interrupted export; return every committed row of the store.
 
-    Committed quarters are kept, partial ones are rebuilt and replaced, so the
-    store ends as one uninterrupted ``build_panel`` run would leave it.
+    Committed quarters are kept, partial ones are rebuilt, so the store ends
+    as one uninterrupted ``build_panel`` run would leave it.
     """
     result = build_panel(listing, lines, stored, store)
-    spark = lines.sparkSession
-    out = ps.read_store(spark, store, result.layout.schema_ddl())
-    if out is None:
-        return result.written
-    return out.select("CALLYMD", "CERT", *result.layout.columns)
+    out = ps.read_store(lines.sparkSession, store, result.layout.columns)
+    return result.written if out is None else out
 
 
 def reexport_quarters(listing: DataFrame, lines: DataFrame, store: str,
@@ -160,13 +173,39 @@ def build_panel_job(spark: SparkSession, root: str, store: str | None = None) ->
     return build_panel(listing, lines, read_panel(spark, root), store).written
 
 
+def export_zip_folder(spark: SparkSession, folder: str, store: str) -> ExportResult:
+    """Export the quarters of a folder of release zip files that ``store`` lacks.
+
+    The first run creates the store. Members are inflated once, and not at all
+    when no quarter is pending.
+    """
+    listing = cut_lineage(archives.read_listing(spark, folder), "listing")
+    lines = archives.read_lines(listing, rel.source_members(rel.archive_manifest(listing)))
+    if pending_release_quarters(listing, None, store):
+        lines = cut_lineage(lines, "release_lines")
+    return build_panel(listing, lines, None, store)
+
+
+def wide_panel_build(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Export the folder's wide release into a new panel and profile, per
+    quarter, every column that a written quarter's members brought."""
+    result = build_panel(read_table(spark, root, WIDE_MEMBERS),
+                         read_table(spark, root, WIDE_LINES), None,
+                         store or work_dir(spark, "wide_panel"))
+    if result.facts is None:
+        return coverage.column_profile(result.written)
+    brought = {r[0] for r in result.facts.select(F.explode("header")).distinct().collect()}
+    return coverage.column_profile(result.written.select(
+        "CALLYMD", "CERT", *[quote_name(c) for c in result.layout.columns if c in brought]))
+
+
 def extended_panel(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """The stored panel plus the quarters a new export adds, one type per column."""
     listing, lines = _release(spark, root)
     store = store or work_dir(spark, "panel_store")
     stored = read_panel(spark, root)
     result = build_panel(listing, lines, stored, store)
-    new = ps.read_store(spark, store, result.layout.schema_ddl())
+    new = ps.read_store(spark, store, result.layout.columns)
     return ps.widen_union(stored, new)
 
 
@@ -179,10 +218,9 @@ def deposit_hhi_extended(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ownership_changes_extended(spark: SparkSession, root: str) -> DataFrame:
-    from quarterlake.plans.panel_reports import write_sorted_result
+    name = "ownership_changes_extended"
     changes = ownership.ownership_changes(extended_panel(spark, root))
-    return write_sorted_result(changes, work_dir(spark, "ownership_changes_extended"),
-                               ("CALLYMD", "CERT"))
+    return publish(changes, work_dir(spark, name), name).orderBy("CALLYMD", "CERT")
 
 
 def archive_quality(listing: DataFrame, lines: DataFrame, stored: DataFrame) -> DataFrame:
@@ -206,25 +244,37 @@ def archive_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return archive_quality(listing, lines, read_panel(spark, root))
 
 
+def _not_yet_in(path: str, members: DataFrame) -> DataFrame:
+    """The members of which the table at ``path`` (if there is one) has no row."""
+    stored = ps.read_or_none(members.sparkSession, path)
+    if stored is None:
+        return members
+    held = cut_lineage(stored.select("archive", "member").distinct(), "stored_members")
+    return members.join(held, ["archive", "member"], "left_anti")
+
+
 def export_part_tables(listing: DataFrame, lines: DataFrame, out: str) -> DataFrame:
     """Append every release member to its part's table under ``out/<part>``.
 
     Tables are created when first needed and hold the union of the columns
     their members brought (null where a member lacked one). Refused and
-    rejected members are written to ``out/_reports``. Returns one row per
+    rejected members are written to ``out/_reports``. A member already stored
+    or reported there is not written again. Returns one row per
     stored row: part, key and the member it came from.
     """
     from quarterlake.operators import part_tables as pt
     spark = lines.sparkSession
     outcomes, facts = pt.member_outcomes(listing, lines)
-    outcomes = outcomes.cache()
+    outcomes = cut_lineage(outcomes, "member_outcomes")
     taken = outcomes.where(F.col("outcome") == "appended").select("archive", "member")
-    facts = facts.join(F.broadcast(taken), ["archive", "member"], "left_semi")
+    facts = facts.join(taken, ["archive", "member"], "left_semi")
     parts = sorted(r[0] for r in facts.select("part").distinct().collect())
     for part in parts:
-        pt.part_rows(lines, facts, part).write.mode("append").parquet(f"{out}/{part}")
-    (outcomes.where(F.col("outcome").isin("refused", "rejected"))
-             .write.mode("append").parquet(f"{out}/_reports"))
+        new = _not_yet_in(f"{out}/{part}", facts.where(F.col("part") == part))
+        if not new.isEmpty():
+            pt.part_rows(lines, new, part).write.mode("append").parquet(f"{out}/{part}")
+    _not_yet_in(f"{out}/_reports", outcomes.where(F.col("outcome").isin("refused", "rejected"))) \
+        .write.mode("append").parquet(f"{out}/_reports")
     stored = None
     for part in parts:
         df = (spark.read.parquet(f"{out}/{part}")

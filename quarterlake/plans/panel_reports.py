@@ -7,14 +7,12 @@ session's checkpoint folder and return the table as written.
 
 from __future__ import annotations
 
-import time
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterlake.operators import concentration, coverage, ownership, summary
+from quarterlake.operators import concentration, coverage, income, ownership, summary
 from quarterlake.session import work_dir
+from quarterlake.sources.results import publish
 from quarterlake.sources.tables import read_panel
 
 
@@ -46,31 +44,21 @@ def bank_quarter_transitions(spark: SparkSession, root: str) -> DataFrame:
     return ownership.bank_quarter_transitions(read_panel(spark, root))
 
 
-def ownership_changes(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
-    """Ownership changes, written as a new version of the result table at
-    ``out_path``; the newest version replaces earlier ones for readers."""
-    out_path = out_path or work_dir(spark, "ownership_changes")
+def ownership_changes(spark: SparkSession, root: str, folder: str | None = None,
+                      name: str = "ownership_changes") -> DataFrame:
+    """Ownership changes in order, published as the view ``name``, whose
+    earlier result they replace; the files go below ``folder``."""
     changes = ownership.ownership_changes(read_panel(spark, root))
-    return write_sorted_result(changes, out_path, ("CALLYMD", "CERT"))
-
+    return (publish(changes, folder or work_dir(spark, name), name)
+            .orderBy("CALLYMD", "CERT"))
 
-def write_sorted_result(df: DataFrame, table: str, order) -> DataFrame:
-    """Write ``df`` as a new version ``table/version=<n>`` and return it in order.
 
-    Earlier versions are left in place (nothing at a caller's path is
-    deleted); ``read_result`` returns the newest one, so each write replaces
-    the result as readers see it.
-    """
-    version = f"{table}/version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    df.write.parquet(version)
-    return df.sparkSession.read.parquet(version).orderBy(*order)
+def quarterly_income(spark: SparkSession, root: str) -> DataFrame:
+    return income.quarterly_income(read_panel(spark, root))
 
 
-def read_result(spark: SparkSession, table: str) -> DataFrame:
-    """The newest version of a result table written by ``write_sorted_result``."""
-    df = spark.read.parquet(table)
-    latest = df.agg(F.max("version")).first()[0]
-    return df.where(F.col("version") == latest).drop("version")
+def hhi_change_sources(spark: SparkSession, root: str) -> DataFrame:
+    return concentration.hhi_change_sources(read_panel(spark, root))
 
 
 def holder_bank_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -342,3 +330,34 @@ SELECT o.CALLYMD, o.STALP, t.n_banks,
 FROM o JOIN t ON o.CALLYMD = t.CALLYMD AND o.STALP IS NOT DISTINCT FROM t.STALP
 GROUP BY o.CALLYMD, o.STALP, t.n_banks
 """
+
+
+QUARTERLY_INCOME_SQL = """
+WITH p AS (SELECT DISTINCT CALLYMD, CERT, NETINC, INTINC FROM bank_panel),
+q AS (SELECT a.CALLYMD, a.CERT,
+             CASE WHEN quarter(a.CALLYMD) = 1 THEN a.NETINC ELSE a.NETINC - b.NETINC END AS n,
+             CASE WHEN quarter(a.CALLYMD) = 1 THEN a.INTINC ELSE a.INTINC - b.INTINC END AS i
+      FROM p a LEFT JOIN p b
+        ON b.CERT = a.CERT AND b.CALLYMD = last_day(a.CALLYMD - INTERVAL 3 MONTH))
+SELECT t.CALLYMD, t.CERT, t.n AS NETINC_Q, t.i AS INTINC_Q,
+       CASE WHEN count(s.n) = 4 THEN CAST(sum(s.n) AS BIGINT) END AS NETINC_4Q,
+       CASE WHEN count(s.i) = 4 THEN CAST(sum(s.i) AS BIGINT) END AS INTINC_4Q
+FROM q t JOIN q s ON s.CERT = t.CERT AND s.CALLYMD <= t.CALLYMD
+                 AND s.CALLYMD > last_day(t.CALLYMD - INTERVAL 12 MONTH)
+GROUP BY t.CALLYMD, t.CERT, t.n, t.i
+"""
+
+HHI_CHANGE_SOURCES_SQL = """
+WITH p AS (SELECT DISTINCT CALLYMD, CERT, coalesce(RSSDHCR, RSSDID) AS o, DEPDOM
+           FROM bank_panel WHERE CALLYMD > DATE '2011-07-21'),
+m AS (SELECT a.CALLYMD, a.DEPDOM, CASE WHEN b.CERT IS NULL THEN a.o ELSE b.o END AS o
+      FROM p a LEFT JOIN p b
+        ON b.CERT = a.CERT AND b.CALLYMD = last_day(a.CALLYMD + INTERVAL 3 MONTH)),
+own AS (SELECT CALLYMD, 10000.0 * sum(x * x) / nullif(sum(x) * sum(x), 0) AS h
+        FROM (SELECT CALLYMD, o, CAST(sum(DEPDOM) AS DOUBLE) AS x FROM p GROUP BY ALL) GROUP BY ALL),
+moved AS (SELECT CALLYMD, 10000.0 * sum(x * x) / nullif(sum(x) * sum(x), 0) AS h
+          FROM (SELECT CALLYMD, o, CAST(sum(DEPDOM) AS DOUBLE) AS x FROM m GROUP BY ALL) GROUP BY ALL)
+SELECT own.CALLYMD, own.h AS HHI, moved.h AS HHI_MOVED, nxt.h AS HHI_NEXT
+FROM own JOIN moved USING (CALLYMD)
+     JOIN own nxt ON nxt.CALLYMD = last_day(own.CALLYMD + INTERVAL 3 MONTH)
+"""

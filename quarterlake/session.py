@@ -1,4 +1,4 @@
-"""Session helpers: shared work folders and sizing checks."""
+"""Session helpers: shared work folders and settings for large inputs."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -49,16 +48,6 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     return spark.read.parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, bound: int, limit: int = 1_000_000) -> DataFrame:
-    """Broadcast ``df`` when its proven row bound is under ``limit``.
-
-    ``bound`` is an upper bound on the rows of ``df`` established from a
-    smaller table (for example the number of archive members). Above the
-    limit the join falls back to a shuffle join chosen by the planner.
-    """
-    return F.broadcast(df) if bound <= limit else df
-
-
 # Target bytes per shuffle partition and per file split on a large cluster.
 PARTITION_BYTES = 256 * 1024 * 1024
 

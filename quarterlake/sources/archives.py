@@ -94,16 +94,21 @@ def read_listing(spark: SparkSession, folder: str, pattern: str = "ris*.zip") ->
     return paths.repartition(n, "path").mapInArrow(_list_members, LISTING_SCHEMA)
 
 
+def read_lines(listing: DataFrame, members: DataFrame | None = None,
+               n_tasks: int | None = None) -> DataFrame:
+    """The lines of listed members, or of ``members`` (archive, member) alone;
+    others are not opened. ``n_tasks`` (default: one per member) tasks share them."""
+    if members is not None:
+        listing = listing.join(members.select("archive", "member"), ["archive", "member"],
+                               "left_semi")
+    listing = listing.where(~F.col("member").endswith("/"))
+    return (listing.select("archive", "member", "path")
+                   .repartition(n_tasks or max(1, listing.count()), "archive", "member")
+                   .mapInArrow(_member_lines, LINES_SCHEMA))
+
+
 def read_release(spark: SparkSession, folder: str, pattern: str = "ris*.zip",
                  n_tasks: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """``(listing, lines)`` tables of the release archives in ``folder``.
-
-    Each member is read by one task; ``n_tasks`` (default: one per listed
-    member) sets how many tasks share the members.
-    """
+    """``(listing, lines)`` tables of the release archives in ``folder``."""
     listing = read_listing(spark, folder, pattern)
-    n = n_tasks or max(1, listing.count())
-    lines = (listing.where(~F.col("member").endswith("/"))
-                    .repartition(n, "archive", "member")
-                    .mapInArrow(_member_lines, LINES_SCHEMA))
-    return listing.drop("path"), lines
+    return listing.drop("path"), read_lines(listing, n_tasks=n_tasks)

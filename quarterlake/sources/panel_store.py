@@ -2,17 +2,17 @@
 
 Layout under the store folder:
 
-* ``CALLYMD=<date>/`` – one partition per quarter, zstd Parquet files;
+* ``data/run=<id>/CALLYMD=<date>/`` – what one run wrote, one partition per
+  quarter, zstd Parquet files;
 * ``_commits/`` – one row per quarter whose write finished
   ``(quarter_end, n_rows, committed_at, run_id, schema_ddl)``;
 * ``_reports/`` – quarters a run refused, with the checks that failed.
 
-A quarter counts as stored only when the commit log names it. Output left by
-an interrupted run (a partition with no commit record) is therefore treated
-as pending and replaced as a whole by the next run: partitions are written
-with dynamic partition overwrite, so only the quarters being written are
-touched. Folders whose names start with ``_`` are invisible to Parquet
-partition discovery, so the logs never mix with panel rows.
+The newest commit record of a quarter names the run folder its rows are read
+from. Output of a run that stopped before its commit is therefore never read,
+and a quarter written again keeps its earlier rows until the new ones are
+complete. Nothing is deleted; folders that no commit names can be removed by
+the store's owner.
 
 Quarters written by different runs may type a column differently (a column
 that turns fractional, say). The commit log keeps each quarter's schema, and
@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+DATA = "data"
 COMMITS = "_commits"
 REPORTS = "_reports"
 
@@ -43,10 +44,10 @@ _COMMIT_SCHEMA = T.StructType([
 
 
 def ddl_of(df: DataFrame) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    return ", ".join(f"{_q(f.name)} {f.dataType.simpleString()}" for f in df.schema.fields)
 
 
-def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+def read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     try:
         reader = spark.read.schema(schema) if schema is not None else spark.read
         df = reader.parquet(path)
@@ -58,36 +59,42 @@ def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | No
 
 def committed_quarters(spark: SparkSession, store: str) -> list[dt.date]:
     """Quarters whose write finished, from the commit log (metadata)."""
-    log = _read_or_none(spark, f"{store}/{COMMITS}", _COMMIT_SCHEMA)
+    log = read_or_none(spark, f"{store}/{COMMITS}", _COMMIT_SCHEMA)
     if log is None:
         return []
     return sorted({r[0] for r in log.select("quarter_end").distinct().collect()})
 
 
-def write_quarters(rows: DataFrame, store: str, quarters: list[dt.date],
-                   counts: dict | None = None) -> str:
-    """Write the rows of ``quarters`` into the store and commit them.
+def stage_quarters(rows: DataFrame, store: str, quarters: list[dt.date], run_id: str) -> str:
+    """Write the rows of ``quarters`` to the run's own folder, uncommitted.
 
     Rows are rebalanced on the report date before writing: adaptive execution
     sizes the write tasks from the shuffle's statistics, splitting a large
     quarter over several tasks and packing small ones together, so each
-    quarter gets a few well-sized files without a sampling pass. Only the
-    partitions of the quarters written are replaced. ``counts`` (rows per
-    quarter), when known, spares a read-back. Returns the run id.
+    quarter gets a few well-sized files without a sampling pass. Returns the
+    folder.
+    """
+    folder = f"{store}/{DATA}/run={run_id}"
+    (rows.where(F.col("CALLYMD").isin(list(quarters))).hint("rebalance", "CALLYMD")
+         .write.option("compression", "zstd").partitionBy("CALLYMD").parquet(folder))
+    return folder
+
+
+def write_quarters(rows: DataFrame, store: str, quarters: list[dt.date],
+                   counts: dict | None = None) -> str:
+    """Write the rows of ``quarters`` into the store and commit them.
+
+    The quarters' earlier rows, if any, are replaced at the moment of the
+    commit. ``counts`` (rows per quarter), when known, spares a read-back.
+    Returns the run id.
     """
     spark = rows.sparkSession
     run_id = uuid.uuid4().hex
     if not quarters:
         return run_id
-    data = rows.where(F.col("CALLYMD").isin(list(quarters))).hint("rebalance", "CALLYMD")
-    (data.write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .option("compression", "zstd")
-         .partitionBy("CALLYMD")
-         .parquet(store))
+    folder = stage_quarters(rows, store, quarters, run_id)
     if counts is None:
-        written = (spark.read.schema(ddl_of(rows)).parquet(store)
-                        .where(F.col("CALLYMD").isin(list(quarters))))
+        written = spark.read.schema(ddl_of(rows)).parquet(folder)
         counts = dict((r[0], r[1]) for r in written.groupBy("CALLYMD").count().collect())
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     ddl = ddl_of(rows)
@@ -103,54 +110,52 @@ def report_refused(checks: DataFrame, store: str, run_id: str) -> None:
            .coalesce(1).write.mode("append").parquet(f"{store}/{REPORTS}"))
 
 
-def committed_layouts(spark: SparkSession, store: str) -> dict[str, list[dt.date]]:
-    """Committed quarters grouped by the schema they were written with.
+def committed_layouts(spark: SparkSession, store: str) -> dict[str, list[tuple[dt.date, str]]]:
+    """``(quarter, run)`` of every stored quarter, grouped by the schema written.
 
-    A quarter written twice (a re-export) counts with its latest commit.
+    A quarter written twice (a re-export) counts with its latest commit;
+    quarters committed without rows have no files and are left out.
     """
-    log = _read_or_none(spark, f"{store}/{COMMITS}", _COMMIT_SCHEMA)
+    log = read_or_none(spark, f"{store}/{COMMITS}", _COMMIT_SCHEMA)
     if log is None:
         return {}
     latest: dict = {}
-    for r in log.select("quarter_end", "committed_at", "schema_ddl").collect():
+    for r in log.collect():
         q = r["quarter_end"]
-        if q not in latest or r["committed_at"] >= latest[q][0]:
-            latest[q] = (r["committed_at"], r["schema_ddl"])
-    groups: dict[str, list[dt.date]] = {}
-    for q, (_, ddl) in latest.items():
-        groups.setdefault(ddl, []).append(q)
+        if q not in latest or r["committed_at"] >= latest[q]["committed_at"]:
+            latest[q] = r
+    groups: dict[str, list[tuple[dt.date, str]]] = {}
+    for q, r in sorted(latest.items()):
+        if r["n_rows"]:
+            groups.setdefault(r["schema_ddl"], []).append((q, r["run_id"]))
     return groups
 
 
-def read_store(spark: SparkSession, store: str, schema_ddl: str | None = None,
+def read_store(spark: SparkSession, store: str, columns: tuple[str, ...] = (),
                quarters: list[dt.date] | None = None) -> DataFrame | None:
     """Committed rows of the store (optionally only ``quarters``).
 
-    Each group of quarters is read with its own schema (the partition filter
-    prunes the other quarters' folders), then the groups are stacked with one
-    widened type per column. ``schema_ddl``, when given, fixes the result's
-    columns and types.
+    Each group of quarters is read from its own partitions with its own
+    schema, then the groups are stacked: every column of any group, with one
+    widened type each. ``columns`` come first after the keys, in that order.
     """
-    groups = committed_layouts(spark, store)
     wanted = set(quarters) if quarters is not None else None
-    parts = []
-    for ddl, qs in sorted(groups.items(), key=lambda kv: min(kv[1])):
-        qs = [q for q in qs if wanted is None or q in wanted]
-        if not qs:
+    base = f"{store}/{DATA}"
+    out = None
+    for ddl, stored in committed_layouts(spark, store).items():
+        paths = [f"{base}/run={run}/CALLYMD={q}" for q, run in stored
+                 if wanted is None or q in wanted]
+        if not paths:
             continue
-        parts.append(spark.read.schema(ddl).parquet(store).where(F.col("CALLYMD").isin(qs)))
-    if not parts:
+        names = [f.name for f in T.StructType.fromDDL(ddl).fields]
+        part = (spark.read.schema(ddl).option("basePath", base).parquet(*paths)
+                     .select(*[_q(c) for c in names]))
+        out = part if out is None else widen_union(out, part)
+    if out is None:
         return None
-    out = parts[0]
-    for p in parts[1:]:
-        out = widen_union(out, p)
-    if schema_ddl is not None:
-        target = spark.createDataFrame([], schema_ddl).schema
-        have = set(out.columns)
-        out = out.selectExpr(*[
-            f"CAST({_q(f.name) if f.name in have else 'NULL'} AS {f.dataType.simpleString()})"
-            f" AS {_q(f.name)}" for f in target.fields])
-    return out
+    first = [c for c in dict.fromkeys(("CALLYMD", "CERT", *columns)) if c in set(out.columns)]
+    rest = [c for c in out.columns if c not in set(first)]
+    return out.select(*[_q(c) for c in first + rest])
 
 
 def _q(name: str) -> str:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from quarterlake.functions.quarters import file_label, parse_report_date, quarter_from_dir
 from quarterlake.functions.text import (decode_line, ends_with_cr, has_non_ascii,
                                         header_names, part_name, split_csv)
-from quarterlake.session import broadcast_if_small
+from quarterlake.session import cut_lineage
 
 MEMBER_KEY = ("archive", "member")
 
@@ -102,22 +102,17 @@ def quarter_members(manifest: DataFrame, q_end) -> DataFrame:
             .select("archive", "member", "member_order", "part"))
 
 
-def member_facts(lines: DataFrame, members: DataFrame, bound: int | None = None,
-                 details: bool = False) -> DataFrame:
+def member_facts(lines: DataFrame, members: DataFrame, details: bool = False) -> DataFrame:
     """One row per member of ``members``: encoding and header facts.
 
     The aggregation is combined map-side, so a member with most of the lines
     still sends one partial row per input partition. Columns: the member's
     columns from ``members`` plus ``n_lines``, ``n_invalid``, ``encoding``,
     ``utf8``, ``has_cr``, ``non_ascii_lines``, ``header_no`` and ``header``
-    (trimmed, upper-cased names). ``bound`` is a known upper bound on the
-    number of members (for example the listing's row count). The line-ending
-    and non-ASCII counts are only computed with ``details``.
+    (trimmed, upper-cased names). The line-ending and non-ASCII counts are
+    only computed with ``details``.
     """
-    keys = members.select(*MEMBER_KEY)
-    bound = _bound(members) if bound is None else bound
-    m_bound = broadcast_if_small(keys, bound)
-    stats = (lines.join(m_bound, list(MEMBER_KEY), "left_semi")
+    stats = (lines.join(members.select(*MEMBER_KEY), list(MEMBER_KEY), "left_semi")
                   .groupBy(*MEMBER_KEY)
                   .agg(F.count("*").alias("n_lines"),
                        F.count_if(~F.is_valid_utf8("line")).alias("n_invalid"),
@@ -127,7 +122,7 @@ def member_facts(lines: DataFrame, members: DataFrame, bound: int | None = None,
                         else F.lit(None).cast("bigint")).alias("non_ascii_lines"),
                        F.min("line_no").alias("header_no"),
                        F.min_by("line", "line_no").alias("_header_bytes")))
-    out = members.join(broadcast_if_small(stats, bound), list(MEMBER_KEY), "left")
+    out = members.join(stats, list(MEMBER_KEY), "left")
     utf8 = F.coalesce(F.col("n_invalid") == 0, F.lit(True))
     return (out
             .withColumn("n_lines", F.coalesce("n_lines", F.lit(0)).cast("bigint"))
@@ -141,42 +136,24 @@ def member_facts(lines: DataFrame, members: DataFrame, bound: int | None = None,
             .drop("_header_bytes"))
 
 
-# Largest member table held on the driver as a local relation.
-MAX_LOCAL_MEMBERS = 100_000
+def settled_facts(lines: DataFrame, members: DataFrame) -> DataFrame:
+    """``member_facts`` computed once and kept as a table in the shared folder.
 
-
-def settled_facts(lines: DataFrame, members: DataFrame, bound: int | None = None) -> DataFrame:
-    """``member_facts`` computed once and held as a driver-local relation.
-
-    The facts are metadata (one row per archive member, bounded by the
-    listing) but cost a pass over the lines; collecting them once lets every
-    later step reuse them, broadcast them without another job and count them
-    for free. Above ``MAX_LOCAL_MEMBERS`` they are written to the checkpoint
-    folder instead.
+    The facts cost a pass over the lines. Every later step reads the table,
+    whose size in bytes the planner knows when it chooses a join.
     """
-    facts = member_facts(lines, members, bound)
-    if bound is not None and bound <= MAX_LOCAL_MEMBERS:
-        rows = facts.collect()
-        return lines.sparkSession.createDataFrame(rows, facts.schema)
-    from quarterlake.session import cut_lineage
-    return cut_lineage(facts, "member_facts")
-
-
-def _bound(members: DataFrame) -> int:
-    """Proven row bound for per-member tables: the number of listed members."""
-    return members.count()
+    return cut_lineage(member_facts(lines, members), "member_facts")
 
 
 def data_lines(lines: DataFrame, facts: DataFrame, extra=()) -> DataFrame:
     """Data lines (header excluded) of the members in ``facts``, decoded and split.
 
-    ``facts`` (one row per member) is broadcast when the listing is small, so
-    the lines are never shuffled here. Adds ``text``, ``fields`` and the
+    ``facts`` has one row per member; the planner broadcasts it while it is
+    small, so that the lines are not shuffled here. Adds ``text``, ``fields`` and the
     member's ``header`` plus any ``extra`` columns of ``facts``.
     """
     cols = ["archive", "member", "utf8", "header_no", "header", *extra]
-    side = broadcast_if_small(facts.select(*cols), _bound(facts))
-    joined = lines.join(side, list(MEMBER_KEY), "inner")
+    joined = lines.join(facts.select(*cols), list(MEMBER_KEY), "inner")
     text = decode_line("line", "utf8")
     return (joined.where(F.col("line_no") != F.col("header_no"))
                   .withColumn("text", text)
@@ -197,12 +174,14 @@ def keyed_lines(lines: DataFrame, facts: DataFrame, extra=()) -> DataFrame:
               .withColumn("CERT", parse_bigint(field("CERT"))))
 
 
-def source_facts(listing: DataFrame, lines: DataFrame) -> DataFrame:
-    """Member facts of every quarter's source members."""
+def source_facts(listing: DataFrame, lines: DataFrame, quarters=None) -> DataFrame:
+    """Member facts of the source members of every quarter, or of ``quarters``."""
     src = source_members(archive_manifest(listing))
-    return settled_facts(lines, src, listing.count())
+    if quarters is not None:
+        src = src.where(F.col("quarter_end").isin(list(quarters)))
+    return settled_facts(lines, src)
 
 
 def csv_facts(listing: DataFrame, lines: DataFrame) -> DataFrame:
     """Member facts of all release CSV members (every archive, no mergers)."""
-    return settled_facts(lines, csv_members(archive_manifest(listing)), listing.count())
+    return settled_facts(lines, csv_members(archive_manifest(listing)))

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 RELEASE_MEMBERS = "release_members"
 RELEASE_LINES = "release_lines"
+# A release of the same form whose members are thousands of columns wide.
+WIDE_MEMBERS = "wide_members"
+WIDE_LINES = "wide_lines"
 BANK_PANEL = "bank_panel"
 FTS_BATCHES = "fts_batches"
 LOAD_REQUESTS = "load_requests"

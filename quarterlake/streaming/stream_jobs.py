@@ -15,7 +15,8 @@ Two patterns are used.
   first written to a staging folder of its own epoch (overwritten if the
   epoch is replayed after a failure), and the batch operators then bring the
   result up to date: ownership changes and archive checks recompute only the
-  quarters a micro-batch can affect, the append outcomes everything staged. Restarting from the
+  quarters a micro-batch can affect; append outcomes and the panel export are
+  settled from everything staged once the stream is drained. Restarting from the
   checkpoint never stages an epoch twice, appended rows are derived from the
   staged input rather than accumulated, and exported quarters are guarded by
   the panel store's commit log, so nothing is appended or written twice.
@@ -41,7 +42,9 @@ from quarterlake.operators import append, ownership, summary
 from quarterlake.operators.concentration import DEFAULT_CUTOFF
 from quarterlake.operators.export import keyed_rows, quarter_checks
 from quarterlake.session import work_dir
+from quarterlake.sources import panel_store as ps
 from quarterlake.sources import release as rel
+from quarterlake.sources.results import publish
 from quarterlake.sources.tables import (BANK_PANEL, FTS_BATCHES, RELEASE_LINES,
                                         RELEASE_MEMBERS, read_panel, read_table)
 
@@ -51,13 +54,13 @@ def table_stream(spark: SparkSession, folder: str, name: str,
     """Stream the Parquet files of table ``name`` found in ``folder``.
 
     A table that is itself a folder of part files, ``<name>.parquet/``, is
-    streamed from that folder; otherwise the files in ``folder`` whose names
-    begin with ``name`` are.
+    streamed from that folder; otherwise the files ``<name>.parquet`` and
+    ``<name>-*.parquet`` in ``folder`` are.
     """
     table = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
     files = table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     is_folder = files.exists(table) and files.getFileStatus(table).isDirectory()
-    source, glob = (table.toString(), "*.parquet") if is_folder else (folder, f"{name}*.parquet")
+    source, glob = (table.toString(), "*.parquet") if is_folder else (folder, f"{name}{{,-*}}.parquet")
     schema = spark.read.option("pathGlobFilter", glob).parquet(source).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
     if max_files_per_trigger:
@@ -233,26 +236,22 @@ def current_ownership_changes(spark: SparkSession, out: str) -> DataFrame:
 
 
 def guarded_append_stream(batches: DataFrame, stored_keys: DataFrame, out: str,
-                          mitigate: bool = False) -> DataFrame:
+                          mitigate: bool = False, name: str = "appended_fts") -> DataFrame:
     """Apply submitted batches as they arrive, with the outcomes of the
-    ordered append once all rows are in.
+    ordered append.
 
-    Rows of one batch may arrive apart and batches out of order, so each
-    micro-batch is staged and the outcomes and appended rows are recomputed
-    from all staged rows into ``out/outcomes`` and ``out/appended``: a batch's
-    rows are never appended twice, also after a restart.
+    Rows of one batch may arrive apart and batches out of order, and a late
+    batch submitted early changes the outcome of every later one. Arriving
+    rows are therefore staged, and each time the stream is drained the part
+    table is settled from all of them and published as the view ``name``:
+    no batch is appended twice, also after a restart.
     """
     spark = batches.sparkSession
-    schema = batches.schema
     stage = f"{out}/batches"
-
-    def refresh(epoch_id: int) -> None:
-        staged = read_stage(spark, stage, schema)
-        outcomes, rows = append.guarded_append(staged, stored_keys, mitigate)
-        outcomes.write.mode("overwrite").parquet(f"{out}/outcomes/epoch={epoch_id}")
-        rows.write.mode("overwrite").parquet(f"{out}/appended/epoch={epoch_id}")
-    stage_stream(batches, stage, f"{out}/_checkpoints/batches", refresh)
-    outcomes, _ = append.guarded_append(read_stage(spark, stage, schema), stored_keys, mitigate)
+    stage_stream(batches, stage, f"{out}/_checkpoints/batches")
+    staged = read_stage(spark, stage, batches.schema)
+    outcomes, rows = append.guarded_append(staged, stored_keys, mitigate)
+    publish(rows, f"{out}/appended", name)
     return outcomes
 
 
@@ -273,8 +272,8 @@ def archive_checks_stream(lines: DataFrame, listing: DataFrame, out: str) -> Dat
     stage = f"{out}/lines"
     dir_of = F.substring_index(F.trim(F.col("member")), "/", 1)
 
-    def checks_of(staged: DataFrame) -> DataFrame:
-        facts = rel.source_facts(listing, staged)
+    def checks_of(staged: DataFrame, dirs: list) -> DataFrame:
+        facts = rel.source_facts(listing.where(dir_of.isin(dirs)), staged)
         return quarter_checks(keyed_rows(staged, facts), facts).select(
             "quarter_end", "single_date", "date_matches", "keys_ok")
 
@@ -284,7 +283,7 @@ def archive_checks_stream(lines: DataFrame, listing: DataFrame, out: str) -> Dat
               .partitionBy("dir", "epoch").parquet(stage))
         touched = sorted(r[0] for r in batch.select(dir_of.alias("d")).distinct().collect())
         staged = spark.read.schema(staged_schema).parquet(stage).where(F.col("dir").isin(touched))
-        checks = checks_of(staged.select(*[f.name for f in schema.fields]))
+        checks = checks_of(staged.select(*[f.name for f in schema.fields]), touched)
         (checks.withColumn("epoch", F.lit(epoch_id))
                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                .partitionBy("quarter_end", "epoch").parquet(f"{out}/result"))
@@ -305,24 +304,24 @@ def current_archive_checks(spark: SparkSession, out: str) -> DataFrame:
 
 
 def panel_ingest_stream(lines: DataFrame, listing: DataFrame, stored: DataFrame,
-                        store: str, out: str) -> DataFrame:
-    """Ingest release lines from a stream and export pending quarters once.
-
-    Lines of a member can arrive in any order and a member cannot be judged
-    before all its lines are in (its header and encoding depend on them), so
-    lines are staged per epoch and the export runs over the staged lines when
-    the stream is drained. The store's commit log keeps any quarter from
-    being written twice, also across restarts.
+                        store: str, out: str, complete: bool = False) -> DataFrame:
+    """Ingest release lines from a stream; export pending quarters once all are in.
+
+    Nothing in a line tells whether its member is complete, and a member
+    cannot be judged before (its header and encoding depend on all its
+    lines). A run therefore only stages what has arrived, unless the caller
+    says with ``complete`` that the release is. Returns the store's rows. The
+    commit log keeps a quarter from being written twice, also across restarts.
     """
     from quarterlake.plans.export_jobs import build_panel
     spark = lines.sparkSession
-    schema = lines.schema
     stage = f"{out}/lines"
     stage_stream(lines, stage, f"{out}/_checkpoints/lines")
-    staged = read_stage(spark, stage, schema)
-    build_panel(listing, staged, stored, store)
-    from quarterlake.sources import panel_store as ps
-    result = ps.read_store(spark, store)
+    columns = ()
+    if complete:
+        staged = read_stage(spark, stage, lines.schema)
+        columns = build_panel(listing, staged, stored, store).layout.columns
+    result = ps.read_store(spark, store, columns)
     if result is None:
         return spark.createDataFrame([], "CALLYMD date, CERT bigint")
     return result
@@ -362,4 +361,4 @@ def stream_panel_ingest(spark: SparkSession, root: str) -> DataFrame:
                                read_table(spark, root, RELEASE_MEMBERS),
                                read_panel(spark, root),
                                work_dir(spark, "stream_panel_store"),
-                               work_dir(spark, "stream_panel_ingest"))
+                               work_dir(spark, "stream_panel_ingest"), complete=True)

@@ -101,13 +101,11 @@ def test_approximate_counts_close_to_exact(panel):
         assert abs(approx[q] - n) <= 0.05 * n
 
 
-def test_result_versions_replace_without_deleting(spark, panel, tmp_path):
-    from quarterlake.plans.panel_reports import read_result, write_sorted_result
-    table = str(tmp_path / "changes")
-    first = ownership.ownership_changes(panel)
-    write_sorted_result(first, table, ("CALLYMD", "CERT"))
+def test_a_published_result_replaces_the_earlier_one(spark, panel, tmp_path):
+    from quarterlake.sources.results import publish
+    publish(ownership.ownership_changes(panel), str(tmp_path / "changes"), "changes_test")
     second = ownership.ownership_changes(panel.where("CERT <> 4"))
-    write_sorted_result(second, table, ("CALLYMD", "CERT"))
-    assert sorted(r["CERT"] for r in read_result(spark, table).collect()) == \
+    publish(second, str(tmp_path / "changes"), "changes_test")
+    assert sorted(r["CERT"] for r in spark.table("changes_test").collect()) == \
         sorted(r["CERT"] for r in second.collect())
-    assert len([p for p in (tmp_path / "changes").iterdir() if p.name.startswith("version=")]) == 2
+    assert len(list((tmp_path / "changes").iterdir())) == 2
