@@ -96,3 +96,24 @@ def test_stream_reads_a_table_that_is_a_folder(spark, sf001, tmp_path):
     panel.repartition(3).write.parquet(f"{tmp_path}/bank_panel.parquet")
     streamed = sj.stream_deposit_hhi(spark, str(tmp_path))
     assert sorted(map(str, streamed.collect())) == sorted(map(str, sj.stream_deposit_hhi(spark, sf001).collect()))
+
+
+def test_panel_ingest_waits_for_the_whole_release(spark, data_root, tmp_path):
+    """Each member's lines arrive in two halves; the first must write nothing."""
+    from quarterlake.plans import export_jobs
+    root = f"{data_root}/sf0.001"
+    lines = spark.read.parquet(f"{root}/release_lines.parquet")
+    listing = spark.read.parquet(f"{root}/release_members.parquet")
+    panel = spark.read.parquet(f"{root}/bank_panel.parquet")
+    table = f"{tmp_path}/in/release_lines.parquet"
+    store, out = f"{tmp_path}/store", f"{tmp_path}/out"
+    lines.where("line_no % 2 = 0").write.parquet(table)
+    first = sj.panel_ingest_stream(sj.table_stream(spark, f"{tmp_path}/in", "release_lines"),
+                                   listing, panel, store, out)
+    assert first.count() == 0
+    lines.where("line_no % 2 = 1").write.mode("append").parquet(table)
+    got = sj.panel_ingest_stream(sj.table_stream(spark, f"{tmp_path}/in", "release_lines"),
+                                 listing, panel, store, out, complete=True)
+    want = export_jobs.build_panel(listing, lines, panel, f"{tmp_path}/batch").written
+    assert got.columns == want.columns
+    assert rows(got) == rows(want)
