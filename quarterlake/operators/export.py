@@ -10,7 +10,7 @@ How a quarter is assembled:
 * parts are aligned on ``(CALLYMD, CERT)`` keeping banks found in any part.
 
 Alignment is one ``groupBy`` on the key over the union of all members'
-lines: each line fills only the columns its member wins, so a key's values
+lines: each line carries only the columns its member wins, so a key's values
 come together in one aggregation. That is a single shuffle for any number of
 parts and quarters, where chained full outer joins would need one exchange
 pair per part. The per-member column positions are computed once from the
@@ -25,9 +25,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quarterlake.functions.quarters import parse_report_date
 from quarterlake.functions.text import parse_bigint, parse_double, name_array, quote_name
@@ -82,20 +81,44 @@ def plan_layout(facts: DataFrame, lines: DataFrame,
                       tuple(r["type"] or "string" for r in rows))
 
 
-def winner_positions(facts: DataFrame, layout: WideLayout) -> DataFrame:
-    """Per member, the field positions of the columns it supplies.
+def column_places(facts: DataFrame, layout: WideLayout) -> tuple[DataFrame, DataFrame]:
+    """``(members, places)``: who supplies each column, and where it is found.
 
-    ``idx_bigint``, ``idx_double`` and ``idx_string`` have one entry per layout
-    column of that type: the 1-based field position if this member supplies
-    the column for its quarter, else 0.
+    ``members`` adds to ``facts`` the member's ``slot`` among those of its
+    quarter and, per column type, the field positions of the columns it
+    supplies (``idx_<type>``). ``places`` has one row per quarter: its number
+    of members (``n_slots``) and, for every layout column of a type, the slot
+    that supplies it and the place in that slot's values (``at_<type>``).
     """
-    winners = (rc.first_column_winners(facts)
-               .groupBy("quarter_end", "member")
-               .agg(F.collect_set("column").alias("won")))
-    f = facts.join(winners, ["quarter_end", "member"], "left")
-    return positions_by_type(f, layout, lambda c: F.when(
-        F.array_contains("won", c), F.array_position("header", c).cast("int"))
-        .otherwise(F.lit(0))).drop("won")
+    by_order = Window.partitionBy("quarter_end").orderBy("member_order", "member")
+    facts = cut_lineage(facts.withColumn("slot", F.row_number().over(by_order) - 1), "slots")
+    supplied = (facts.select("quarter_end", "slot", F.posexplode("header").alias("pos", "column"))
+                     .groupBy("quarter_end", "column")
+                     .agg(F.min(F.struct("slot", "pos")).alias("from")))
+    groups = F.split(F.lit(",".join(map(_group, layout.types))), ",")
+    wanted = (facts.groupBy("quarter_end").agg(F.count("*").cast("int").alias("n_slots"))
+                   .select("quarter_end", "n_slots",
+                           F.posexplode(name_array(layout.columns)).alias("ord", "column"))
+                   .withColumn("type", F.get(groups, F.col("ord"))))
+    in_slot = Window.partitionBy("quarter_end", "type", "from.slot").orderBy("ord")
+    placed = cut_lineage(wanted.join(supplied, ["quarter_end", "column"], "left").select(
+        "quarter_end", "n_slots", "type", "ord", "from.slot", (F.col("from.pos") + 1).alias("field"),
+        (F.row_number().over(in_slot) - 1).alias("place")), "column_places")
+
+    def listed(t, *values):
+        rows = F.sort_array(F.collect_list(F.when(F.col("type") == t, F.struct("ord", *values))))
+        return F.transform(rows, lambda r: r[values[0]] if len(values) == 1
+                           else F.struct(*[r[v].alias(v) for v in values]))
+
+    own = (placed.where("slot is not null").groupBy("quarter_end", "slot")
+                 .agg(*[listed(t, "field").alias(f"idx_{t}") for t in TYPE_GROUPS]))
+    none = F.array().cast("array<int>")
+    members = facts.join(own, ["quarter_end", "slot"], "left").withColumns(
+        {f"idx_{t}": F.coalesce(f"idx_{t}", none) for t in TYPE_GROUPS})
+    places = placed.groupBy("quarter_end").agg(
+        F.max("n_slots").alias("n_slots"),
+        *[listed(t, "slot", "place").alias(f"at_{t}") for t in TYPE_GROUPS])
+    return cut_lineage(members, "field_positions"), cut_lineage(places, "column_places")
 
 
 def positions_by_type(members: DataFrame, layout: WideLayout, position) -> DataFrame:
@@ -126,41 +149,52 @@ def _typed(raw: F.Column, t: str) -> F.Column:
     return raw
 
 
-def member_rows(lines: DataFrame, facts_idx: DataFrame, layout: WideLayout) -> DataFrame:
-    """Each data line with its key and its supplied values, typed.
+def member_rows(lines: DataFrame, members: DataFrame, extra=()) -> DataFrame:
+    """Each data line with its key and its member's values, typed.
 
     Values travel as three arrays (``v_bigint``, ``v_double``, ``v_string``)
-    aligned with the layout's columns of each type; a column the line's
-    member does not supply is null. Each array is one ``transform`` over the
-    member's positions, so the generated code does not grow with the width
-    of the table (thousands of columns compile as fast as ten).
+    in the order of the member's ``idx_<type>``; position 0 gives null. Each
+    array is one ``transform`` over these positions, so the generated code
+    does not grow with the width of the table (thousands of columns compile
+    as fast as ten). ``extra`` columns of ``members`` are added.
     """
-    dl = rel.data_lines(lines, facts_idx,
-                        extra=("quarter_end",) + tuple(f"idx_{t}" for t in TYPE_GROUPS))
+    dl = rel.data_lines(lines, members,
+                        extra=("quarter_end", *extra) + tuple(f"idx_{t}" for t in TYPE_GROUPS))
 
     def values(t):
         return F.transform(f"idx_{t}", lambda p: F.when(
             p > 0, _typed(F.try_element_at(F.col("fields"), p), t)))
-    return dl.select("quarter_end", "archive", "member",
+    return dl.select("quarter_end", "archive", "member", *extra,
                      parse_report_date(rel.field("CALLYMD")).alias("CALLYMD"),
                      parse_bigint(rel.field("CERT")).alias("CERT"),
                      *[values(t).alias(f"v_{t}") for t in TYPE_GROUPS])
 
 
-def merged_values(layout: WideLayout) -> list:
-    """Aggregates folding the members' value arrays of one key into one.
+def align(lines: DataFrame, facts: DataFrame, layout: WideLayout, in_all: bool = False) -> DataFrame:
+    """One row per quarter and key: ``quarter_end``, the key and the layout's columns.
 
-    Each key has at most one line per member (checked separately), so the
-    collected lists are bounded by the number of members of a quarter.
+    Banks found in any member are kept, or with ``in_all`` only those found in
+    every one. A line is shuffled with the values its member supplies and no
+    others; they are put in their places afterwards. Lines without a readable
+    key belong to no bank and are left out, so a group has at most one line
+    per member, or a few where a member repeats a key (its first one counts).
     """
-    out = []
-    for t in TYPE_GROUPS:
-        n = sum(1 for tt in layout.types if _group(tt) == t)
-        zero = F.array_repeat(F.lit(None).cast(t), n)
-        out.append(F.aggregate(F.collect_list(f"v_{t}"), zero,
-                               lambda acc, x: F.zip_with(acc, x, lambda a, b: F.coalesce(a, b)))
-                   .alias(f"v_{t}"))
-    return out
+    members, places = column_places(facts, layout)
+    values = [f"v_{t}" for t in TYPE_GROUPS]
+    grouped = (member_rows(lines, members, extra=("slot",))
+               .where(F.col("CALLYMD").isNotNull() & F.col("CERT").isNotNull())
+               .groupBy("quarter_end", *KEY)
+               .agg(F.collect_list(F.struct("slot", *values)).alias("found"))
+               .join(places, "quarter_end"))
+    by_slot = F.transform(F.sequence(F.lit(0), F.col("n_slots") - 1), lambda i: F.get(
+        F.filter("found", lambda line: line["slot"] == i), F.lit(0)))
+    rows = grouped.withColumn("by_slot", by_slot)
+    if in_all:
+        rows = rows.where(~F.exists("by_slot", F.isnull))
+    placed = rows.select("quarter_end", *KEY, *[
+        F.transform(f"at_{t}", lambda at: F.get(F.get(F.col("by_slot"), at["slot"])[f"v_{t}"], at["place"]))
+        .alias(f"v_{t}") for t in TYPE_GROUPS])
+    return expand_values(placed, ["quarter_end", *KEY], layout)
 
 
 def expand_values(df: DataFrame, keys: list, layout: WideLayout) -> DataFrame:
@@ -174,17 +208,6 @@ def expand_values(df: DataFrame, keys: list, layout: WideLayout) -> DataFrame:
     return df.selectExpr(*[quote_name(k) for k in keys], *exprs)
 
 
-def align_outer(rows: DataFrame, layout: WideLayout) -> DataFrame:
-    """One row per (quarter, key): banks found in any part.
-
-    Only the winning member's line fills a column, so folding the members'
-    arrays with ``coalesce`` yields that value or null.
-    """
-    keys = ["quarter_end", *KEY]
-    merged = rows.groupBy(*keys).agg(*merged_values(layout))
-    return expand_values(merged, keys, layout)
-
-
 def quarter_checks(keyed: DataFrame, facts: DataFrame) -> DataFrame:
     """Per quarter: member count, banks, and the three export checks.
 
@@ -232,8 +255,7 @@ def build_quarters(lines: DataFrame, facts: DataFrame, order_facts: DataFrame |
     """Assemble every quarter of ``facts`` (source member facts), with the
     columns and types of ``layout_facts`` (default ``facts``)."""
     layout = plan_layout(layout_facts if layout_facts is not None else facts, lines, order_facts)
-    facts_idx = winner_positions(facts, layout)
-    rows = align_outer(member_rows(lines, facts_idx, layout), layout)
+    rows = align(lines, facts, layout)
     checks = quarter_checks(keyed_rows(lines, facts), facts)
     wide = rows.select(*KEY, *layout.columns, "quarter_end")
     return QuarterBuild(wide, checks, layout)

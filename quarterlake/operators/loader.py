@@ -3,9 +3,8 @@
 A load keeps only the members that hold both keys and at least one requested
 column, and keeps a bank only when every such member of its quarter holds it
 (inner alignment). A column in several members comes from the first-listed
-one. As in the export, alignment is a single ``groupBy`` on the key: each line
-fills the columns its member supplies and a count of distinct members per
-key implements the inner join, whatever the number of parts.
+one. As in the export, alignment is a single ``groupBy`` on the key, which
+keeps the keys that all members hold, whatever the number of parts.
 """
 
 from __future__ import annotations
@@ -15,11 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterlake.functions.quarters import parse_report_date
-from quarterlake.functions.text import parse_bigint
 from quarterlake.operators import release_checks as rc
-from quarterlake.operators.export import (WideLayout, expand_values, member_rows,
-                                          merged_values, winner_positions)
+from quarterlake.operators.export import WideLayout, align
 from quarterlake.operators.requests import member_plan
 from quarterlake.session import cut_lineage
 from quarterlake.sources import release as rel
@@ -63,7 +59,6 @@ def load_columns(listing: DataFrame, lines: DataFrame, quarters: list[dt.date],
     ``refuse_repeated_keys``, when a member taking part holds a key twice.
     Only the members of ``quarters`` are read.
     """
-    spark = lines.sparkSession
     wanted = requested_columns(columns)
     if not wanted:
         raise ValueError("the request names no column besides the keys")
@@ -72,13 +67,10 @@ def load_columns(listing: DataFrame, lines: DataFrame, quarters: list[dt.date],
     wanted_arr = F.array(*[F.lit(c) for c in wanted])
     used = facts.where(F.array_contains("header", "CERT") & F.array_contains("header", "CALLYMD")
                        & (F.size(F.array_intersect("header", wanted_arr)) > 0))
-    meta = used.select("quarter_end", "member", "header").collect()
-    n_used: dict = {}
-    present: set = set()
-    for r in meta:
-        n_used[r["quarter_end"]] = n_used.get(r["quarter_end"], 0) + 1
-        present |= set(r["header"] or [])
-    lacking = [q for q in quarters if q not in n_used]
+    found = used.select("quarter_end", F.explode(F.array_intersect("header", wanted_arr)).alias("column")) \
+        .distinct().collect()
+    present = {r["column"] for r in found}
+    lacking = [q for q in quarters if q not in {r["quarter_end"] for r in found}]
     if lacking:
         raise ValueError(f"no usable member for quarter(s) {', '.join(map(str, lacking))}")
     if refuse_repeated_keys and (twice := repeated_keys(lines, used).first()):
@@ -87,13 +79,7 @@ def load_columns(listing: DataFrame, lines: DataFrame, quarters: list[dt.date],
     types = dict((r["column"], r["type"]) for r in rc.column_types(
         rc.value_stats(used, lines).where(F.col("column").isin(cols))).collect())
     layout = WideLayout(tuple(cols), tuple(types.get(c, "string") for c in cols))
-    rows = member_rows(lines, winner_positions(used, layout), layout)
-    counts = spark.createDataFrame(list(n_used.items()), "quarter_end date, _n int")
-    aligned = (rows.groupBy("quarter_end", *KEY)
-                   .agg(*merged_values(layout), F.count_distinct("member").alias("_k"))
-                   .join(F.broadcast(counts), "quarter_end")
-                   .where(F.col("_k") == F.col("_n")))
-    return expand_values(aligned, list(KEY), layout)
+    return align(lines, used, layout, in_all=True).drop("quarter_end")
 
 
 def serve_requests(requests: DataFrame, listing: DataFrame, lines: DataFrame) -> DataFrame:
@@ -102,39 +88,36 @@ def serve_requests(requests: DataFrame, listing: DataFrame, lines: DataFrame) ->
     One row per (request, quarter, bank) present in every member taking part
     in that request's quarter; ``values`` maps each requested column found to
     its text as written. Requests with unreadable labels, keys only or no
-    usable member give no rows. All requests share one pass over the lines.
+    usable member give no rows. Each line is read and shuffled once, with the
+    fields that any request wants; requests meet the banks only afterwards.
     """
     facts = rel.source_facts(listing, lines)
-    plan = member_plan(requests, facts)
-    names = F.filter("matched", lambda c: ~c.isin(*KEY))
-    plan = plan.where(F.col("used")).withColumn("names", names)
-    n_used = plan.groupBy("request_id", "quarter_end").agg(F.count("*").alias("_n"))
-    cols = (plan.select("request_id", "quarter_end", "member", "member_order",
-                        F.explode("names").alias("column"))
-                .groupBy("request_id", "quarter_end", "column")
-                .agg(F.min_by("member", "member_order").alias("member")))
-    won = (cols.groupBy("request_id", "quarter_end", "member")
-               .agg(F.collect_list("column").alias("won")))
-    plan = plan.join(won, ["request_id", "quarter_end", "member"], "left")
-    plan = plan.withColumn("won", F.coalesce("won", F.array().cast("array<string>")))
-    plan = plan.withColumn("pos", F.transform("won", lambda c: F.array_position("header", c)))
-    side = plan.select("archive", "member", "request_id", "quarter_end", "won", "pos")
-    side = cut_lineage(side, "request_plan")
-    dl = rel.data_lines(lines, facts)
-    joined = dl.join(side, ["archive", "member"], "inner")
-    vals = F.transform("pos", lambda p: F.try_element_at(F.col("fields"), p.cast("int")))
-    keyed = joined.select(
-        "request_id", "quarter_end", "member",
-        parse_report_date(rel.field("CALLYMD")).alias("CALLYMD"),
-        parse_bigint(rel.field("CERT")).alias("CERT"),
-        F.map_from_arrays("won", vals).alias("m"))
-    g = (keyed.groupBy("request_id", "quarter_end", *KEY)
-              .agg(F.collect_list("m").alias("_maps"),
-                   F.count_distinct("member").alias("_k"))
-              .join(n_used, ["request_id", "quarter_end"])
-              .where(F.col("_k") == F.col("_n")))
-    merged = F.aggregate(
-        "_maps", F.create_map().cast("map<string,string>"),
-        lambda acc, m: F.map_concat(
-            acc, F.map_filter(m, lambda k, v: ~F.map_contains_key(acc, k))))
-    return g.select("request_id", "quarter_end", *KEY, merged.alias("values"))
+    plan = cut_lineage(member_plan(requests, facts).where("used").select(
+        "request_id", "quarter_end", "archive", "member", "member_order",
+        F.filter("matched", lambda c: ~c.isin(*KEY)).alias("names")), "request_plan")
+    columns = (plan.select("request_id", "quarter_end", "member_order", F.explode("names").alias("column"))
+                   .groupBy("request_id", "quarter_end", "column")
+                   .agg(F.min("member_order").alias("member_order")))
+    asked = (plan.groupBy("request_id", "quarter_end")
+                 .agg(F.collect_set("member_order").alias("members"))
+                 .join(columns.groupBy("request_id", "quarter_end").agg(
+                     F.collect_list(F.struct("column", "member_order")).alias("columns")),
+                     ["request_id", "quarter_end"]))
+    wanted = (plan.select("archive", "member", F.explode("names").alias("column"))
+                  .groupBy("archive", "member").agg(F.collect_set("column").alias("wanted")))
+    members = cut_lineage(facts.join(wanted, ["archive", "member"]).withColumn(
+        "fields_of", F.transform("wanted", lambda c: F.array_position("header", c).cast("int"))), "request_plan")
+    values = F.map_from_arrays("wanted", F.transform(
+        "fields_of", lambda p: F.try_element_at(F.col("fields"), p)))
+    banks = (rel.keyed_lines(lines, members, ("quarter_end", "member_order", "wanted", "fields_of"))
+                .where(F.col("CALLYMD").isNotNull() & F.col("CERT").isNotNull())
+                .groupBy("quarter_end", *KEY)
+                .agg(F.collect_list(F.struct("member_order", values.alias("values"))).alias("found")))
+    held = F.transform("found", lambda line: line["member_order"])
+    answers = banks.join(asked, "quarter_end").where(F.size(F.array_except("members", held)) == 0)
+
+    def value(column):
+        line = F.filter("found", lambda line: line["member_order"] == column["member_order"])
+        return F.struct(column["column"], F.get(line, F.lit(0))["values"][column["column"]])
+    return answers.select("request_id", "quarter_end", *KEY,
+                          F.map_from_entries(F.transform("columns", value)).alias("values"))

@@ -72,5 +72,5 @@ def part_rows(lines: DataFrame, facts: DataFrame, part: str) -> DataFrame:
         rc.value_stats(pf, lines).where(F.col("column").isin(cols))).collect())
     layout = WideLayout(tuple(cols), tuple(types.get(c, "string") for c in cols))
     own = positions_by_type(pf, layout, lambda c: F.array_position("header", c).cast("int"))
-    rows = member_rows(lines, own, layout).where(F.col("CERT").isNotNull())
+    rows = member_rows(lines, own).where(F.col("CERT").isNotNull())
     return expand_values(rows, ["archive", "member", "CALLYMD", "CERT"], layout).distinct()

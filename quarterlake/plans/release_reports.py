@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 from quarterlake.functions.quarters import file_label
 from quarterlake.operators import release_checks as rc
+from quarterlake.operators import restatements
 from quarterlake.operators.calendar import panel_quarters
+from quarterlake.session import work_dir
 from quarterlake.sources import release as rel
+from quarterlake.sources.results import publish
 from quarterlake.sources.tables import (RELEASE_LINES, RELEASE_MEMBERS, read_panel,
                                         read_table)
 
@@ -43,6 +46,16 @@ def quarter_members(spark: SparkSession, root: str, q_end=DEFAULT_QUARTER) -> Da
     return rel.quarter_members(rel.archive_manifest(_listing(spark, root)), q_end)
 
 
+def restated_values(spark: SparkSession, root: str) -> DataFrame:
+    """Values that later archives change in members an earlier one holds too.
+
+    Keys that could not be compared are published as the view ``unmatched_keys``.
+    """
+    matched = restatements.matched_copies(_listing(spark, root), _lines(spark, root))
+    publish(restatements.unmatched_keys(matched), work_dir(spark, "unmatched_keys"), "unmatched_keys")
+    return restatements.restated_values(matched)
+
+
 def members_by_quarter(spark: SparkSession, root: str) -> DataFrame:
     return rel.members_by_quarter(rel.archive_manifest(_listing(spark, root)))
 

@@ -109,3 +109,25 @@ def test_a_published_result_replaces_the_earlier_one(spark, panel, tmp_path):
     assert sorted(r["CERT"] for r in spark.table("changes_test").collect()) == \
         sorted(r["CERT"] for r in second.collect())
     assert len(list((tmp_path / "changes").iterdir())) == 2
+
+
+def test_column_profile(spark):
+    wide = spark.createDataFrame(
+        [(D(2023, 9, 30), 7, 5, 0.5, "a"), (D(2023, 9, 30), 3, 5, None, None),
+         (D(2023, 9, 30), 9, -1, 2.5, "b"), (D(2023, 12, 31), 3, None, None, None)],
+        "CALLYMD date, CERT bigint, whole bigint, ratio double, name string")
+    got = {tuple(r)[:2]: tuple(r)[2:] for r in coverage.column_profile(wide).collect()}
+    assert got == {
+        (D(2023, 9, 30), "whole"): ("bigint", 3, 9.0, 3), (D(2023, 9, 30), "ratio"): ("double", 2, 3.0, 9),
+        (D(2023, 9, 30), "name"): ("string", 2, None, None), (D(2023, 12, 31), "whole"): ("bigint", 0, None, None),
+        (D(2023, 12, 31), "ratio"): ("double", 0, None, None), (D(2023, 12, 31), "name"): ("string", 0, None, None)}
+
+
+def test_repeated_keys_and_rows(spark):
+    rows = [(D(2023, 9, 30), 1, "a"), (D(2023, 9, 30), 1, "a"), (D(2023, 9, 30), 2, "a"), (D(2023, 9, 30), 2, None),
+            (D(2023, 12, 31), 1, "a"), (D(2023, 12, 31), None, "b"), (None, None, None), (None, None, None)]
+    panel = spark.createDataFrame(rows, "CALLYMD date, CERT bigint, NAME string")
+    assert tuple(coverage.distinct_keys(panel).first()) == (8, 6, 3, 2, 2, D(2023, 9, 30), D(2023, 12, 31))
+    assert {tuple(r) for r in coverage.check_panel_keys(panel).collect()} == {
+        (D(2023, 9, 30), 1, 2, True), (D(2023, 9, 30), 2, 2, False), (D(2023, 12, 31), None, 1, True),
+        (None, None, 2, True)}
