@@ -14,7 +14,7 @@ lines: each line carries only the columns its member wins, so a key's values
 come together in one aggregation. That is a single shuffle for any number of
 parts and quarters, where chained full outer joins would need one exchange
 pair per part. The per-member column positions are computed once from the
-headers (metadata bounded by the listing) and broadcast, so picking a field
+headers (metadata bounded by the listing) and stored, so picking a field
 costs O(1) per column per line even for tables thousands of columns wide.
 
 Types are inferred once over all the quarters being built, so a column has

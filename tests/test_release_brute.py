@@ -136,3 +136,22 @@ def test_first_column_wins_and_alignment(release):
            for r in rc.part_alignment(listing, lines).collect()}
     assert got == {key: (any(p == "fts" for _, p in hs), len(hs) == n_members[key[0]])
                    for key, hs in holders.items()}
+
+
+def test_column_drift_and_repeated_names(release):
+    from collections import Counter
+    listing, lines, _, lrows, xrows = release
+    dec, members = decoded(xrows), source_members(lrows)
+    quarters, parts, repeated = {}, {}, {}
+    for q, own in members.items():
+        for _, a, m, part in own:
+            for c, n in Counter(dec[a, m][0]).items():
+                if n > 1:
+                    repeated[q, m, c] = n
+                if c not in (None, "CALLYMD", "CERT"):
+                    quarters.setdefault(c, set()).add(q)
+                    parts.setdefault(c, set()).add(part)
+    want = {c: (min(qs), max(qs), len(qs), [q for q in sorted(members) if min(qs) < q < max(qs) and q not in qs],
+                sorted(p for p in parts[c] if p)) for c, qs in quarters.items()}
+    assert {r[0]: tuple(r)[1:] for r in rc.column_drift(listing, lines).collect()} == want
+    assert {tuple(r)[:3]: r["n"] for r in rc.check_unique_columns(listing, lines).collect()} == repeated
