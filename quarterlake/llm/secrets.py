@@ -34,11 +34,14 @@ _NAMED = re.compile(r"(?i:passw|secret|token|api_?key)")
 #: Words that often name a secret.
 SECRET_WORDS = {"access", "api", "apikey", "auth", "aws", "bearer", "client", "credential", "credentials", "key",
                 "passphrase", "passwd", "password", "private", "pwd", "secret", "session", "token"}
+#: Signs after which another name and value begin.
+FIELD_ENDS = {",", ";", "&"}
 FEATURES = 1 << 12
 #: Tokens of a run that the training looks at; decoding looks at all.
 TRAINED_TOKENS = 16
 
 _DIGIT = re.compile(r"[0-9]")
+_SIGNIFICANT = re.compile(r"[A-Za-z0-9]")
 _TOKEN = re.compile(r"[A-Za-z0-9]+|[^A-Za-z0-9]")
 _WORD = re.compile(r"[A-Za-z]+")
 _BEGIN, _INSIDE, _OUTSIDE = range(3)
@@ -94,7 +97,7 @@ def token_features(text: str, start: int, end: int, file: str) -> tuple[list[tup
                  f"before {before[:1] if not before.isalnum() else 'word'}",
                  f"after {after[:1] if not after.isalnum() else 'word'}", f"file {file} {len(token) >= 12}"]
         found.append([crc32(n.encode()) % FEATURES for n in names])
-        named = named or token.lower() in SECRET_WORDS
+        named = (named or token.lower() in SECRET_WORDS) and token not in FIELD_ENDS
         before = token
     return [(a, b) for a, b, _ in tokens], found
 
@@ -186,18 +189,28 @@ class SecretTagger:
         """Secrets that the tags add to the strict finds, which they don't overlap."""
         file, added = None, []
         for start, end in runs(text):
-            if any(a < end and start < b for a, b, _ in strict):
-                continue
             file = file or file_kind(text)
             places, features = token_features(text, start, end, file)
             opened = None
             for (a, b), tag in [*zip(places, self.tag(features)), ((end, end), _OUTSIDE)]:
                 if opened and tag != _INSIDE:
-                    added.append((*opened, _kind(text[slice(*opened)])))
+                    if _SIGNIFICANT.search(text, *opened):
+                        added.append(opened)
                     opened = None
                 if tag != _OUTSIDE:
                     opened = (opened[0] if opened else a, b)
-        return added
+        return [(a, b, _kind(text[a:b])) for a, b in _apart(added, strict)]
+
+
+def _apart(places: list[tuple[int, int]], strict: list[Span]) -> Iterator[tuple[int, int]]:
+    """The places that no strict find overlaps; both are in order."""
+    k, reach = 0, 0
+    for a, b in places:
+        while k < len(strict) and strict[k][0] < b:
+            reach = max(reach, strict[k][1])
+            k += 1
+        if reach <= a:
+            yield a, b
 
 
 def _kind(secret: str) -> str:
