@@ -6,16 +6,18 @@ a secret, or outside, by their shape, the words before them and what kind of
 text they are in. It learns from the strict finds in a sample of documents and
 adds secrets that look alike but match no pattern.
 
-Only runs without white space that have a digit and at least eight characters
-can hold a secret; all else is outside by rule. The best tags of a whole text
-are therefore those of each such run on its own.
+A secret has no white space, which is always outside. The best tags of a whole
+text are therefore those of each run between white space on its own, and runs
+that look the same in the same surroundings are tagged only once.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import lru_cache
+from heapq import nsmallest
 from zlib import crc32
 
 import numpy as np
@@ -37,13 +39,17 @@ SECRET_WORDS = {"access", "api", "apikey", "auth", "aws", "bearer", "client", "c
 #: Signs after which another name and value begin.
 FIELD_ENDS = {",", ";", "&"}
 FEATURES = 1 << 12
-#: Tokens of a run that the training looks at; decoding looks at all.
+#: Tokens of a training example; longer runs give several.
 TRAINED_TOKENS = 16
+#: Runs whose tags a Python worker remembers, and their longest length.
+REMEMBERED, REMEMBERED_LENGTH = 200_000, 40
 
-_DIGIT = re.compile(r"[0-9]")
+_RUN = re.compile(r"\S+")
 _SIGNIFICANT = re.compile(r"[A-Za-z0-9]")
 _TOKEN = re.compile(r"[A-Za-z0-9]+|[^A-Za-z0-9]")
-_WORD = re.compile(r"[A-Za-z]+")
+#: A secret word, and what follows it up to the second word after it.
+_NEAR = re.compile(rf"(?i:(?<![a-z])(?:{'|'.join(sorted(SECRET_WORDS))})(?![a-z]))"
+                   r"(?=([^A-Za-z]{0,39}[A-Za-z]{0,39}[^A-Za-z]{0,39}))")
 _BEGIN, _INSIDE, _OUTSIDE = range(3)
 
 Span = tuple[int, int, str]
@@ -60,20 +66,34 @@ def strict_spans(text: str) -> list[Span]:
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 
-def runs(text: str) -> Iterator[tuple[int, int]]:
-    """Places of the runs without white space that can hold a secret."""
-    end = 0
-    for digit in _DIGIT.finditer(text):
-        start = digit.start()
-        if start < end:
-            continue
-        while start > end and not text[start - 1].isspace():
-            start -= 1
-        end = digit.end()
-        while end < len(text) and not text[end].isspace():
-            end += 1
-        if end - start >= 8:
-            yield start, end
+def secret_words(text: str) -> list[re.Match]:
+    lower = text.lower()
+    return [*_NEAR.finditer(text)] if any(w in lower for w in SECRET_WORDS) else []
+
+
+def named_places(text: str, words: list[re.Match]) -> set[int]:
+    """Where runs begin that have a secret word among the two words before them, less
+    than 40 characters back."""
+    return {run.start() for word in words
+            for run in _RUN.finditer(text, word.end(), min(word.end(1), word.end() + 39) + 1)}
+
+
+#: Letters and digits that features don't tell apart, but in secret words.
+_ALIKE = str.maketrans({c: kind for signs, kind in (("0123456789", "0"), ("abcdef", "a"), ("ghijklmnopqrstuvwxyz", "g"),
+                                                    ("ABCDEF", "A"), ("GHIJKLMNOPQRSTUVWXYZ", "G")) for c in signs})
+
+
+#: Tokens that aren't hexadecimal, in an outline, and their letters.
+_NOT_HEX, _PLAIN = re.compile(r"[aA0]*[gG][A-Za-z0-9]*"), str.maketrans("aA", "gG")
+
+
+def outline(text: str, words: list[re.Match]) -> str:
+    """A text of the same length and features with far fewer different runs."""
+    alike, parts, at = text.translate(_ALIKE), [], 0
+    for word in words:
+        parts += alike[at:word.start()], word[0]
+        at = word.end()
+    return "".join([*parts, alike[at:]])
 
 
 def _shape(token: str) -> list[str]:
@@ -85,20 +105,22 @@ def _shape(token: str) -> list[str]:
             f"digits {8 * digits // len(token)}", f"turns {min(turns, 8)} {len(token) >= 12}"]
 
 
-def token_features(text: str, start: int, end: int, file: str) -> tuple[list[tuple[int, int]], list[list[int]]]:
-    """Places and feature numbers of the tokens of a run."""
-    words = [w.lower() for w in _WORD.findall(text[max(0, start - 40):start])][-2:]
-    named = any(w in SECRET_WORDS for w in words)
-    tokens = [(m.start() + start, m.end() + start, m[0]) for m in _TOKEN.finditer(text[start:end])]
-    found, before = [], "start"
+@lru_cache(1 << 16)
+def _numbers(token: str, named: bool, before: str, after: str, file: str) -> list[int]:
+    names = [*(_shape(token) if token.isalnum() and token.isascii() else [f"sign {token}"]), f"named {named}",
+             f"before {before}", f"after {after}", f"file {file} {len(token) >= 12}"]
+    return [crc32(n.encode("utf-8", "replace")) % FEATURES for n in names]
+
+
+def token_features(run: str, named: bool, file: str) -> tuple[list[tuple[int, int]], list[list[int]]]:
+    """Places in the run and feature numbers of its tokens. named: whether a secret word
+    comes before the run; one within it counts up to the end of its field."""
+    tokens = [(*m.span(), m[0]) for m in _TOKEN.finditer(run)]
+    signs = ["word", *("word" if t.isalnum() else t for _, _, t in tokens), "word"]
+    found = []
     for k, (_, _, token) in enumerate(tokens):
-        after = tokens[k + 1][2] if k + 1 < len(tokens) else "end"
-        names = [*(_shape(token) if token.isalnum() and token.isascii() else [f"sign {token}"]), f"named {named}",
-                 f"before {before[:1] if not before.isalnum() else 'word'}",
-                 f"after {after[:1] if not after.isalnum() else 'word'}", f"file {file} {len(token) >= 12}"]
-        found.append([crc32(n.encode()) % FEATURES for n in names])
+        found.append(_numbers(token, named, signs[k], signs[k + 2], file))
         named = (named or token.lower() in SECRET_WORDS) and token not in FIELD_ENDS
-        before = token
     return [(a, b) for a, b, _ in tokens], found
 
 
@@ -120,11 +142,15 @@ class SecretTagger:
 
     weights: np.ndarray
     moves: np.ndarray
+    known: dict[tuple[str, bool, str], list[tuple[int, int]]] = field(default_factory=dict, repr=False)
+    quiet: dict[str, set[str]] = field(default_factory=dict, repr=False)
 
     @classmethod
-    def fit(cls, sequences: list[tuple[list[list[int]], list[int]]], rounds: int = 80) -> "SecretTagger":
+    def fit(cls, sequences: list[tuple[list[list[int]], list[int]]], rounds: int = 80,
+            counts: list[int] | None = None) -> "SecretTagger":
         """Maximise the likelihood of tagged token sequences, all at once, by adaptive
-        gradient steps with expected counts from the forward-backward algorithm."""
+        gradient steps with expected counts from the forward-backward algorithm.
+        counts: how often each sequence comes, once if not given."""
         model = cls(np.zeros((FEATURES, 3)), np.zeros((3, 3)))
         model.weights[:, _OUTSIDE] = 0.01
         if not sequences:
@@ -137,8 +163,9 @@ class SecretTagger:
             for t, (numbers, tag) in enumerate(zip(own, tags)):
                 feature[s, t, :len(numbers)], real[s, t, :len(numbers)] = numbers, True
                 truth[s, t, tag], there[s, t] = 1, True
-        moved = np.einsum("sta,stb->ab", truth[:, :-1], truth[:, 1:])
-        moved[_OUTSIDE] += truth[:, 0].sum(axis=0)
+        times = np.ones(size) if counts is None else np.array(counts, float)
+        moved = np.einsum("s,sta,stb->ab", times, truth[:, :-1], truth[:, 1:])
+        moved[_OUTSIDE] += times @ truth[:, 0]
         square_w, square_m = np.full_like(model.weights, 1e-6), np.full_like(model.moves, 1e-6)
         for _ in range(rounds):
             local = (model.weights[feature] * real[..., None]).sum(axis=2)
@@ -156,9 +183,9 @@ class SecretTagger:
             pair = np.exp(ahead[:, :-1, :, None] + moves + (local + back)[:, 1:, None, :]
                           - total[:, None, None, None]) * there[:, 1:, None, None]
             slope_w = -1e-3 * model.weights
-            np.add.at(slope_w, feature[real], np.repeat((truth - chance)[:, :, None], width, axis=2)[real])
-            slope_m = moved - pair.sum(axis=(0, 1)) - 1e-3 * model.moves
-            slope_m[_OUTSIDE] -= chance[:, 0].sum(axis=0)
+            np.add.at(slope_w, feature[real], np.repeat(((truth - chance) * times[:, None, None])[:, :, None], width, axis=2)[real])
+            slope_m = moved - np.einsum("s,stab->ab", times, pair) - 1e-3 * model.moves
+            slope_m[_OUTSIDE] -= times @ chance[:, 0]
             for value, slope, square in ((model.weights, slope_w, square_w), (model.moves, slope_m, square_m)):
                 square += slope ** 2
                 value += 0.5 * slope / np.sqrt(square)
@@ -185,20 +212,43 @@ class SecretTagger:
             tags.append(int(step[tags[-1]]))
         return tags[::-1]
 
+    def _run_spans(self, run: str, named: bool, file: str) -> list[tuple[int, int]]:
+        """Places of the secrets in a run of an outline."""
+        run = _NOT_HEX.sub(lambda token: token[0].translate(_PLAIN), run)
+        if (run, named, file) in self.known:
+            return self.known[run, named, file]
+        places, features = token_features(run, named, file)
+        found, opened = [], None
+        for (a, b), tag in [*zip(places, self.tag(features)), ((0, 0), _OUTSIDE)]:
+            if opened and tag != _INSIDE:
+                if _SIGNIFICANT.search(run, *opened):
+                    found.append(opened)
+                opened = None
+            if tag != _OUTSIDE:
+                opened = (opened[0] if opened else a, b)
+        if len(run) <= REMEMBERED_LENGTH:
+            if len(self.known) >= REMEMBERED:
+                self.known.clear()
+            self.known[run, named, file] = found
+        return found
+
     def spans(self, text: str, strict: list[Span]) -> list[Span]:
         """Secrets that the tags add to the strict finds, which they don't overlap."""
-        file, added = None, []
-        for start, end in runs(text):
-            file = file or file_kind(text)
-            places, features = token_features(text, start, end, file)
-            opened = None
-            for (a, b), tag in [*zip(places, self.tag(features)), ((end, end), _OUTSIDE)]:
-                if opened and tag != _INSIDE:
-                    if _SIGNIFICANT.search(text, *opened):
-                        added.append(opened)
-                    opened = None
-                if tag != _OUTSIDE:
-                    opened = (opened[0] if opened else a, b)
+        file, words = file_kind(text), secret_words(text)
+        named, alike = named_places(text, words), outline(text, words)
+        quiet = self.quiet.setdefault(file, set())  # runs without secrets, unless a secret word comes before
+        new = set(alike.split()) - quiet
+        telling = {run for run in new if self._run_spans(run, False, file)}
+        if len(quiet) >= REMEMBERED:
+            quiet.clear()
+        quiet.update(run for run in new - telling if len(run) <= REMEMBERED_LENGTH)
+        if not telling and not named:
+            return []
+        added = []
+        for match in _RUN.finditer(alike):
+            start = match.start()
+            if start in named or match[0] in telling:
+                added += [(start + a, start + b) for a, b in self._run_spans(match[0], start in named, file)]
         return [(a, b, _kind(text[a:b])) for a, b in _apart(added, strict)]
 
 
@@ -217,30 +267,50 @@ def _kind(secret: str) -> str:
     return "access" if _ACCESS.fullmatch(secret) else "hex" if re.fullmatch("[0-9a-f]+", secret) else "assign"
 
 
-def tagged_runs(text: str) -> Iterator[tuple[list[list[int]], list[int]]]:
-    """Features and tags of the runs of a text, as the strict patterns have them."""
-    values = [(*m.span(2),) for m in _ASSIGN.finditer(text) if len(m[2]) >= 12]
-    values += [(a, b) for a, b, kind in strict_spans(text) if kind != "assign"]
-    for start, end in runs(text):
-        places, features = token_features(text, start, end, file_kind(text))
-        inside = [any(a < y and x < b for x, y in values) for a, b in places]
-        tags = [_OUTSIDE if not now else _INSIDE if k and inside[k - 1] else _BEGIN for k, now in enumerate(inside)]
-        yield features[:TRAINED_TOKENS], tags[:TRAINED_TOKENS]
+def _mixed(place: int) -> int:
+    return place * 0x9E3779B1 % (1 << 32)
+
+
+def examples(text: str, most: int) -> list[tuple[list[list[int]], list[int]]]:
+    """Features and tags, as the strict patterns have them, of up to `most` pieces of
+    the first runs."""
+    values = sorted([m.span(2) for m in _ASSIGN.finditer(text) if len(m[2]) >= 12]
+                    + [(a, b) for a, b, kind in strict_spans(text) if kind != "assign"])
+    places = [m.span() for m in _RUN.finditer(text)]
+    chosen = range(min(most, len(places)))
+    file, named, found = file_kind(text), named_places(text, secret_words(text)), []
+    for start, end in map(places.__getitem__, sorted(chosen)):
+        tokens, features = token_features(text[start:end], start in named, file)
+        tags, k = [], 0
+        for a, b in tokens:
+            while k < len(values) and values[k][1] <= start + a:
+                k += 1
+            inside = k < len(values) and values[k][0] < start + b
+            tags.append(_OUTSIDE if not inside else _INSIDE if tags and tags[-1] != _OUTSIDE else _BEGIN)
+        at = 0
+        while at < len(tags):
+            piece = slice(at, at + TRAINED_TOKENS)
+            found.append((set(tags[piece]) == {_OUTSIDE}, _mixed(start + tokens[at][0]), features[piece], tags[piece]))
+            at += TRAINED_TOKENS
+            while at < len(tags) and tags[at] == _INSIDE:  # a piece is entered from outside
+                at += 1
+    return [(f, t) for _, _, f, t in nsmallest(most, found, key=lambda x: x[:2])]
 
 
 def fit_tagger(docs: DataFrame, sample: int = 20_000, per_doc: int = 10) -> SecretTagger:
     """Train on about `sample` documents, chosen by a hash of their doc_id, and at most
-    `per_doc` runs of each. The driver holds the features of these runs."""
+    `per_doc` examples of each. The driver holds the features of all that differ."""
     share = min(1.0, sample / max(docs.count(), 1))
     chosen = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
 
     def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            found = [run for t in rows.text if t for run, _ in zip(tagged_runs(t), range(per_doc))]
+            found = [example for t in rows.text if t for example in examples(t, per_doc)]
             yield pd.DataFrame({"features": [f for f, _ in found], "tags": [t for _, t in found]}, dtype="object")
 
-    rows = chosen.select("text").mapInPandas(collect, "features array<array<int>>, tags array<int>").collect()
-    return SecretTagger.fit(sorted((r.features, r.tags) for r in rows))
+    rows = sorted(chosen.select("text").mapInPandas(collect, "features array<array<int>>, tags array<int>")
+                  .groupBy("features", "tags").count().collect())
+    return SecretTagger.fit([(r["features"], r["tags"]) for r in rows], counts=[r["count"] for r in rows])
 
 
 def find_secrets(docs: DataFrame, tagger: SecretTagger | None = None) -> DataFrame:

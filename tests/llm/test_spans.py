@@ -10,7 +10,7 @@ import numpy as np
 
 from quarterlake.llm.html_text import align, extract_text, page_wrapper
 from quarterlake.llm.personal_data import find_personal_data, mask_personal_data
-from quarterlake.llm.secrets import SecretTagger, find_secrets, fit_tagger, strict_spans, tagged_runs
+from quarterlake.llm.secrets import SecretTagger, examples, find_secrets, fit_tagger, strict_spans
 from quarterlake.llm.vector_search import index_vectors, search
 
 PERSONAL = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -83,13 +83,17 @@ def test_tagger_adds_secrets_no_pattern_has(spark, odd_docs):
     assert find_secrets(odd_docs).count() == 26 and SecretTagger.fit([]).tag([[1], [2]]) == [2, 2]
 
 
-def test_tagger_reads_on_after_a_strict_find():
+def test_tagger_reads_every_run():
     draw = random.Random(7)
-    value = lambda: "".join(draw.choices("abcdefghijkLMNOPQRSTUVWXYZ0123456789", k=14))
-    texts = [f'{{"id":"row{k}","password":"{value()}"}} is one of {k} rows' for k in range(300)]
-    tagger = SecretTagger.fit([run for t in texts for run in tagged_runs(t)])
-    text = '{"password":"abcdefabcdef","pwd":"Xy12Cd34Ef56"}'
-    assert [text[a:b] for a, b, _ in tagger.spans(text, strict_spans(text))] == ["Xy12Cd34Ef56"]
+    word = lambda signs, n: "".join(draw.choices(signs, k=n))
+    letters, digits = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+    texts = [f'{{"id":"{word(letters, 6)}","password":"{word(letters + digits, 14)}"}} is one of {k} rows' for k in range(150)]
+    texts += [f"my password = {word(letters, 18)} and some more words" for _ in range(150)]
+    tagger = SecretTagger.fit([e for t in texts for e in examples(t, 10)])
+    added = lambda text: [text[a:b] for a, b, _ in tagger.spans(text, strict_spans(text))]
+    assert added('{"password":"abcdefabcdef","pwd":"Xy12Cd34Ef56"}') == ["Xy12Cd34Ef56"]
+    assert added("passphrase = CorrectHorseBattery") == ["CorrectHorseBattery"]
+    assert added("no more than a few common words, 12.5% of them in 2023") == []
 
 
 def test_page_texts(spark, sf001):
