@@ -14,6 +14,7 @@ that look the same in the same surroundings are tagged only once.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -273,11 +274,13 @@ def _mixed(place: int) -> int:
 
 def examples(text: str, most: int) -> list[tuple[list[list[int]], list[int]]]:
     """Features and tags, as the strict patterns have them, of up to `most` pieces of
-    the first runs."""
+    runs: those with secrets first, then others, chosen by a hash of their place."""
     values = sorted([m.span(2) for m in _ASSIGN.finditer(text) if len(m[2]) >= 12]
                     + [(a, b) for a, b, kind in strict_spans(text) if kind != "assign"])
     places = [m.span() for m in _RUN.finditer(text)]
-    chosen = range(min(most, len(places)))
+    ends = [b for _, b in places]
+    secret = {bisect_right(ends, a) for a, _ in values}
+    chosen = nsmallest(most, range(len(places)), key=lambda k: (k not in secret, _mixed(places[k][0])))
     file, named, found = file_kind(text), named_places(text, secret_words(text)), []
     for start, end in map(places.__getitem__, sorted(chosen)):
         tokens, features = token_features(text[start:end], start in named, file)

@@ -96,6 +96,12 @@ def test_tagger_reads_every_run():
     assert added("no more than a few common words, 12.5% of them in 2023") == []
 
 
+def test_examples_are_spread_over_a_text():
+    text = " ".join(f"n{k}" for k in range(500)) + " x" * 20 + " password=abcdef012345 " + "a,b;" * 50 + "token=abcdef543210"
+    tags = [tags for _, tags in examples(text, 10)]
+    assert len(tags) == 10 and sum(0 in t for t in tags) == 2
+
+
 def test_page_texts(spark, sf001):
     pages = spark.read.parquet(f"{sf001}/pages.parquet")
     source = {r.page_id: r.html or "" for r in pages.collect()}
