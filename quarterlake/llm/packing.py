@@ -3,9 +3,10 @@
 Documents wait in one queue per source. Deficit round-robin fills sequence
 after sequence: a queue is granted its share of every window, is served while
 its grant covers a piece, and carries what is left over, or owed, into the next
-window. The grants also carry over from one partition to the next, so the mix
-holds over the whole corpus, and sequences run on across partitions: only the
-very last one can be short.
+window. Documents are first spread over the partitions whatever their source, in
+an order that brings each source as fast as it is served, so the mix holds in
+every partition however the documents were stored. Sequences run on across
+partitions: only the very last one can be short.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from quarterlake.session import checkpoint_root, cut_lineage
 
 #: Sources with queues of their own, the largest ones; all others share one more.
 OWN_QUEUES = 63
+#: Tokens that wait while more documents of a partition are to come, so that queues don't run dry.
+HELD_TOKENS = 1 << 20
 #: Words remembered by a Python worker.
 REMEMBERED = 600_000
 PACKED = ("doc_id long, source string, start long, length long, ids binary, doc_tokens long, "
@@ -47,12 +50,18 @@ class DeficitPacker:
         self.shares, self.deficits = shares.tolist(), deficits.tolist()
         self.position, self.window, self.piece = position, window, piece
 
-    def pack(self, queues: list[int], sizes: list[int]) -> list[tuple[int, int, int, int]]:
-        """(document, start, length, position) of every piece, for all documents."""
+    def pack(self, queues: list[int], sizes: list[int], done: list[int] | None = None,
+             keep: int = 0) -> list[tuple[int, int, int, int]]:
+        """(document, start, length, position) of every piece, for all documents.
+
+        done: tokens of each document that are packed already, brought up to date;
+        keep: with no more tokens than this waiting, stop at the end of a window."""
+        done = [0] * len(sizes) if done is None else done
+        end = self.position + sum(sizes) - sum(done) - keep
         waiting: dict[int, deque] = {}
         for k, queue in enumerate(queues):
             waiting.setdefault(queue, deque()).append(k)
-        done, pieces, owed = [0] * len(sizes), [], self.deficits
+        pieces, owed = [], self.deficits
 
         def serve(queue: int, most: int) -> int:
             k = waiting[queue][0]
@@ -71,10 +80,11 @@ class DeficitPacker:
                     del waiting[queue]
             return length
 
-        while waiting:
+        while waiting and self.position < end:
             room = self.window - self.position % self.window
-            for queue, share in enumerate(self.shares):
-                owed[queue] += share * room
+            granted = sum(map(self.shares.__getitem__, waiting))
+            for queue in waiting:  # an empty queue saves nothing up, which would come as a block later
+                owed[queue] += room * (self.shares[queue] / granted if granted else 1 / len(waiting))
             while room and waiting:
                 before = room
                 for queue in list(waiting):
@@ -86,9 +96,6 @@ class DeficitPacker:
                 if room == before:  # nobody is owed a piece: the queue that is owed most borrows
                     queue = max(waiting, key=owed.__getitem__)
                     room -= serve(queue, min(room, self.piece) if len(waiting) > 1 else room)
-            if room:  # the run ends within a window, whose rest was granted but not served
-                for queue, share in enumerate(self.shares):
-                    owed[queue] -= share * room
         return pieces
 
 
@@ -157,7 +164,8 @@ def pack_documents(docs: DataFrame, path: str | None = None, window: int = 2048,
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     width = id_width(path)
     checkpoint_root(docs.sparkSession)
-    tokens = tokenize(docs, path, end_id).withColumn("part", F.spark_partition_id()).checkpoint()
+    tokens = tokenize(docs, path, end_id).repartition("doc_id", "ids") \
+        .withColumn("part", F.spark_partition_id()).checkpoint()
     counts = cut_lineage(tokens.groupBy("part", "source").agg(F.sum("n_tokens").alias("n")), "packing")
     largest = counts.groupBy("source").agg(F.sum("n").alias("n")) \
         .orderBy(F.desc("n"), "source").limit(OWN_QUEUES).collect()
@@ -166,36 +174,42 @@ def pack_documents(docs: DataFrame, path: str | None = None, window: int = 2048,
     rest = counts.join(own, ["part", "source"], "left_anti").withColumn("source", F.lit(None).cast("string"))
     sums = own.unionByName(rest).groupBy("part", "source").agg(F.sum("n").alias("n")).collect()
 
-    served = np.zeros((max((r.part for r in sums), default=0) + 2, OWN_QUEUES + 1))
+    served = np.zeros((max((r.part for r in sums), default=0) + 2, len(queue_of) + 1))
     for row in sums:
-        served[row.part + 1, queue_of.get(row.source, OWN_QUEUES)] = row.n
+        served[row.part + 1, queue_of.get(row.source, len(queue_of))] = row.n
     served = served.cumsum(axis=0)
-    shares = served[-1].copy()
-    if mixture:
-        shares[:] = 0
-        for source, weight in mixture.items():
-            shares[queue_of.get(source, OWN_QUEUES)] += weight
-    shares /= max(shares.sum(), 1)
     before = docs.sparkSession.sparkContext.broadcast(served)
+    order = [F.xxhash64("doc_id", "ids") / F.lit(2.0 ** 64) + 0.5]
+    if mixture:  # a source comes the faster, the less it has for its weight; those without one come last
+        pace = F.create_map(*[F.lit(x) for source, k in queue_of.items() if mixture.get(source)
+                              for x in (source, float(served[-1, k] / mixture[source]))])[F.col("source")]
+        order = [pace.isNull(), F.coalesce(pace, F.lit(1.0)) * order[0]]
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        packer = None
+        packer, to_come, waiting, done = None, 0, None, []
         for rows in batches:
-            if packer is None and len(rows):
-                so_far = before.value[rows.part.iloc[0]]
-                total = int(so_far.sum())
-                packer = DeficitPacker(shares, shares * total - so_far, total, window, piece)
             if not len(rows):
                 continue
-            pieces = packer.pack([queue_of.get(s, OWN_QUEUES) for s in rows.source],
-                                 rows.n_tokens.tolist())
-            k, start, length, position = np.array(pieces, "int64").T
-            ids = [np.frombuffer(i, width) for i in rows.ids]
-            yield pd.DataFrame({
-                "doc_id": rows.doc_id.to_numpy()[k], "source": rows.source.to_numpy()[k],
-                "start": start, "length": length,
-                "ids": [ids[d][s:s + n].astype("<u4").tobytes() for d, s, n, _ in pieces],
-                "doc_tokens": rows.n_tokens.to_numpy()[k],
-                "sequence_id": position // window, "offset": position % window})
-
-    return tokens.mapInPandas(place, PACKED)
+            if packer is None:
+                so_far, after = before.value[rows.part.iloc[0]:][:2]
+                to_come = int((after - so_far).sum())
+                shares = np.array([*(mixture.get(s, 0.0) for s in queue_of), 0.0]) if mixture else after - so_far
+                packer = DeficitPacker(shares / shares.sum(), np.zeros(len(shares)), int(so_far.sum()), window, piece)
+            to_come -= int(rows.n_tokens.sum())
+            done += [0] * len(rows)
+            rows = rows if waiting is None else pd.concat([waiting, rows], ignore_index=True)
+            pieces = packer.pack([queue_of.get(s, len(queue_of)) for s in rows.source],
+                                 rows.n_tokens.tolist(), done, HELD_TOKENS if to_come else 0)
+            if pieces:
+                k, start, length, position = np.array(pieces, "int64").T
+                ids = [np.frombuffer(i, width) for i in rows.ids]
+                yield pd.DataFrame({
+                    "doc_id": rows.doc_id.to_numpy()[k], "source": rows.source.to_numpy()[k],
+                    "start": start, "length": length,
+                    "ids": [ids[d][s:s + n].astype("<u4").tobytes() for d, s, n, _ in pieces],
+                    "doc_tokens": rows.n_tokens.to_numpy()[k],
+                    "sequence_id": position // window, "offset": position % window})
+            left = rows.n_tokens.to_numpy() > done
+            waiting, done = rows[left], [n for n, more in zip(done, left) if more]
+
+    return tokens.sortWithinPartitions(*order).mapInPandas(place, PACKED)

@@ -71,3 +71,25 @@ def test_windows_keep_to_the_mix():
     for window in range(90):
         inside = [sum(n for k, _, n, at in pieces if queues[k] == q and at // 1000 == window) for q in range(3)]
         assert np.abs(np.array(inside) - [500, 300, 200]).max() <= 150
+
+
+def tokens_by_window(packed):
+    found = {}
+    for row in packed.collect():
+        own = found.setdefault(row.sequence_id, {})
+        own[row.source] = own.get(row.source, 0) + row.length
+    return [found[k] for k in sorted(found)]
+
+
+def test_mix_holds_for_documents_stored_by_source(spark):
+    rows = [(i, "one two three four " * 50, "a" if i < 600 else "b") for i in range(1200)]
+    windows = tokens_by_window(pack_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")))
+    assert len(windows) > 100 and all(700 < own.get("a", 0) < 1350 for own in windows[:-1])
+
+
+def test_unfinished_queues_wait_for_more_documents():
+    packer, done = DeficitPacker(np.array([0.5, 0.5]), np.zeros(2), 0, 1000, 50), [0] * 20
+    first = packer.pack([0] * 15 + [1] * 5, [1000] * 20, done, keep=10_000)
+    assert packer.position == sum(done) == sum(n for _, _, n, _ in first) == 10_000
+    rest = packer.pack([0] * 15 + [1] * 15, [1000] * 30, done + [0] * 10)
+    assert packer.position == 30_000 and sum(n for k, _, n, at in rest if k >= 15 and at < 20_000) > 4500
