@@ -26,7 +26,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from quarterlake.llm.bpe import ChunkEncoder
 from quarterlake.session import checkpoint_root, cut_lineage
 
-#: Sources with queues of their own, the largest ones; all others share one more.
+#: Sources with queues of their own if no mixture names them, the largest ones; all others share one more.
 OWN_QUEUES = 63
 #: Tokens that wait while more documents of a partition are to come, so that queues don't run dry.
 HELD_TOKENS = 1 << 20
@@ -150,6 +150,7 @@ def pack_documents(docs: DataFrame, path: str | None = None, window: int = 2048,
     path: a tokenizer file for the library tokenizers that every executor can
     open; by default byte_bpe_50k.json in the folder TOKENIZER_DIR. mixture:
     weight by source; by default each source weighs as much as it has tokens.
+    Sources that a mixture doesn't name come once the others run out.
     Every token is placed once whatever the mixture, so a source that runs out
     leaves the rest of the windows to the others.
 
@@ -167,9 +168,11 @@ def pack_documents(docs: DataFrame, path: str | None = None, window: int = 2048,
     tokens = tokenize(docs, path, end_id).repartition("doc_id", "ids") \
         .withColumn("part", F.spark_partition_id()).checkpoint()
     counts = cut_lineage(tokens.groupBy("part", "source").agg(F.sum("n_tokens").alias("n")), "packing")
-    largest = counts.groupBy("source").agg(F.sum("n").alias("n")) \
-        .orderBy(F.desc("n"), "source").limit(OWN_QUEUES).collect()
-    queue_of = {row.source: k for k, row in enumerate(largest)}
+    sources = counts.groupBy("source").agg(F.sum("n").alias("n"))
+    mixture = {source: weight for source, weight in (mixture or {}).items() if weight > 0}
+    chosen = sources.where(F.col("source").isin(list(mixture))) if mixture \
+        else sources.orderBy(F.desc("n"), "source").limit(OWN_QUEUES)
+    queue_of = {row.source: k for k, row in enumerate(sorted(chosen.collect(), key=lambda r: (-r.n, r.source)))}
     own = counts.where(F.col("source").isin(list(queue_of)))
     rest = counts.join(own, ["part", "source"], "left_anti").withColumn("source", F.lit(None).cast("string"))
     sums = own.unionByName(rest).groupBy("part", "source").agg(F.sum("n").alias("n")).collect()
@@ -180,8 +183,8 @@ def pack_documents(docs: DataFrame, path: str | None = None, window: int = 2048,
     served = served.cumsum(axis=0)
     before = docs.sparkSession.sparkContext.broadcast(served)
     order = [F.xxhash64("doc_id", "ids") / F.lit(2.0 ** 64) + 0.5]
-    if mixture:  # a source comes the faster, the less it has for its weight; those without one come last
-        pace = F.create_map(*[F.lit(x) for source, k in queue_of.items() if mixture.get(source)
+    if mixture and queue_of:  # a source comes the faster, the less it has for its weight; those without one come last
+        pace = F.create_map(*[F.lit(x) for source, k in queue_of.items()
                               for x in (source, float(served[-1, k] / mixture[source]))])[F.col("source")]
         order = [pace.isNull(), F.coalesce(pace, F.lit(1.0)) * order[0]]
 
@@ -193,8 +196,8 @@ def pack_documents(docs: DataFrame, path: str | None = None, window: int = 2048,
             if packer is None:
                 so_far, after = before.value[rows.part.iloc[0]:][:2]
                 to_come = int((after - so_far).sum())
-                shares = np.array([*(mixture.get(s, 0.0) for s in queue_of), 0.0]) if mixture else after - so_far
-                packer = DeficitPacker(shares / shares.sum(), np.zeros(len(shares)), int(so_far.sum()), window, piece)
+                shares = np.array([*map(mixture.get, queue_of), 0.0]) if mixture else after - so_far
+                packer = DeficitPacker(shares / (shares.sum() or 1), np.zeros(len(shares)), int(so_far.sum()), window, piece)
             to_come -= int(rows.n_tokens.sum())
             done += [0] * len(rows)
             rows = rows if waiting is None else pd.concat([waiting, rows], ignore_index=True)

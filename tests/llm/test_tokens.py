@@ -93,3 +93,14 @@ def test_unfinished_queues_wait_for_more_documents():
     assert packer.position == sum(done) == sum(n for _, _, n, _ in first) == 10_000
     rest = packer.pack([0] * 15 + [1] * 15, [1000] * 30, done + [0] * 10)
     assert packer.position == 30_000 and sum(n for k, _, n, at in rest if k >= 15 and at < 20_000) > 4500
+
+
+def test_every_source_of_a_mixture_has_its_share(spark):
+    rows = [(i, "one two three four " * 50, f"s{i % 70}") for i in range(700)]
+    rows += [(1000 + i, "one two three four " * 10, "rare" if i % 2 else "other") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").coalesce(1)
+    packed = pack_documents(docs, mixture={"rare": 1, "s0": 1})
+    first = tokens_by_window(packed)[0]
+    assert set(first) == {"rare", "s0"} and min(first.values()) > 700
+    assert pack_documents(docs, mixture={"none of them": 1}).selectExpr("sum(length)").first() \
+        == packed.selectExpr("sum(length)").first()
