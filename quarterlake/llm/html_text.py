@@ -4,7 +4,8 @@ A page is read as a row of text blocks, each with the path of elements it is in.
 The pages of a host are aligned one after another into a wrapper, a regular
 expression without alternatives: a block that some pages lack becomes optional,
 one that comes several times in a row becomes repeated, and one whose text
-differs becomes a slot. The wrapper then says which blocks hold the main text.
+differs becomes a slot. The wrapper then says which blocks hold the main text: text
+that never changes belongs to the template only if several pages have it.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ AROUND_WORDS = ["ad", "ads", "advert", "advertisement", "banner", "breadcrumb",
                 "newsletter", "notice", "popup", "promo", "related", "share", "sharing", "sidebar", "social",
                 "sponsor", "sponsored", "subscribe", "toolbar", "widget"]
 MAIN = ["article", "main"]
+#: Different pages that make a constant text part of the template, if not all pages have it.
+SEVERAL = 3
 
 _PART = re.compile(
     rf"(?is)<!--.*?(?:-->|\Z)|<({'|'.join(SILENT)})\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*+>.*?(?:</\1\s*>|\Z)"
@@ -96,22 +99,36 @@ def blocks(html: str) -> list[tuple[str, str]]:
 @dataclass
 class Item:
     """An element of a wrapper: blocks at a path. text: hash of their text if it is
-    always the same, else -1 for a slot."""
+    always the same, else -1 for a slot. pages: hashes of up to SEVERAL different pages
+    that have it, so copies of a page count once."""
 
     path: str
     text: int
     optional: bool = False
     repeated: bool = False
+    pages: tuple[int, ...] = ()
+
+    def of_template(self) -> bool:
+        return self.text >= 0 and (len(self.pages) >= SEVERAL or len(self.pages) > 1 and not self.optional)
+
+
+def _hash(text: str) -> int:
+    return crc32(text.encode("utf-8", "replace"))
+
+
+def _both(a: tuple[int, ...], b: tuple[int, ...]) -> tuple[int, ...]:
+    return a if len(a) == SEVERAL or a == b else tuple(sorted({*a, *b})[:SEVERAL])
 
 
 def page_wrapper(html: str) -> list[Item]:
     """The wrapper that fits a single page: runs of blocks at one path are repeated."""
     items: list[Item] = []
+    page = (_hash(html),)
     for path, text in blocks(html):
         if items and items[-1].path == path:
-            items[-1] = Item(path, -1, False, True)
+            items[-1] = Item(path, -1, False, True, page)
         else:
-            items.append(Item(path, crc32(text.encode("utf-8", "replace"))))
+            items.append(Item(path, _hash(text), pages=page))
     return items
 
 
@@ -121,34 +138,38 @@ def align(a: list[Item], b: list[Item]) -> list[Item]:
     matcher = SequenceMatcher(None, [x.path for x in a], [x.path for x in b], autojunk=False)
     for step, a1, a2, b1, b2 in matcher.get_opcodes():
         if step == "equal":
-            new = [Item(x.path, x.text if x.text == y.text else -1, x.optional or y.optional, x.repeated or y.repeated)
+            new = [Item(x.path, x.text if x.text == y.text else -1, x.optional or y.optional, x.repeated or y.repeated,
+                        _both(x.pages, y.pages))
                    for x, y in zip(a[a1:a2], b[b1:b2])]
         else:
-            new = [Item(x.path, x.text, True, x.repeated) for x in (*a[a1:a2], *b[b1:b2])]
+            new = [Item(x.path, x.text, True, x.repeated, x.pages) for x in (*a[a1:a2], *b[b1:b2])]
         for item in new:
             if merged and merged[-1].path == item.path:
-                merged[-1] = Item(item.path, -1, merged[-1].optional and item.optional, True)
+                merged[-1] = Item(item.path, -1, merged[-1].optional and item.optional, True,
+                                  _both(merged[-1].pages, item.pages))
             else:
                 merged.append(item)
     return merged
 
 
-def main_paths(wrapper: list[Item]) -> set[str]:
+def main_blocks(wrapper: list[Item]) -> set[str | tuple[str, int]]:
     """Paths of a wrapper that hold the main text: those in an article or main element
-    if there is one, else the slots, or all if nothing varies; never those around it."""
+    if there is one, else the slots, and single texts (path and hash) that aren't of the
+    template; or all paths if there are none of these. Never those around the text."""
     inner = [x for x in wrapper if "around" not in x.path.split("/")]
     marked = [x for x in inner if set(x.path.split("/")) & set(MAIN)]
-    return {x.path for x in marked or [x for x in inner if x.text < 0] or inner}
+    own = {x.path if x.text < 0 else (x.path, x.text) for x in inner if not x.of_template()}
+    return {x.path for x in marked} or own or {x.path for x in inner}
 
 
-def page_text(html: str, paths: set[str]) -> str:
-    """Text of a page's blocks at these paths, a line for each. A page that has none
-    of them is judged by a wrapper of its own."""
+def page_text(html: str, main: set[str | tuple[str, int]]) -> str:
+    """Text of a page's main blocks, a line for each. A page that has none of them is
+    judged by a wrapper of its own."""
     own = blocks(html)
-    kept = [text for path, text in own if path in paths]
+    kept = [text for path, text in own if path in main or (path, _hash(text)) in main]
     if not kept:
-        paths = main_paths([Item(path, -1) for path, _ in own])
-        kept = [text for path, text in own if path in paths]
+        main = main_blocks([Item(path, -1) for path, _ in own])
+        kept = [text for path, text in own if path in main]
     return "\n".join(kept)
 
 
@@ -158,7 +179,7 @@ def _rows(found: dict[str, list[Item]]) -> pd.DataFrame:
 
 
 def _items(wrapper: str) -> list[Item]:
-    return [Item(*values) for values in json.loads(wrapper)]
+    return [Item(*values, tuple(pages)) for *values, pages in json.loads(wrapper)]
 
 
 def learn_wrappers(pages: DataFrame) -> DataFrame:
@@ -193,12 +214,12 @@ def extract_text(pages: DataFrame) -> DataFrame:
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known: dict[str | None, set[str]] = {}
+        known: dict[str | None, set[str | tuple[str, int]]] = {}
         for part in batches:
             texts = []
             for html, wrapper in zip(part.html, part.wrapper):
                 if wrapper not in known:
-                    known[wrapper] = main_paths(_items(wrapper)) if wrapper else set()
+                    known[wrapper] = main_blocks(_items(wrapper)) if wrapper else set()
                 texts.append(page_text(html, known[wrapper]))
             yield pd.DataFrame({"page_id": part.page_id, "url": part.url, "text": texts})
 

@@ -121,6 +121,15 @@ def test_pages_without_known_elements_use_what_varies(spark):
     assert texts == {**{k: f"Text & more {k}\na b c{k}" for k in range(5)}, 8: "", 9: "", 10: "a < b"}
 
 
+def test_blocks_that_one_page_has_are_main_text(spark):
+    page = lambda k: (f"<div><h2>Site</h2></div><section><p>Text {k}</p>"
+                      + "<blockquote>Only here</blockquote><h3>Site</h3>" * (k == 3) + "</section><h5>Imprint</h5>")
+    rows = [(k, "http://one.example/x", page(k)) for k in [*range(6), 3, 3, 3]] + [(9, "http://two.example", page(3))]
+    found = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {**{k: f"Text {k}" for k in range(6)}, 3: "Text 3\nOnly here\nSite",
+                     9: "Site\nText 3\nOnly here\nSite\nImprint"}
+
+
 def test_wrappers_have_optional_and_repeated_parts():
     one, other = page_wrapper("<h1>T</h1><p>a</p><p>b</p>"), page_wrapper("<h1>T</h1><ul><li>x</ul><p>c</p>")
     assert [(i.path, i.optional, i.repeated, i.text < 0) for i in align(one, other)] == [
