@@ -270,6 +270,10 @@ class BpeCodec:
         yield stream.close()
 
 
+#: Bytes of packed ids that are decoded at a time.
+PART_BYTES = 4 * 4096
+
+
 @cache
 def codec(path: str) -> BpeCodec:
     return BpeCodec(read_ranks(path))
@@ -297,13 +301,20 @@ def encode_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
 
 
 def decode_documents(encoded: DataFrame, path: str | None = None) -> DataFrame:
-    """(doc_id, ids, data): what encode_documents returned with the decoded bytes.
+    """(doc_id, ids, data, text): what encode_documents returned with the decoded bytes,
+    and the text that they give when the ids are decoded part by part.
 
-    Null ids count as none. An id that the file doesn't have is an error.
+    Null ids count as none. An id that the file doesn't have is an error. Bytes that
+    aren't UTF-8 stay in data and are replaced in text.
     """
+    def read(own: BpeCodec, ids: bytes) -> str:
+        return "".join(own.decode_stream(ids[k:k + PART_BYTES] for k in range(0, len(ids), PART_BYTES)))
+
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = codec(ranks_path(path))
         for rows in batches:
-            yield rows.assign(data=[own.decode_bytes(i or b"") for i in rows.ids])
+            texts = [read(own, i or b"") for i in rows.ids]
+            yield rows.assign(data=[own.decode_bytes(i or b"") if "\ufffd" in t else t.encode()
+                                    for i, t in zip(rows.ids, texts)], text=texts)
 
-    return encoded.select("doc_id", "ids").mapInPandas(decode, "doc_id long, ids binary, data binary")
+    return encoded.select("doc_id", "ids").mapInPandas(decode, "doc_id long, ids binary, data binary, text string")

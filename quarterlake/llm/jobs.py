@@ -87,4 +87,4 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Token count of every document, with hashes of its ids and of what they decode to."""
     decoded = decode_documents(encode_documents(read_table(spark, root, "documents")))
     return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("data", 256).alias("decoded_sha256"))
+                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))

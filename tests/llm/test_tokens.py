@@ -7,7 +7,7 @@ import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
-from quarterlake.llm.bpe import (SPLIT_PATTERN, BpeCodec, Utf8Stream, decode_documents, encode_documents,
+from quarterlake.llm.bpe import (PART_BYTES, SPLIT_PATTERN, BpeCodec, Utf8Stream, decode_documents, encode_documents,
                                  read_ranks)
 from quarterlake.llm.packing import DeficitPacker, pack_documents
 
@@ -42,6 +42,13 @@ def test_odd_documents_round_trip(odd_docs):
     assert encode_documents(odd_docs.limit(0)).count() == 0
 
 
+def test_documents_are_decoded_in_parts(spark):
+    texts = ["x" * k + "\U00013000\U0001F9FF" * 9000 for k in range(4)]  # characters of several tokens
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = decode_documents(encode_documents(docs)).collect()
+    assert {r.doc_id: r.text for r in rows} == dict(enumerate(texts)) and all(len(r.ids) > 2 * PART_BYTES for r in rows)
+
+
 def check_packing(packed, docs, tokenizers_dir):
     own = Tokenizer.from_file(os.path.join(tokenizers_dir, "byte_bpe_50k.json"))
     own.encode_special_tokens = True
