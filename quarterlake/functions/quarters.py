@@ -61,6 +61,11 @@ def quarter_from_dir(dir_col) -> Column:
     return F.when(ok, quarter_end(safe_month_start(two_digit_year(yy), mm)))
 
 
+def dir_label(q_end) -> Column:
+    """Release directory of a quarter: ``ris`` then the quarter end as yyMM."""
+    return F.concat(F.lit("ris"), F.date_format(_c(q_end), "yyMM"))
+
+
 def file_label(q_end) -> Column:
     """Export file label of a quarter: ``ris_`` then the quarter end as yyyyMM."""
     return F.concat(F.lit("ris_"), F.date_format(_c(q_end), "yyyyMM"))

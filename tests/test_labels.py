@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from quarterlake.functions.quarters import (parse_range_bound, period_to_quarter_end,
+from quarterlake.functions.quarters import (dir_label, parse_range_bound, period_to_quarter_end,
                                             quarter_ends_between, quarter_from_dir,
                                             shift_quarter)
 from quarterlake.plans.request_jobs import quarter_of, quarters_between
@@ -18,6 +18,11 @@ def _eval(spark, expr, values):
     return [r[0] for r in df.select(expr(F.col("s"))).collect()]
 
 
+def test_directory_labels_and_back(spark):
+    labels = ["ris8403", "ris9912", "ris0003", "ris2109", None]
+    assert _eval(spark, lambda s: dir_label(quarter_from_dir(s)), labels) == labels
+
+
 def test_period_to_quarter_end(spark):
     labels = ["2020Q1", "2020q1", "2020-03", "202003", "2020-3", "2020-03-31", "2020-05-15",
               "2020Q5", "junk", "", " 2020Q1", "2020-02", "2021-02-30"]
