@@ -14,6 +14,7 @@ from quarterlake.llm.bpe import decode_documents, encode_documents
 from quarterlake.llm.html_text import extract_text
 from quarterlake.llm.language import add_language, fit_languages
 from quarterlake.llm.line_dedup import drop_shared_lines
+from quarterlake.llm.mixing import draw_copies
 from quarterlake.llm.packing import pack_documents
 from quarterlake.llm.simhash import near_duplicates
 from quarterlake.llm.vector_search import index_vectors, search
@@ -88,3 +89,9 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     decoded = decode_documents(encode_documents(read_table(spark, root, "documents")))
     return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How many words a mix of all sources takes from each document."""
+    return draw_copies(read_table(spark, root, "documents")).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
