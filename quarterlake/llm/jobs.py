@@ -16,6 +16,7 @@ from quarterlake.llm.language import add_language, fit_languages
 from quarterlake.llm.line_dedup import drop_shared_lines
 from quarterlake.llm.mixing import draw_copies
 from quarterlake.llm.packing import pack_documents
+from quarterlake.llm.phrases import collocations
 from quarterlake.llm.simhash import near_duplicates
 from quarterlake.llm.vector_search import index_vectors, search
 from quarterlake.sources.tables import read_table
@@ -95,3 +96,8 @@ def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """How many words a mix of all sources takes from each document."""
     return draw_copies(read_table(spark, root, "documents")).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def frequent_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stick together most."""
+    return collocations(read_table(spark, root, "documents"))
