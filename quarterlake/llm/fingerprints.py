@@ -21,21 +21,32 @@ from pyspark.sql import functions as F
 
 #: Samples of a fingerprint; each takes four hexadecimal digits.
 SAMPLES = 64
-#: Longer words are cut into parts of this many bytes, for texts without spaces.
-LONGEST_WORD = 32
+#: Longer words, in bytes, as in texts without spaces, count as overlapping groups of GROUP letters.
+LONGEST_WORD, GROUP = 32, 3
 #: Terms handled at once.
 BLOCK = 256
 
 _ODD = np.random.default_rng(7).integers(1 << 62, size=(4, SAMPLES), dtype="uint64") * 2 + 1
 
 
-def _gamma(steps: int) -> np.ndarray:
-    """Values that cut the gamma distribution of shape 2 into equally likely parts."""
-    x = np.geomspace(1e-5, 60, 200_000)
-    return np.interp((np.arange(steps) + 0.5) / steps, 1 - np.exp(-x) * (1 + x), x).astype("float32")
+#: Where the gamma distribution of shape 2 has its quantiles, from either end.
+_X = np.geomspace(1e-5, 40, 4096)
+_BELOW, _ABOVE = -np.expm1(-_X) - _X * np.exp(-_X), np.exp(-_X) * (1 + _X)
 
 
-_R, _LOG_C = _gamma(1 << 12), np.log(_gamma(1 << 16))
+def _gamma(below: np.ndarray) -> np.ndarray:
+    return np.interp(below, _BELOW, _X)
+
+
+def _gamma_tail(above: np.ndarray) -> np.ndarray:
+    return np.interp(-above, -_ABOVE, _X)
+
+
+#: Numbers drawn by 12 and 16 bits. The smallest value of many terms comes from the ends of
+#: the distribution, so the outer cells (TAIL_R last ones, TAIL_C first ones) are drawn by 12 more.
+_R = _gamma((np.arange(1 << 12) + 0.5) / (1 << 12)).astype("float32")
+_LOG_C = np.log(_gamma((np.arange(1 << 16) + 0.5) / (1 << 16))).astype("float32")
+TAIL_R, TAIL_C = 32, 256
 
 
 def weighted_terms(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -43,12 +54,16 @@ def weighted_terms(text: str) -> tuple[np.ndarray, np.ndarray]:
     A text of one word has that word, a text of none a single fixed term."""
     words = text.encode("utf-8", "replace").split()
     if words and len(max(words, key=len)) > LONGEST_WORD:
-        words = [w[i:i + LONGEST_WORD] for w in words for i in range(0, len(w), LONGEST_WORD)]
+        words = [part for w in words for part in ([w] if len(w) <= LONGEST_WORD else _groups(w.decode()))]
     one = np.fromiter(map(crc32, words), "uint64", len(words)) if words else np.zeros(1, "uint64")
     two = (one[:-1] << np.uint64(32)) | one[1:] if len(one) > 1 else one
     return np.unique(two, return_counts=True)
 
 
+def _groups(word: str) -> list[bytes]:
+    return [word[i:i + GROUP].encode() for i in range(len(word) - GROUP + 1)]
+
+
 def sample(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """SAMPLES numbers of 16 bits, each naming the term kept and its level."""
     best = np.full(SAMPLES, np.inf, "float32")
@@ -59,9 +74,17 @@ def sample(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
         bits = block[:, None] * _ODD[0]
         bits ^= bits >> np.uint64(32)
         bits *= _ODD[1]
-        r = _R[(bits >> np.uint64(36)) & np.uint64(0xFFF)]
-        beta = ((bits >> np.uint64(24)) & np.uint64(0xFFF)).astype("float32") * np.float32(2.0 ** -12)
-        value = _LOG_C[bits >> np.uint64(48)] + r * (beta - 1)
+        cell_c = (bits >> np.uint64(48)).astype("int32")
+        cell_r = (bits >> np.uint64(36)).astype("int32") & 0xFFF
+        r, value = _R.take(cell_r), _LOG_C.take(cell_c)
+        outer = np.flatnonzero(cell_r >= len(_R) - TAIL_R)
+        finer = (bits.ravel()[outer] & np.uint64(0xFFF)).astype("int64") + 0.5
+        r.ravel()[outer] = _gamma_tail((len(_R) - cell_r.ravel()[outer] - finer / 4096) / len(_R))
+        outer = np.flatnonzero(cell_c < TAIL_C)
+        finer = (bits.ravel()[outer] >> np.uint64(12) & np.uint64(0xFFF)).astype("int64") + 0.5
+        value.ravel()[outer] = np.log(_gamma((cell_c.ravel()[outer] + finer / 4096) / len(_LOG_C)))
+        beta = ((bits >> np.uint64(24)).astype("int32") & 0xFFF).astype("float32") * np.float32(2.0 ** -12)
+        value += r * (beta - 1)
         level = np.zeros_like(value)  # of terms with weight 1
         heavy = np.flatnonzero(weights[at:at + BLOCK] > 1)
         if len(heavy):
@@ -87,16 +110,17 @@ def add_fingerprints(df: DataFrame, columns: dict[str, str]) -> DataFrame:
 
     columns: fingerprint column by text column. A null text counts as empty;
     empty texts and texts of white space have one fingerprint of their own.
-    Equal texts have equal fingerprints. All other columns and rows stay.
+    Equal texts have equal fingerprints. All other columns and rows stay, in their
+    order; but a column that is named like a new one gives way to it.
     """
-    kept = [F.col(c).alias(columns.get(c, c)) for c in df.columns]
-    renamed = df.select(kept)
+    new = set(columns.values())
+    renamed = df.select([F.col(c).alias(columns.get(c, c)) for c in df.columns if c in columns or c not in new])
 
     def convert(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            # row by row, as neighbouring rows may share texts
-            marks = [[fingerprint(t or "") for t in texts] for texts in zip(*[rows[c] for c in columns.values()])]
-            yield rows.assign(**dict(zip(columns.values(), zip(*marks)))) if marks else rows
+            for name in columns.values():
+                rows[name] = [fingerprint(t or "") for t in rows[name]]
+            yield rows
 
     return renamed.mapInPandas(convert, renamed.schema)
 

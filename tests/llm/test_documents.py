@@ -131,6 +131,28 @@ def test_equal_samples_follow_jaccard_similarity():
     assert abs(np.mean(likeness) - np.mean(wanted)) < 0.03
 
 
+def test_likeness_holds_for_long_texts():
+    """Half of the terms are common, with weights that differ a lot, as those of words do."""
+    draw, size, likeness, wanted = np.random.default_rng(3), 100_000, [], []
+    for _ in range(24):
+        terms = draw.integers(1, 1 << 62, size * 3 // 2, "uint64")
+        weights = draw.zipf(1.8, len(terms)).clip(1, 2000)
+        wanted.append(weights[size // 2:size].sum() / weights.sum())
+        likeness.append((sample(terms[:size], weights[:size]) == sample(terms[size // 2:], weights[size // 2:])).mean())
+    assert abs(np.mean(likeness) - np.mean(wanted)) < 0.04
+
+
+def test_texts_without_spaces_may_shift():
+    text = "".join(chr(0x4E00 + i * i % 5003) for i in range(4000))
+    a, b = (np.frombuffer(bytes.fromhex(fingerprint(t)), ">u2") for t in (text, "x" + text))
+    assert (a == b).mean() > 0.95
+
+
+def test_fingerprints_replace_a_column_of_their_name(spark):
+    docs = spark.createDataFrame([("a b", "old", 1)], "text string, print string, n int")
+    assert add_fingerprints(docs, {"text": "print"}).collect() == [(fingerprint("a b"), 1)]
+
+
 def test_fingerprints_of_odd_texts(odd_docs):
     rows = add_fingerprints(odd_docs, {"text": "print"}).collect()
     texts = {r.doc_id: r.text or "" for r in odd_docs.collect()}
