@@ -11,27 +11,26 @@ partitions: only the very last one can be short.
 
 from __future__ import annotations
 
+import json
 import os
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
-from quarterlake.llm.bpe import ChunkEncoder
+from quarterlake.llm.bpe import SPLIT_PATTERN
 from quarterlake.session import checkpoint_root, cut_lineage
 
 #: Sources with queues of their own if no mixture names them, the largest ones; all others share one more.
 OWN_QUEUES = 63
 #: Tokens that wait while more documents of a partition are to come, so that queues don't run dry.
 HELD_TOKENS = 1 << 20
-#: Words remembered by a Python worker.
-REMEMBERED = 600_000
 PACKED = ("doc_id long, source string, start long, length long, ids binary, doc_tokens long, "
           "sequence_id long, offset long")
 
@@ -105,20 +104,33 @@ _STAND_INS = {byte: 256 + n for n, byte in enumerate(
     b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174))}
 
 
+def _byte_ranks(tokenizer: Tokenizer) -> dict[bytes, int] | None:
+    """The vocabulary of a plain byte-level BPE tokenizer, whose ids follow the order of
+    its merges; None for other kinds."""
+    made = json.loads(tokenizer.to_str())
+    model, before = made["model"], made["pre_tokenizer"] or {}
+    plain = not any(model.get(k) for k in ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix",
+                                           "byte_fallback", "ignore_merges"))
+    if model["type"] != "BPE" or not plain or made["normalizer"] or before.get("type") != "ByteLevel" \
+            or before.get("add_prefix_space") or not before.get("use_regex"):
+        return None
+    added, bytes_of = {t["content"] for t in made["added_tokens"]}, {chr(c): b for b, c in _STAND_INS.items()}
+    merged = [model["vocab"][a + b] for a, b in model["merges"]]
+    return {bytes(bytes_of.get(c, ord(c) & 0xFF) for c in token): i for token, i in model["vocab"].items()
+            if token not in added} if merged == sorted(merged) else None
+
+
 @cache
-def _encoder(path: str, width: str) -> ChunkEncoder:
+def _encoder(path: str, width: str) -> Callable[[str], bytes]:
+    """Packed ids of a text. Byte-level vocabularies are left to the library tiktoken,
+    which gives the same ids in less than half the time."""
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    model = tokenizer.model
-    byte_level = isinstance(tokenizer.pre_tokenizer, ByteLevel) and tokenizer.normalizer is None
-
-    def encode(chunk: str) -> bytes:
-        if byte_level and chunk[:1] == " " and chunk[1:].isalpha():  # a single piece, which needs no splitting
-            piece = chunk.encode().decode("latin-1").translate(_STAND_INS)
-            return np.array([t.id for t in model.tokenize(piece)], width).tobytes()
-        return np.array(tokenizer.encode(chunk, add_special_tokens=False).ids, width).tobytes()
-
-    return ChunkEncoder(encode, REMEMBERED)
+    ranks = _byte_ranks(tokenizer)
+    if ranks:
+        own = Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        return lambda text: np.array(own.encode_ordinary(text), width).tobytes()
+    return lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, width).tobytes()
 
 
 def tokenize(docs: DataFrame, path: str, end_id: int) -> DataFrame:
@@ -129,7 +141,7 @@ def tokenize(docs: DataFrame, path: str, end_id: int) -> DataFrame:
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own, end = _encoder(path, width), np.array([end_id], width).tobytes()
         for rows in batches:
-            ids = [own.encode(t or "") + end for t in rows.text]
+            ids = [own(t or "") + end for t in rows.text]
             yield pd.DataFrame({"doc_id": rows.doc_id, "source": rows.source,
                                 "n_tokens": [len(i) // len(end) for i in ids], "ids": ids})
 
