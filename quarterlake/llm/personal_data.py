@@ -11,7 +11,7 @@ a find, which decides on the loose ones.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterlake.session import cut_lineage
@@ -65,7 +65,7 @@ def _finds(kind: str, strict: bool, hits: str, gaps: str) -> Column:
 def _valid(find: Column) -> Column:
     """The rules that a strict match must pass besides its pattern."""
     hit, digits = find["hit"], F.regexp_replace(find["hit"], "[^0-9]", "")
-    octet = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+    octet = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
     return F.when(find["kind"] == "ip", hit.rlike(rf"^{octet}(?:\.{octet}){{3}}$")) \
         .when(find["kind"] == "card", F.length(digits).between(13, 19) & F.call_function("luhn_check", digits)) \
         .when(find["kind"] == "phone", F.length(digits).between(9, 15)).otherwise(True)
@@ -140,11 +140,10 @@ def fit_weights(found: DataFrame) -> dict[str, float]:
     soft = fitted.select("p", F.explode("rows").alias("r")).select(
         F.col("r.n").alias("n"), F.expr(chance).alias("chance"), F.explode(F.array_append("r.features", "")).alias("feature"))
     sums = soft.groupBy("feature").agg(F.sum(F.expr("n * chance")).alias("yes"), F.sum(F.expr("n * (1 - chance)")).alias("no"))
-    total = sums.where("feature = ''").select(F.col("yes").alias("all_yes"), F.col("no").alias("all_no"))
-    offset = F.log((F.col("all_yes") + 1) / (F.col("all_no") + 1))
+    total = lambda column: F.max(F.when(F.col("feature") == "", F.col(column))).over(Window.partitionBy())
+    offset = F.log((total("yes") + 1) / (total("no") + 1))
     weight = F.log((F.col("yes") + 1) / (F.col("no") + 1)) - offset
-    rows = sums.join(F.broadcast(total), F.col("yes") <= F.col("all_yes") + 1).select(
-        "feature", F.when(F.col("feature") == "", offset).otherwise(weight).alias("weight")).collect()
+    rows = sums.select("feature", F.when(F.col("feature") == "", offset).otherwise(weight).alias("weight")).collect()
     return {r.feature: r.weight for r in rows}
 
 
@@ -179,12 +178,13 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     Of spans that overlap, the first counts, and the text up to the end of the
     others goes too. All columns and rows stay; a null text stays null.
     """
-    weights = fit_weights(cut_lineage(add_finds(docs.select("text")).select("personal_finds"), "personal-data"))
-    marked = add_spans(add_finds(docs), weights)
+    whole = docs.select(F.struct("*").alias("row"), "text")
+    found = cut_lineage(add_finds(whole), "personal-data")
+    marked = add_spans(found, fit_weights(found))
     text = F.expr("""if(size(personal_spans) = 0, text, aggregate(
         array_sort(transform(personal_spans, s -> named_struct('start', s.start, 'end', s.end, 'kind', s.kind))),
         named_struct('at', 0, 'parts', cast(array() as array<string>)),
         (m, s) -> named_struct('at', greatest(m.at, s.end), 'parts', if(s.start < m.at, m.parts, concat(m.parts,
             array(substring(text, m.at + 1, s.start - m.at), concat('[', s.kind, ']'))))),
         m -> concat(array_join(m.parts, ''), substring(text, m.at + 1))))""")
-    return marked.withColumn("text", text).select(docs.columns)
+    return marked.select(*[(text if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns])

@@ -16,7 +16,7 @@ from quarterlake.llm.vector_search import index_vectors, search
 PERSONAL = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
             "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "card": r"[0-9]([\x20-]?[0-9])+",
             "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
-PARTS = ["a", "b.", "@", "x.com", "1", "12", "255", "256", ".", "-", " ", "+", "(", ")", "é", "😀", "4111111111111111",
+PARTS = ["a", "b.", "@", "x.com", "0", "00", "10", "0.", "127.0.0.1", "1", "12", "255", "256", ".", "-", " ", "+", "(", ")", "é", "😀", "4111111111111111",
          "\n", "_", "%", "1.2.3.4", "0049", "a@b.c", "..", "+1 (319) 555-5132", "555-123-4567", "joe [at] ex [dot] org"]
 
 
@@ -46,12 +46,17 @@ def test_personal_data(spark, odd_docs, documents):
 
 
 def test_masking_keeps_all_other_text(spark):
-    rows = [(1, "Tel: +1 (319) 555-5132, a@b.co. x"), (2, None), (3, "nothing 12"), (4, "é😀 a@b.co"), (5, "")]
+    rows = [(1, "Tel: +1 (319) 555-5132, a@b.co. x"), (6, "at 10.0.0.1 or 0.0.0.0"), (2, None), (3, "nothing 12"), (4, "é😀 a@b.co"), (5, "")]
     masked = mask_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
-    assert dict(masked.collect()) == {1: "Tel: [phone], [email]. x",
+    assert dict(masked.collect()) == {1: "Tel: [phone], [email]. x", 6: "at [ip] or [ip]",
                                       2: None, 3: "nothing 12", 4: "é😀 [email]", 5: ""}
 
 
+def test_masking_keeps_columns_named_like_its_own(spark):
+    docs = spark.createDataFrame([("a@b.co", 1, 2, 3)], "text string, personal_finds int, row int, personal_spans int")
+    assert mask_personal_data(docs).collect() == [("[email]", 1, 2, 3)]
+
+
 SECRETS = {"assign": r"((?i:p)(?i:a)ssword|PASSWORD|passwd|secret|Secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)",
            "access": r"AKIA[A-Z0-9]+", "hex": r"[0-9a-f]+"}
 
