@@ -27,8 +27,10 @@ from pyspark.sql import DataFrame
 #: Splits a text into the pieces that are encoded separately.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
-#: Words remembered by a Python worker; it forgets them all beyond this number.
-MAX_REMEMBERED = 400_000
+#: Words, and pairs of tokens, remembered by a Python worker; it forgets them all beyond these numbers.
+MAX_REMEMBERED, MAX_PAIRS = 200_000, 200_000
+#: Documents handled at a time.
+ROWS = 500
 
 _WHITE = r"\t-\r\x1c-\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _MARKS = tuple(".,;:!?")
@@ -179,6 +181,8 @@ class Transducer:
 
     def encode(self, data: bytes) -> list[int]:
         node, pairs, ids, most = self.nodes[b""], self.pairs, [], 8 * self.longest
+        if len(pairs) > MAX_PAIRS:
+            pairs.clear()
         last = [-1]  # by position since the last token given out: the token that ends there
         for byte in data:
             node, ends = node.next.get(byte) or self._step(node, byte)
@@ -262,6 +266,11 @@ class BpeCodec:
     def decode_bytes(self, packed: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, memoryview(packed).cast("I").tolist()))
 
+    def decode(self, packed: bytes) -> bytes:
+        """The bytes of packed ids, which are decoded in parts, as text that arrives bit by bit."""
+        text = "".join(self.decode_stream(packed[k:k + PART_BYTES] for k in range(0, len(packed), PART_BYTES)))
+        return self.decode_bytes(packed) if "\ufffd" in text else text.encode()
+
     def decode_stream(self, parts: Iterable[bytes]) -> Iterator[str]:
         """Text of packed ids that arrive in parts, as far as it is certain."""
         stream = Utf8Stream()
@@ -283,38 +292,37 @@ def ranks_path(path: str | None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
-def encode_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
+def _batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    return (rows[k:k + ROWS] for rows in batches for k in range(0, len(rows), ROWS))
+
+
+def encode_documents(docs: DataFrame, path: str | None = None, decoded: bool = False) -> DataFrame:
     """(doc_id, ids) of every text: packed little-endian unsigned 32-bit token ids.
 
     path: a .tiktoken file that every executor can open; by default
-    byte_bpe_50k.tiktoken in the folder TOKENIZER_DIR. A null text counts as
-    empty and has no ids. Repeated rows give repeated rows; further columns of
-    docs are ignored. Strings of special tokens are ordinary text.
+    byte_bpe_50k.tiktoken in the folder TOKENIZER_DIR. decoded: add a column data,
+    the bytes that the ids decode to. A null text counts as empty and has no ids.
+    Repeated rows give repeated rows; further columns of docs are ignored. Strings
+    of special tokens are ordinary text.
     """
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = codec(ranks_path(path))
-        for rows in batches:
-            yield pd.DataFrame({"doc_id": rows.doc_id,
-                                "ids": [own.encode(t or "") for t in rows.text]})
+        for rows in _batches(batches):
+            out = pd.DataFrame({"doc_id": rows.doc_id, "ids": [own.encode(t or "") for t in rows.text]})
+            yield out.assign(data=list(map(own.decode, out.ids))) if decoded else out
 
-    return docs.select("doc_id", "text").mapInPandas(encode, "doc_id long, ids binary")
+    return docs.select("doc_id", "text").mapInPandas(
+        encode, "doc_id long, ids binary" + (", data binary" if decoded else ""))
 
 
 def decode_documents(encoded: DataFrame, path: str | None = None) -> DataFrame:
-    """(doc_id, ids, data, text): what encode_documents returned with the decoded bytes,
-    and the text that they give when the ids are decoded part by part.
+    """(doc_id, data): the bytes that the ids of encode_documents decode to.
 
-    Null ids count as none. An id that the file doesn't have is an error. Bytes that
-    aren't UTF-8 stay in data and are replaced in text.
+    Null ids count as none. An id that the file doesn't have is an error.
     """
-    def read(own: BpeCodec, ids: bytes) -> str:
-        return "".join(own.decode_stream(ids[k:k + PART_BYTES] for k in range(0, len(ids), PART_BYTES)))
-
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = codec(ranks_path(path))
-        for rows in batches:
-            texts = [read(own, i or b"") for i in rows.ids]
-            yield rows.assign(data=[own.decode_bytes(i or b"") if "\ufffd" in t else t.encode()
-                                    for i, t in zip(rows.ids, texts)], text=texts)
+        for rows in _batches(batches):
+            yield pd.DataFrame({"doc_id": rows.doc_id, "data": [own.decode(i or b"") for i in rows.ids]})
 
-    return encoded.select("doc_id", "ids").mapInPandas(decode, "doc_id long, ids binary, data binary, text string")
+    return encoded.select("doc_id", "ids").mapInPandas(decode, "doc_id long, data binary")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterlake.llm import personal_data, secrets
-from quarterlake.llm.bpe import decode_documents, encode_documents
+from quarterlake.llm.bpe import encode_documents
 from quarterlake.llm.html_text import extract_text
 from quarterlake.llm.language import add_language, fit_languages
 from quarterlake.llm.line_dedup import drop_shared_lines
@@ -87,9 +87,9 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Token count of every document, with hashes of its ids and of what they decode to."""
-    decoded = decode_documents(encode_documents(read_table(spark, root, "documents")))
+    decoded = encode_documents(read_table(spark, root, "documents"), decoded=True)
     return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("data", 256).alias("decoded_sha256"))
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:

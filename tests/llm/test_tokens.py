@@ -36,7 +36,8 @@ def test_stream_decoding_keeps_split_characters_whole():
 
 
 def test_odd_documents_round_trip(odd_docs):
-    rows = decode_documents(encode_documents(odd_docs)).collect()
+    rows = encode_documents(odd_docs, decoded=True).collect()
+    assert sorted(decode_documents(encode_documents(odd_docs)).collect()) == sorted((r.doc_id, r.data) for r in rows)
     texts = {r.doc_id: r.text or "" for r in odd_docs.collect()}
     assert len(rows) == len(texts) and all(bytes(r.data).decode() == texts[r.doc_id] for r in rows)
     assert encode_documents(odd_docs.limit(0)).count() == 0
@@ -45,8 +46,8 @@ def test_odd_documents_round_trip(odd_docs):
 def test_documents_are_decoded_in_parts(spark):
     texts = ["x" * k + "\U00013000\U0001F9FF" * 9000 for k in range(4)]  # characters of several tokens
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    rows = decode_documents(encode_documents(docs)).collect()
-    assert {r.doc_id: r.text for r in rows} == dict(enumerate(texts)) and all(len(r.ids) > 2 * PART_BYTES for r in rows)
+    rows = encode_documents(docs, decoded=True).collect()
+    assert {r.doc_id: bytes(r.data).decode() for r in rows} == dict(enumerate(texts)) and all(len(r.ids) > 2 * PART_BYTES for r in rows)
 
 
 def check_packing(packed, docs, tokenizers_dir):
