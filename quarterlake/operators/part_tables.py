@@ -2,7 +2,7 @@
 
 Members are taken in order of archive name, directory and position in the
 archive; every archive counts. Each member is a batch for its part's table,
-which starts empty: a member whose keys are all stored already is skipped
+which has the rows of earlier runs: a member whose keys are all stored already is skipped
 (a replay, such as a second copy of a quarter), one with no stored key has
 its distinct rows appended, and one with some stored keys is refused. Parts
 outside the allowed list are rejected. The order-dependent outcome uses the
@@ -19,14 +19,19 @@ from quarterlake.operators import release_checks as rc
 from quarterlake.operators.append import ALLOWED_PARTS, first_live_rounds
 from quarterlake.operators.export import (WideLayout, expand_values, member_rows,
                                           positions_by_type)
+from quarterlake.session import cut_lineage
 from quarterlake.sources import release as rel
 
 PART_KEY = ("part", "CALLYMD", "CERT")
 
 
-def member_outcomes(listing: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def member_outcomes(listing: DataFrame, lines: DataFrame,
+                    stored_keys: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """``(outcomes, facts)``: one outcome per release CSV member and the
-    members' facts. Outcomes: rejected, skipped, appended or refused."""
+    members' facts. Outcomes: rejected, skipped, appended or refused.
+
+    ``stored_keys`` (part, CALLYMD, CERT) are those that the part tables hold
+    already; without them the tables are empty."""
     facts = rel.csv_facts(listing, lines)
     facts = facts.withColumn("ord", F.struct("archive", "dir", "member_order"))
     keyed = rel.keyed_lines(lines, facts, extra=("part", "ord"))
@@ -34,7 +39,13 @@ def member_outcomes(listing: DataFrame, lines: DataFrame) -> tuple[DataFrame, Da
                  .select("archive", "member", "part", "ord", "CALLYMD", "CERT").distinct()
                  .withColumn("batch_id", F.struct("archive", "member")))
     allowed = F.coalesce(F.col("part").isin(*ALLOWED_PARTS), F.lit(False))
-    pairs = keys.where(allowed).select("batch_id", "ord", *PART_KEY)
+    if stored_keys is None:
+        keys = keys.withColumn("in_store", F.lit(False))
+    else:
+        held = stored_keys.select(*PART_KEY).distinct().withColumn("in_store", F.lit(True))
+        keys = cut_lineage(keys.join(held, list(PART_KEY), "left").fillna(False, ["in_store"]), "member_keys")
+    touching = keys.where("in_store").select("batch_id").distinct()
+    pairs = keys.where(allowed).join(touching, "batch_id", "left_anti").select("batch_id", "ord", *PART_KEY)
     status = first_live_rounds(pairs, PART_KEY)
     n_keys = keys.groupBy("archive", "member").agg(F.count("*").alias("n_keys"))
     won = (status.where(F.col("st") == "A")
@@ -44,8 +55,8 @@ def member_outcomes(listing: DataFrame, lines: DataFrame) -> tuple[DataFrame, Da
     first_write = (pairs.join(status.where(F.col("st") == "A").select("batch_id"), "batch_id")
                         .groupBy(*PART_KEY).agg(F.min("ord").alias("first_ord")))
     judged = (keys.join(first_write, list(PART_KEY), "left")
-                  .withColumn("stored", F.coalesce(F.col("first_ord") < F.col("ord"),
-                                                   F.lit(False))))
+                  .withColumn("stored", F.col("in_store") | F.coalesce(
+                      F.col("first_ord") < F.col("ord"), F.lit(False))))
     n_stored = judged.groupBy("archive", "member").agg(F.count_if("stored").alias("n_stored"))
     out = (facts.select("archive", "member", "member_order", "part", "quarter_end")
                 .join(n_keys, ["archive", "member"], "left")

@@ -42,17 +42,22 @@ class ExportResult:
 
 
 def _with_column_check(build: QuarterBuild, facts: DataFrame) -> DataFrame:
+    named = F.filter("header", lambda c: c.isNotNull())  # blank fields may end a header
     dup = (facts.select("quarter_end",
-                        (F.size(F.array_distinct("header")) == F.size("header")).alias("ok"))
+                        (F.size(F.array_distinct(named)) == F.size(named)).alias("ok"))
                 .groupBy("quarter_end").agg(F.bool_and("ok").alias("columns_ok")))
     return build.checks.join(dup, "quarter_end", "left").fillna(True, ["columns_ok"])
 
 
 def export_quarters(listing: DataFrame, lines: DataFrame, store: str,
                     quarters: list[dt.date],
-                    layout_quarters: list[dt.date] | None = None) -> ExportResult:
+                    layout_quarters: list[dt.date] | None = None,
+                    facts: DataFrame | None = None) -> ExportResult:
     """Build the given release quarters, write those that pass, report the rest.
 
+    Their members are those of ``facts``, by default each quarter's in the first
+    archive that has it.
+
     Columns and their types are settled over ``layout_quarters`` (default:
     ``quarters``), so that runs writing different quarters of one release
     write the same columns with the same types.
@@ -60,7 +65,8 @@ def export_quarters(listing: DataFrame, lines: DataFrame, store: str,
     spark = lines.sparkSession
     if not quarters:
         return _nothing_to_export(spark, store)
-    facts = rel.source_facts(listing, lines)
+    if facts is None:
+        facts = rel.source_facts(listing, lines)
     pfacts = facts.where(F.col("quarter_end").isin(quarters))
     typed = facts.where(F.col("quarter_end").isin(layout_quarters or quarters))
     build = build_quarters(lines, pfacts, order_facts=facts, layout_facts=typed)
@@ -257,29 +263,33 @@ def export_part_tables(listing: DataFrame, lines: DataFrame, out: str) -> DataFr
     """Append every release member to its part's table under ``out/<part>``.
 
     Tables are created when first needed and hold the union of the columns
-    their members brought (null where a member lacked one). Refused and
-    rejected members are written to ``out/_reports``. A member already stored
-    or reported there is not written again. Returns one row per
-    stored row: part, key and the member it came from.
+    their members brought (null where a member lacked one). Members are judged
+    against the keys stored by earlier runs, so no key is stored twice, in
+    whatever order archives arrive. Refused and rejected members are written to
+    ``out/_reports``, once. Returns one row per stored row: part, key and the
+    member it came from.
     """
     from quarterlake.operators import part_tables as pt
     spark = lines.sparkSession
-    outcomes, facts = pt.member_outcomes(listing, lines)
+
+    def stored_keys():
+        keys = None
+        for part in pt.ALLOWED_PARTS:
+            table = ps.read_or_none(spark, f"{out}/{part}")
+            if table is not None:
+                rows = table.select(F.lit(part).alias("part"), "CALLYMD", "CERT", "archive", "member")
+                keys = rows if keys is None else keys.unionByName(rows)
+        return keys
+
+    outcomes, facts = pt.member_outcomes(listing, lines, stored_keys())
     outcomes = cut_lineage(outcomes, "member_outcomes")
     taken = outcomes.where(F.col("outcome") == "appended").select("archive", "member")
     facts = facts.join(taken, ["archive", "member"], "left_semi")
-    parts = sorted(r[0] for r in facts.select("part").distinct().collect())
-    for part in parts:
-        new = _not_yet_in(f"{out}/{part}", facts.where(F.col("part") == part))
-        if not new.isEmpty():
-            pt.part_rows(lines, new, part).write.mode("append").parquet(f"{out}/{part}")
+    for part in sorted(r[0] for r in facts.select("part").distinct().collect()):
+        pt.part_rows(lines, facts.where(F.col("part") == part), part).write.mode("append").parquet(f"{out}/{part}")
     _not_yet_in(f"{out}/_reports", outcomes.where(F.col("outcome").isin("refused", "rejected"))) \
         .write.mode("append").parquet(f"{out}/_reports")
-    stored = None
-    for part in parts:
-        df = (spark.read.parquet(f"{out}/{part}")
-                   .select(F.lit(part).alias("part"), "CALLYMD", "CERT", "archive", "member"))
-        stored = df if stored is None else stored.unionByName(df)
+    stored = stored_keys()
     if stored is None:
         return spark.createDataFrame(
             [], "part string, CALLYMD date, CERT bigint, archive string, member string")

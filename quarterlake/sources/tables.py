@@ -12,6 +12,7 @@ WIDE_LINES = "wide_lines"
 BANK_PANEL = "bank_panel"
 FTS_BATCHES = "fts_batches"
 LOAD_REQUESTS = "load_requests"
+MERGERS = "mergers"
 
 
 def table_path(root: str, name: str) -> str:

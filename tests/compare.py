@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("release_members", "release_lines", "bank_panel", "fts_batches", "load_requests")
+TABLES = ("release_members", "release_lines", "bank_panel", "fts_batches", "load_requests", "mergers")
 
 
 def duck_rows(sql: str, root: str):
