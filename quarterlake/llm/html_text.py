@@ -23,8 +23,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarterlake.session import cut_lineage
+
 #: Elements whose content is never text of the page.
-SILENT = ["script", "style", "noscript", "template", "svg", "iframe", "object", "title", "head", "textarea"]
+SILENT = ["script", "style", "noscript", "template", "svg", "iframe", "object", "title", "textarea"]
+#: Elements whose end is often left out, and which tell nothing about their text.
+FRAME = ["html", "head", "body"]
 #: Elements that are part of a line of text.
 INLINE = ["a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
           "ins", "kbd", "label", "mark", "math", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup",
@@ -37,10 +41,12 @@ AROUND = ["nav", "footer", "aside", "form", "button", "select", "dialog", "menu"
 AROUND_WORDS = ["ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
                 "consent", "cookie", "cookies", "disqus", "footer", "menu", "modal", "nav", "navbar", "navigation",
                 "newsletter", "notice", "popup", "promo", "related", "share", "sharing", "sidebar", "social",
-                "sponsor", "sponsored", "subscribe", "toolbar", "widget"]
+                "sponsor", "sponsored", "subscribe", "toolbar"]
 MAIN = ["article", "main"]
 #: Different pages that make a constant text part of the template, if not all pages have it.
 SEVERAL = 3
+#: Most items of a repeated group; longer rows of items stay as they are.
+LONGEST_GROUP = 16
 
 _PART = re.compile(
     rf"(?is)<!--.*?(?:-->|\Z)|<({'|'.join(SILENT)})\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*+>.*?(?:</\1\s*>|\Z)"
@@ -49,11 +55,14 @@ _NAMES = re.compile(r"(?i)\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([
 
 
 def _role(tag: str, attributes: str, path: tuple[str, ...]) -> str:
-    """Name of an element in a path: what it is to the page, if that is known."""
-    words = {w for m in _NAMES.findall(attributes) for w in re.split(r"[^a-z0-9]+", "".join(m).lower())}
-    header = tag == "header" and not set(path) & set(MAIN)
-    if tag in AROUND or header or words & set(AROUND_WORDS) and tag not in ("html", "body", *MAIN):
+    """Name of an element in a path: what it is to the page, if that is known. Within
+    the main text only whole names mark other parts, as styles have names of several words."""
+    inside = bool(set(path) & set(MAIN))
+    words = {w for m in _NAMES.findall(attributes) for w in re.split(r"\s+" if inside else r"[^a-z0-9]+", "".join(m).lower())}
+    if tag in AROUND or tag == "header" and not inside:
         return "around"
+    if words & set(AROUND_WORDS) and tag not in MAIN:
+        return "named around"
     return tag if tag in MAIN or "main" not in words else "main"
 
 
@@ -81,7 +90,9 @@ def blocks(html: str) -> list[tuple[str, str]]:
                 texts.append(" ")
             continue
         close()
-        if tag in LOOSE:
+        if tag in FRAME:
+            loose = ""
+        elif tag in LOOSE:
             loose = "" if ends else tag
         elif not ends:
             if not part[4].rstrip().endswith("/"):
@@ -99,13 +110,14 @@ def blocks(html: str) -> list[tuple[str, str]]:
 @dataclass
 class Item:
     """An element of a wrapper: blocks at a path. text: hash of their text if it is
-    always the same, else -1 for a slot. pages: hashes of up to SEVERAL different pages
+    always the same, else -1 for a slot. repeated: how many items, this one among them,
+    come again and again together; 0 if it doesn't repeat. pages: hashes of up to SEVERAL different pages
     that have it, so copies of a page count once."""
 
     path: str
     text: int
     optional: bool = False
-    repeated: bool = False
+    repeated: int = 0
     pages: tuple[int, ...] = ()
 
     def of_template(self) -> bool:
@@ -120,16 +132,32 @@ def _both(a: tuple[int, ...], b: tuple[int, ...]) -> tuple[int, ...]:
     return a if len(a) == SEVERAL or a == b else tuple(sorted({*a, *b})[:SEVERAL])
 
 
+def _merge(a: Item, b: Item, repeated: int, optional: bool) -> Item:
+    return Item(a.path, a.text if a.text == b.text else -1, optional, repeated, _both(a.pages, b.pages))
+
+
+def fold(items: list[Item]) -> list[Item]:
+    """Turn items that come several times in a row into one repeated item, then rows of
+    two items into a repeated group, and so on: h3 p p h3 p becomes (h3 p+)+."""
+    for size in range(1, LONGEST_GROUP + 1):
+        folded: list[Item] = []
+        alike = 0  # items up to here that are like those `size` before them
+        for item in items:
+            folded.append(item)
+            alike = alike + 1 if len(folded) > size and folded[-1 - size].path == item.path else 0
+            if alike == size:
+                folded[-2 * size:] = [_merge(x, y, x.repeated or y.repeated or size, x.optional and y.optional)
+                                      for x, y in zip(folded[-2 * size:-size], folded[-size:])]
+                alike = 0
+        items = folded
+    return items
+
+
 def page_wrapper(html: str) -> list[Item]:
-    """The wrapper that fits a single page: runs of blocks at one path are repeated."""
-    items: list[Item] = []
+    """The wrapper that fits a single page. Repeated texts are slots."""
     page = (_hash(html),)
-    for path, text in blocks(html):
-        if items and items[-1].path == path:
-            items[-1] = Item(path, -1, False, True, page)
-        else:
-            items.append(Item(path, _hash(text), pages=page))
-    return items
+    items = fold([Item(path, _hash(text), pages=page) for path, text in blocks(html)])
+    return [Item(x.path, -1 if x.repeated else x.text, x.optional, x.repeated, x.pages) for x in items]
 
 
 def align(a: list[Item], b: list[Item]) -> list[Item]:
@@ -138,25 +166,17 @@ def align(a: list[Item], b: list[Item]) -> list[Item]:
     matcher = SequenceMatcher(None, [x.path for x in a], [x.path for x in b], autojunk=False)
     for step, a1, a2, b1, b2 in matcher.get_opcodes():
         if step == "equal":
-            new = [Item(x.path, x.text if x.text == y.text else -1, x.optional or y.optional, x.repeated or y.repeated,
-                        _both(x.pages, y.pages))
-                   for x, y in zip(a[a1:a2], b[b1:b2])]
+            merged += [_merge(x, y, x.repeated or y.repeated, x.optional or y.optional) for x, y in zip(a[a1:a2], b[b1:b2])]
         else:
-            new = [Item(x.path, x.text, True, x.repeated, x.pages) for x in (*a[a1:a2], *b[b1:b2])]
-        for item in new:
-            if merged and merged[-1].path == item.path:
-                merged[-1] = Item(item.path, -1, merged[-1].optional and item.optional, True,
-                                  _both(merged[-1].pages, item.pages))
-            else:
-                merged.append(item)
-    return merged
+            merged += [Item(x.path, x.text, True, x.repeated, x.pages) for x in (*a[a1:a2], *b[b1:b2])]
+    return fold(merged)
 
 
 def main_blocks(wrapper: list[Item]) -> set[str | tuple[str, int]]:
     """Paths of a wrapper that hold the main text: those in an article or main element
     if there is one, else the slots, and single texts (path and hash) that aren't of the
     template; or all paths if there are none of these. Never those around the text."""
-    inner = [x for x in wrapper if "around" not in x.path.split("/")]
+    inner = [x for x in wrapper if not {"around", "named around"} & set(x.path.split("/"))]
     marked = [x for x in inner if set(x.path.split("/")) & set(MAIN)]
     own = {x.path if x.text < 0 else (x.path, x.text) for x in inner if not x.of_template()}
     return {x.path for x in marked} or own or {x.path for x in inner}
@@ -164,12 +184,14 @@ def main_blocks(wrapper: list[Item]) -> set[str | tuple[str, int]]:
 
 def page_text(html: str, main: set[str | tuple[str, int]]) -> str:
     """Text of a page's main blocks, a line for each. A page that has none of them is
-    judged by a wrapper of its own."""
+    judged by a wrapper of its own; before it is left without text, names of classes
+    and the like count for nothing."""
     own = blocks(html)
     kept = [text for path, text in own if path in main or (path, _hash(text)) in main]
     if not kept:
         main = main_blocks([Item(path, -1) for path, _ in own])
-        kept = [text for path, text in own if path in main]
+        kept = [text for path, text in own if path in main] \
+            or [text for path, text in own if "around" not in path.split("/")]
     return "\n".join(kept)
 
 
@@ -213,14 +235,21 @@ def extract_text(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1))
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
 
+    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for hosts in batches:
+            yield pd.DataFrame({"host": hosts.host, "main": [
+                json.dumps(sorted(main_blocks(_items(w)), key=str)) for w in hosts.wrapper]}, dtype="object")
+
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known: dict[str | None, set[str | tuple[str, int]]] = {}
+        known: dict[str | None, set[str | tuple[str, int]]] = {None: set()}
         for part in batches:
             texts = []
-            for html, wrapper in zip(part.html, part.wrapper):
-                if wrapper not in known:
-                    known[wrapper] = main_blocks(_items(wrapper)) if wrapper else set()
-                texts.append(page_text(html, known[wrapper]))
+            for html, main in zip(part.html, part.main):
+                if main not in known:
+                    known[main] = {x if isinstance(x, str) else tuple(x) for x in json.loads(main)}
+                texts.append(page_text(html, known[main]))
             yield pd.DataFrame({"page_id": part.page_id, "url": part.url, "text": texts})
 
-    return rows.join(learn_wrappers(rows), "host", "left").mapInPandas(read, "page_id long, url string, text string")
+    # As a table of known size, the chosen paths reach the pages by broadcast while they are few.
+    main = cut_lineage(learn_wrappers(rows).mapInPandas(choose, "host string, main string"), "page-wrappers")
+    return rows.join(main, "host", "left").mapInPandas(read, "page_id long, url string, text string")

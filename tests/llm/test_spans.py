@@ -141,6 +141,24 @@ def test_wrappers_have_optional_and_repeated_parts():
         ("h1", False, False, False), ("ul/li", True, False, False), ("p", False, True, True)]
 
 
+def test_groups_of_blocks_repeat_together():
+    part = lambda k: f"<h3>Title {k}</h3><p>a{k}</p>" + f"<p>b{k}</p>" * (k % 2)
+    one, other = page_wrapper("<h1>T</h1>" + part(1) + part(2) + part(3)), page_wrapper("<h1>U</h1>" + part(4))
+    for wrapper in (one, align(one, other), align(other, one)):
+        assert [(i.path, i.repeated, i.optional) for i in wrapper] == [("h1", 0, False), ("h3", 2, False), ("p", 1, False)]
+
+
+def test_pages_with_missing_ends_and_builder_classes(spark):
+    pages = {1: "<head><title>T</title><body><article><p>Text</p></article>",
+             2: "<title>T</title><article><div class='elementor-widget'><p>In a widget</p></div>"
+                "<div class='ad'>Buy</div></article>",
+             3: "<body><div class='elementor-widget share-box'><p>All there is</p></div><nav>Home</nav>",
+             4: "<nav>Home</nav>"}
+    rows = [(k, f"http://{k}.example/", html) for k, html in pages.items()]
+    found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {1: "Text", 2: "In a widget", 3: "All there is", 4: ""}
+
+
 def test_search_equals_all_products(spark):
     draw = np.random.default_rng(8)
     vectors = [draw.normal(size=8).tolist() for _ in range(900)] + [[0.5] * 8] * 300
