@@ -149,6 +149,13 @@ def _typed(raw: F.Column, t: str) -> F.Column:
     return raw
 
 
+def typed_values(texts: str, layout: WideLayout, group: str) -> F.Column:
+    """Values of the layout's columns of one type group, from an array with a struct
+    (place, value) for every column of the layout."""
+    places = F.expr("array(" + ",".join(str(i) for i, t in enumerate(layout.types) if _group(t) == group) + ")")
+    return F.transform(places.cast("array<int>"), lambda i: _typed(F.get(F.col(texts), i)["value"], group))
+
+
 def member_rows(lines: DataFrame, members: DataFrame, extra=()) -> DataFrame:
     """Each data line with its key and its member's values, typed.
 
@@ -170,11 +177,10 @@ def member_rows(lines: DataFrame, members: DataFrame, extra=()) -> DataFrame:
                      *[values(t).alias(f"v_{t}") for t in TYPE_GROUPS])
 
 
-def align(lines: DataFrame, facts: DataFrame, layout: WideLayout, in_all: bool = False) -> DataFrame:
+def align(lines: DataFrame, facts: DataFrame, layout: WideLayout) -> DataFrame:
     """One row per quarter and key: ``quarter_end``, the key and the layout's columns.
 
-    Banks found in any member are kept, or with ``in_all`` only those found in
-    every one. A line is shuffled with the values its member supplies and no
+    Banks found in any member are kept. A line is shuffled with the values its member supplies and no
     others; they are put in their places afterwards. Lines without a readable
     key belong to no bank and are left out, so a group has at most one line
     per member, or a few where a member repeats a key (its first one counts).
@@ -189,8 +195,6 @@ def align(lines: DataFrame, facts: DataFrame, layout: WideLayout, in_all: bool =
     by_slot = F.transform(F.sequence(F.lit(0), F.col("n_slots") - 1), lambda i: F.get(
         F.filter("found", lambda line: line["slot"] == i), F.lit(0)))
     rows = grouped.withColumn("by_slot", by_slot)
-    if in_all:
-        rows = rows.where(~F.exists("by_slot", F.isnull))
     placed = rows.select("quarter_end", *KEY, *[
         F.transform(f"at_{t}", lambda at: F.get(F.get(F.col("by_slot"), at["slot"])[f"v_{t}"], at["place"]))
         .alias(f"v_{t}") for t in TYPE_GROUPS])

@@ -3,19 +3,21 @@
 A load keeps only the members that hold both keys and at least one requested
 column, and keeps a bank only when every such member of its quarter holds it
 (inner alignment). A column in several members comes from the first-listed
-one. As in the export, alignment is a single ``groupBy`` on the key, which
-keeps the keys that all members hold, whatever the number of parts.
+one. The lines are read once, into a table of the fields wanted. Alignment is a
+single ``groupBy`` on the key, which keeps the keys that all members hold,
+whatever the number of parts.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterlake.operators import release_checks as rc
-from quarterlake.operators.export import WideLayout, align
+from quarterlake.functions.text import is_bigint_text, is_decimal_text, name_array
+from quarterlake.operators.export import TYPE_GROUPS, WideLayout, expand_values, typed_values
 from quarterlake.operators.requests import member_plan
 from quarterlake.session import cut_lineage
 from quarterlake.sources import release as rel
@@ -75,11 +77,53 @@ def load_columns(listing: DataFrame, lines: DataFrame, quarters: list[dt.date],
         raise ValueError(f"no usable member for quarter(s) {', '.join(map(str, lacking))}")
     if refuse_repeated_keys and (twice := repeated_keys(lines, used).first()):
         raise ValueError(f"{twice['member']} holds bank {twice['CERT']} more than once")
-    cols = [c for c in wanted if c in present]
-    types = dict((r["column"], r["type"]) for r in rc.column_types(
-        rc.value_stats(used, lines).where(F.col("column").isin(cols))).collect())
-    layout = WideLayout(tuple(cols), tuple(types.get(c, "string") for c in cols))
-    return align(lines, used, layout, in_all=True).drop("quarter_end")
+    return narrow_rows(lines, used, [c for c in wanted if c in present])
+
+
+def suppliers(facts: DataFrame, columns: list[str]) -> DataFrame:
+    """``facts`` with ``n_members``, those of the quarter, and ``takes``: the columns
+    (by place in ``columns``) that come from the member, with their field positions.
+
+    A column comes from the first-listed member that has it. One that a quarter lacks
+    comes from its first member, at position 0, so that no place is left out.
+    """
+    has = facts.select("quarter_end", "archive", "member", "member_order",
+                       F.posexplode(F.transform(name_array(columns), lambda c: F.coalesce(
+                           F.array_position("header", c), F.lit(0)).cast("int"))).alias("place", "field"))
+    first = Window.partitionBy("quarter_end", "place").orderBy(F.col("field") == 0, "member_order", "member")
+    own = (has.withColumn("n", F.row_number().over(first)).where("n = 1").groupBy("archive", "member")
+              .agg(F.collect_list(F.struct("place", "field")).alias("takes")))
+    members = facts.groupBy("quarter_end").agg(F.count("*").alias("n_members"))
+    none = F.array().cast("array<struct<place:int,field:int>>")
+    return cut_lineage(facts.join(own, ["archive", "member"], "left").join(members, "quarter_end")
+                            .withColumn("takes", F.coalesce("takes", none)), "suppliers")
+
+
+def narrow_rows(lines: DataFrame, facts: DataFrame, columns: list[str]) -> DataFrame:
+    """The given columns of the banks that every member of their quarter holds.
+
+    The lines are read once, for a table with nothing but the fields wanted. It
+    settles the columns' types and is then aligned.
+    """
+    text = F.transform("takes", lambda t: F.struct(t["place"].alias("place"), F.when(
+        t["field"] > 0, F.try_element_at(F.col("fields"), t["field"])).alias("value")))
+    narrow = cut_lineage(rel.keyed_lines(lines, suppliers(facts, columns), ("quarter_end", "n_members", "takes"))
+                            .select("quarter_end", "n_members", "member", *KEY, text.alias("texts")), "narrow_lines")
+    v = F.col("value")
+    stats = narrow.select(F.inline("texts")).groupBy("place").agg(
+        F.bool_and(F.when(v.isNotNull(), is_bigint_text(v))).alias("_b"),
+        F.bool_and(F.when(v.isNotNull(), is_decimal_text(v))).alias("_d"), F.lit(0).alias("n_values"), F.lit(0).alias("n_null"))
+    types = {r["column"]: r["type"] for r in rc.column_types(
+        stats.withColumn("column", F.get(name_array(columns), F.col("place")))).collect()}
+    layout = WideLayout(tuple(columns), tuple(types.get(c, "string") for c in columns))
+    held = (narrow.where("CALLYMD is not null and CERT is not null").groupBy("quarter_end", "n_members", *KEY)
+                  .agg(F.collect_list(F.struct("member", "texts")).alias("found"))
+                  .withColumn("held", F.array_distinct(F.transform("found", lambda line: line["member"])))
+                  .where(F.size("held") == F.col("n_members")))
+    once = F.transform("held", lambda m: F.get(F.filter("found", lambda line: line["member"] == m), F.lit(0))["texts"])
+    placed = held.select(*KEY, F.array_sort(F.flatten(once)).alias("texts"))
+    return expand_values(placed.select(*KEY, *[typed_values("texts", layout, t).alias(f"v_{t}") for t in TYPE_GROUPS]),
+                         list(KEY), layout)
 
 
 def serve_requests(requests: DataFrame, listing: DataFrame, lines: DataFrame) -> DataFrame:
