@@ -34,16 +34,21 @@ def requested_columns(columns) -> list[str]:
     return out
 
 
-def lines_of(lines: DataFrame, listing: DataFrame, quarters: list[dt.date]) -> DataFrame:
-    """The lines of the source members of ``quarters``.
+def members_of(listing: DataFrame, quarters: list[dt.date]) -> DataFrame:
+    """The source members of ``quarters`` as a table of literals: a few rows a quarter."""
+    members = rel.source_members(rel.archive_manifest(listing)).where(F.col("quarter_end").isin(quarters))
+    return listing.sparkSession.createDataFrame(members.collect(), members.schema)
+
+
+def lines_of(lines: DataFrame, members: DataFrame) -> DataFrame:
+    """The lines of some members.
 
     Their few names are literals of the filter, which Parquet scans use to
     skip the files and row groups of other members.
     """
-    src = (rel.source_members(rel.archive_manifest(listing))
-              .where(F.col("quarter_end").isin(quarters)).select("archive", "member").collect())
-    return lines.where(F.col("member").isin(sorted({r["member"] for r in src}))
-                       & F.col("archive").isin(sorted({r["archive"] for r in src})))
+    names = members.select("archive", "member").collect()
+    return lines.where(F.col("member").isin(sorted({r["member"] for r in names}))
+                       & F.col("archive").isin(sorted({r["archive"] for r in names})))
 
 
 def repeated_keys(lines: DataFrame, facts: DataFrame) -> DataFrame:
@@ -64,8 +69,9 @@ def load_columns(listing: DataFrame, lines: DataFrame, quarters: list[dt.date],
     wanted = requested_columns(columns)
     if not wanted:
         raise ValueError("the request names no column besides the keys")
-    lines = lines_of(lines, listing, quarters)
-    facts = rel.source_facts(listing, lines, quarters)
+    members = members_of(listing, quarters)
+    lines = lines_of(lines, members)
+    facts = rel.settled_facts(lines, members)
     wanted_arr = F.array(*[F.lit(c) for c in wanted])
     used = facts.where(F.array_contains("header", "CERT") & F.array_contains("header", "CALLYMD")
                        & (F.size(F.array_intersect("header", wanted_arr)) > 0))
