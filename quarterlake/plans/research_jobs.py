@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterlake.operators import bank_sketches, merger_screen as screen, takeovers
+from quarterlake.operators import bank_sketches, merger_screen as screen, peers, regression, takeovers
 from quarterlake.session import cut_lineage, work_dir
 from quarterlake.sources.tables import MERGERS, read_panel, read_table
 
@@ -38,6 +38,16 @@ def common_banks(spark: SparkSession, root: str, store: str | None = None) -> Da
     return bank_sketches.common_banks(bank_sketches.add_quarter_sketches(read_panel(spark, root), store))
 
 
+def peer_ranks(spark: SparkSession, root: str) -> DataFrame:
+    """How profitable each bank is among banks of similar size in the same quarter."""
+    return peers.peer_ranks(read_panel(spark, root))
+
+
+def profitability_regression(spark: SparkSession, root: str) -> DataFrame:
+    """How size and capital go with the return on assets, within banks and quarters."""
+    return regression.profitability_regression(read_panel(spark, root))
+
+
 BANK_SUCCESSORS_SQL = """
 WITH RECURSIVE walk(CERT, goal, steps, seen) AS (
   SELECT CERT, ACQCERT, CAST(1 AS BIGINT), [CERT] FROM mergers WHERE ACQCERT IS NOT NULL
@@ -80,3 +90,13 @@ n AS (SELECT a.CALLYMD AS x, b.CALLYMD AS y, count(*) AS n FROM p a JOIN p b ON
 SELECT a.CALLYMD AS QUARTER_A, b.CALLYMD AS QUARTER_B, CAST(coalesce(n, 0) AS DOUBLE) AS COMMON
 FROM q a JOIN q b ON a.CALLYMD < b.CALLYMD LEFT JOIN n ON x = a.CALLYMD AND y = b.CALLYMD
 """
+
+PEER_RANKS_SQL = """
+WITH p AS (SELECT DISTINCT CALLYMD, CERT, ASSET, ROA, ROE, NIMY FROM bank_panel WHERE ASSET > 0)
+SELECT a.CALLYMD, a.CERT, count(b.CERT) AS N_PEERS,
+       100 * avg(CASE WHEN b.ROA < a.ROA THEN 1.0 WHEN b.ROA = a.ROA THEN 0.5 WHEN b.ROA > a.ROA THEN 0 END) AS ROA_RANK,
+       100 * avg(CASE WHEN b.ROE < a.ROE THEN 1.0 WHEN b.ROE = a.ROE THEN 0.5 WHEN b.ROE > a.ROE THEN 0 END) AS ROE_RANK,
+       100 * avg(CASE WHEN b.NIMY < a.NIMY THEN 1.0 WHEN b.NIMY = a.NIMY THEN 0.5 WHEN b.NIMY > a.NIMY THEN 0 END) AS NIMY_RANK
+FROM p a LEFT JOIN p b ON a.CALLYMD = b.CALLYMD AND a.CERT != b.CERT AND 2 * b.ASSET >= a.ASSET AND b.ASSET <= 2 * a.ASSET
+GROUP BY 1, 2
+"""
