@@ -24,7 +24,7 @@ from quarterlake.session import cut_lineage, work_dir
 from quarterlake.sources import panel_store as ps
 from quarterlake.sources import release as rel
 from quarterlake.sources import archives
-from quarterlake.sources.results import publish
+from quarterlake.sources.results import publish, result_folder
 from quarterlake.sources.tables import (RELEASE_LINES, RELEASE_MEMBERS, WIDE_LINES,
                                         WIDE_MEMBERS, read_panel, read_table)
 
@@ -226,7 +226,7 @@ def deposit_hhi_extended(spark: SparkSession, root: str) -> DataFrame:
 def ownership_changes_extended(spark: SparkSession, root: str) -> DataFrame:
     name = "ownership_changes_extended"
     changes = ownership.ownership_changes(extended_panel(spark, root))
-    return publish(changes, work_dir(spark, name), name).orderBy("CALLYMD", "CERT")
+    return publish(changes, result_folder(spark, name), name).orderBy("CALLYMD", "CERT")
 
 
 def archive_quality(listing: DataFrame, lines: DataFrame, stored: DataFrame) -> DataFrame:

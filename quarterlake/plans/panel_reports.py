@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quarterlake.operators import concentration, coverage, income, ownership, summary
 from quarterlake.session import work_dir
-from quarterlake.sources.results import publish
+from quarterlake.sources.results import publish, result_folder
 from quarterlake.sources.tables import read_panel
 
 
@@ -49,7 +49,7 @@ def ownership_changes(spark: SparkSession, root: str, folder: str | None = None,
     """Ownership changes in order, published as the view ``name``, whose
     earlier result they replace; the files go below ``folder``."""
     changes = ownership.ownership_changes(read_panel(spark, root))
-    return (publish(changes, folder or work_dir(spark, name), name)
+    return (publish(changes, folder or result_folder(spark, name), name)
             .orderBy("CALLYMD", "CERT"))
 
 

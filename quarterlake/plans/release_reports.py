@@ -18,7 +18,7 @@ from quarterlake.operators import restatements
 from quarterlake.operators.calendar import panel_quarters
 from quarterlake.session import work_dir
 from quarterlake.sources import release as rel
-from quarterlake.sources.results import publish
+from quarterlake.sources.results import publish, result_folder
 from quarterlake.sources.tables import (RELEASE_LINES, RELEASE_MEMBERS, read_panel,
                                         read_table)
 
@@ -52,7 +52,7 @@ def restated_values(spark: SparkSession, root: str) -> DataFrame:
     Keys that could not be compared are published as the view ``unmatched_keys``.
     """
     matched = restatements.matched_copies(_listing(spark, root), _lines(spark, root))
-    publish(restatements.unmatched_keys(matched), work_dir(spark, "unmatched_keys"), "unmatched_keys")
+    publish(restatements.unmatched_keys(matched), result_folder(spark, "unmatched_keys"), "unmatched_keys")
     return restatements.restated_values(matched)
 
 

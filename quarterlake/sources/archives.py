@@ -30,7 +30,7 @@ LINES_SCHEMA = "archive string, member string, line_no bigint, line binary"
 BATCH_LINES = 8192
 
 
-def _open(path: str):
+def open_archive(path: str):
     fs, inner = pafs.FileSystem.from_uri(path)
     return fs.open_input_file(inner)
 
@@ -39,7 +39,7 @@ def _list_members(batches):
     for batch in batches:
         for path in batch.column("path").to_pylist():
             name = posixpath.basename(path)
-            with _open(path) as fh, zipfile.ZipFile(fh) as zf:
+            with open_archive(path) as fh, zipfile.ZipFile(fh) as zf:
                 infos = zf.infolist()
                 yield pa.RecordBatch.from_pydict({
                     "archive": [name] * len(infos),
@@ -52,7 +52,7 @@ def _list_members(batches):
                                      ("path", pa.string())]))
 
 
-def _member_lines(batches):
+def member_lines(batches):
     schema = pa.schema([("archive", pa.string()), ("member", pa.string()),
                         ("line_no", pa.int64()), ("line", pa.binary())])
     for batch in batches:
@@ -60,7 +60,7 @@ def _member_lines(batches):
         for r in rows:
             if r["member"].endswith("/"):
                 continue
-            with _open(r["path"]) as fh, zipfile.ZipFile(fh) as zf, zf.open(r["member"]) as m:
+            with open_archive(r["path"]) as fh, zipfile.ZipFile(fh) as zf, zf.open(r["member"]) as m:
                 buf, n, pending = [], 0, b""
                 for chunk in iter(lambda: m.read(1 << 20), b""):
                     parts = (pending + chunk).split(b"\n")
@@ -104,7 +104,7 @@ def read_lines(listing: DataFrame, members: DataFrame | None = None,
     listing = listing.where(~F.col("member").endswith("/"))
     return (listing.select("archive", "member", "path")
                    .repartition(n_tasks or max(1, listing.count()), "archive", "member")
-                   .mapInArrow(_member_lines, LINES_SCHEMA))
+                   .mapInArrow(member_lines, LINES_SCHEMA))
 
 
 def read_release(spark: SparkSession, folder: str, pattern: str = "ris*.zip",

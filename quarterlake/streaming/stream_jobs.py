@@ -41,12 +41,14 @@ from quarterlake.functions.ids import bhc_id
 from quarterlake.operators import append, ownership, summary
 from quarterlake.operators.concentration import DEFAULT_CUTOFF
 from quarterlake.operators.export import keyed_rows, quarter_checks
-from quarterlake.session import work_dir
+from quarterlake.session import cut_lineage, work_dir
 from quarterlake.sources import panel_store as ps
 from quarterlake.sources import release as rel
+from quarterlake.sources.archives import read_listing
 from quarterlake.sources.results import publish
 from quarterlake.sources.tables import (BANK_PANEL, FTS_BATCHES, RELEASE_LINES,
                                         RELEASE_MEMBERS, read_panel, read_table)
+from quarterlake.sources.zip_source import ReleaseZips
 
 
 def table_stream(spark: SparkSession, folder: str, name: str,
@@ -327,6 +329,27 @@ def panel_ingest_stream(lines: DataFrame, listing: DataFrame, stored: DataFrame,
     return result
 
 
+def zip_folder_stream(spark: SparkSession, folder: str, store: str, out: str) -> DataFrame:
+    """Export the quarters of release archives as these arrive in ``folder``.
+
+    An archive arrives whole, so the quarters it brings are written at once. A run
+    takes the archives that are new since the last one with the same ``out``, or were
+    replaced, and gives the store's rows. Quarters that the store has stay as they are,
+    also if a run is repeated after a failure; ``refresh_panel`` brings restated ones up to date.
+    """
+    from quarterlake.plans.export_jobs import build_panel
+    spark.dataSource.register(ReleaseZips)
+    lines = spark.readStream.format(ReleaseZips.name()).load(folder)
+
+    def export(batch: DataFrame, epoch_id: int) -> None:
+        arrived = cut_lineage(batch, "arrived_lines")
+        listing = read_listing(spark, folder).join(arrived.select("archive").distinct(), "archive", "left_semi")
+        build_panel(cut_lineage(listing.drop("path"), "listing"), arrived, None, store)
+    _run(lines.writeStream.foreachBatch(export), f"{out}/_checkpoints/zips")
+    result = ps.read_store(spark, store)
+    return spark.createDataFrame([], "CALLYMD date, CERT bigint") if result is None else result
+
+
 # Jobs over a data set folder -----------------------------------------------
 
 def stream_industry_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -2,10 +2,14 @@
 
 import datetime as dt
 import os
+import shutil
 import zipfile
 from collections import defaultdict
 
+from quarterlake.plans import export_jobs
 from quarterlake.sources.archives import read_release
+from quarterlake.sources.zip_source import ReleaseZips
+from quarterlake.streaming.stream_jobs import zip_folder_stream
 
 
 def _write_archives(spark, src_root, folder):
@@ -60,3 +64,42 @@ def test_build_from_archives_equals_build_from_tables(spark, odd, tmp_path):
     key = lambda df: sorted(tuple(str(v) for v in r) for r in df.collect())
     assert from_zip.columns == from_tables.columns
     assert key(from_zip) == key(from_tables)
+
+
+def test_zip_source_reads_what_filters_leave(spark, odd, tmp_path):
+    _write_archives(spark, odd, str(tmp_path))
+    _, lines = read_release(spark, str(tmp_path))
+    spark.dataSource.register(ReleaseZips)
+    rows = lambda df: sorted((r.archive, r.member, r.line_no, bytes(r.line)) for r in df.collect())
+    wanted = rows(lines)
+    assert rows(spark.read.format("release_zips").load(str(tmp_path))) == wanted
+    archive, member = wanted[len(wanted) // 2][:2]
+    (tmp_path / "ris_broken.zip").write_bytes(b"no archive")  # made up: opening it would fail
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    try:
+        source = spark.read.format("release_zips").option("pushdown", "true").load(str(tmp_path))
+        for test, kept in ((f"archive = '{archive}' and member = '{member}'", lambda r: r[:2] == (archive, member)),
+                           (f"archive in ('{archive}', 'x') and line_no < 3", lambda r: r[0] == archive and r[2] < 3),
+                           (f"archive = '{archive}' and member like '%.csv'", lambda r: r[0] == archive and r[1].endswith(".csv")),
+                           ("archive = 'none'", lambda r: False)):
+            assert rows(source.where(test)) == [r for r in wanted if kept(r)], test
+    finally:
+        spark.conf.unset("spark.sql.python.filterPushdown.enabled")
+
+
+def test_quarters_are_exported_as_archives_arrive(spark, odd, tmp_path):
+    zips, folder = tmp_path / "zips", tmp_path / "arrived"
+    zips.mkdir(), folder.mkdir()
+    _write_archives(spark, odd, str(zips))
+    stream = lambda: zip_folder_stream(spark, str(folder), str(tmp_path / "store"), str(tmp_path / "out"))
+    rows = lambda df: sorted(tuple(str(r[c]) for c in sorted(df.columns)) for r in df.collect())
+    assert stream().count() == 0
+    arrived = []
+    for archive in sorted(zips.glob("ris*.zip"), reverse=True)[:2]:
+        shutil.copy(archive, folder)
+        arrived.append(stream().select("CALLYMD").distinct().count())
+    assert 0 < arrived[0] <= arrived[1]
+    assert rows(stream()) == rows(stream())
+    once = tmp_path / "once"
+    whole = zip_folder_stream(spark, str(zips), str(once), str(tmp_path / "out2"))
+    assert rows(whole) == rows(export_jobs.export_zip_folder(spark, str(zips), str(tmp_path / "other")).written)
