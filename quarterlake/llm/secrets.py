@@ -2,13 +2,14 @@
 
 Strict patterns find assignments to names like password, access keys and long
 hexadecimal numbers. The random field tags tokens as the beginning or inside of
-a secret, or outside, by their shape, the words before them and what kind of
-text they are in. It learns from the strict finds in a sample of documents and
-adds secrets that look alike but match no pattern.
+a secret, or outside, by their shape, the words around them and what kind of
+text they are in. It learns from the strict finds in a sample of documents, and
+from ordinary numbers and words there, and adds secrets that match no pattern.
 
 A secret has no white space, which is always outside. The best tags of a whole
 text are therefore those of each run between white space on its own, and runs
-that look the same in the same surroundings are tagged only once.
+that look the same in the same surroundings are tagged only once. Runs that hold
+no secret whatever the words around them are passed over.
 """
 
 from __future__ import annotations
@@ -17,13 +18,13 @@ import re
 from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from heapq import nsmallest
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 KINDS = ["assign", "access", "hex"]
@@ -39,7 +40,11 @@ SECRET_WORDS = {"access", "api", "apikey", "auth", "aws", "bearer", "client", "c
                 "passphrase", "passwd", "password", "private", "pwd", "secret", "session", "token"}
 #: Signs after which another name and value begin.
 FIELD_ENDS = {",", ";", "&"}
+#: Feature numbers of tokens; those of the words around a run follow.
 FEATURES = 1 << 12
+#: Words count as features if they stand beside this share of the secrets or of the other
+#: examples, so there are at most a few hundred.
+WORD_SHARE = 0.01
 #: Tokens of a training example; longer runs give several.
 TRAINED_TOKENS = 16
 #: Runs whose tags a Python worker remembers, and their longest length.
@@ -47,6 +52,8 @@ REMEMBERED, REMEMBERED_LENGTH = 200_000, 40
 
 _RUN = re.compile(r"\S+")
 _SIGNIFICANT = re.compile(r"[A-Za-z0-9]")
+_DIGIT = re.compile("[0-9]")
+_LAST_WORD, _FIRST_WORD = re.compile(r"([A-Za-z]+)[^A-Za-z]*\Z"), re.compile("[A-Za-z]+")
 _TOKEN = re.compile(r"[A-Za-z0-9]+|[^A-Za-z0-9]")
 #: A secret word, and what follows it up to the second word after it.
 _NEAR = re.compile(rf"(?i:(?<![a-z])(?:{'|'.join(sorted(SECRET_WORDS))})(?![a-z]))"
@@ -125,6 +132,16 @@ def token_features(run: str, named: bool, file: str) -> tuple[list[tuple[int, in
     return [(a, b) for a, b, _ in tokens], found
 
 
+def words_around(text: str, start: int, end: int) -> tuple[str, str]:
+    """The last word before a run and the first after it, up to 40 characters away."""
+    before, after = _LAST_WORD.search(text[max(start - 40, 0):start]), _FIRST_WORD.search(text, end, end + 40)
+    return f"before {before[1].lower()}" if before else "", f"after {after[0].lower()}" if after else ""
+
+
+def _word_numbers(around: tuple[str, str], words: frozenset[str]) -> tuple[int, ...]:
+    return tuple(FEATURES + crc32(w.encode()) % FEATURES for w in around if w in words)
+
+
 def file_kind(text: str) -> str:
     """Code, settings or prose, by the signs that end lines or stand between words."""
     signs = sum(map(text.count, "{};="))
@@ -138,55 +155,60 @@ def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
 
 @dataclass
 class SecretTagger:
-    """weights: by feature and tag; moves: by tag and next tag. A run is entered from
-    outside, and a secret has a beginning."""
+    """weights: by feature and tag; moves: by tag and next tag; words: those that are
+    features, as words_around gives them. A run is entered from outside, and a secret
+    has a beginning."""
 
     weights: np.ndarray
     moves: np.ndarray
-    known: dict[tuple[str, bool, str], list[tuple[int, int]]] = field(default_factory=dict, repr=False)
+    words: frozenset[str] = frozenset()
+    known: dict[tuple[str, bool, str, tuple[int, ...] | None], list[tuple[int, int]]] = field(default_factory=dict, repr=False)
     quiet: dict[str, set[str]] = field(default_factory=dict, repr=False)
 
     @classmethod
     def fit(cls, sequences: list[tuple[list[list[int]], list[int]]], rounds: int = 80,
-            counts: list[int] | None = None) -> "SecretTagger":
+            counts: list[int] | None = None, words: frozenset[str] = frozenset()) -> "SecretTagger":
         """Maximise the likelihood of tagged token sequences, all at once, by adaptive
         gradient steps with expected counts from the forward-backward algorithm.
         counts: how often each sequence comes, once if not given."""
-        model = cls(np.zeros((FEATURES, 3)), np.zeros((3, 3)))
-        model.weights[:, _OUTSIDE] = 0.01
+        model = cls(np.zeros((2 * FEATURES, 3)), np.zeros((3, 3)), words)
+        model.weights[:FEATURES, _OUTSIDE] = 0.01
         if not sequences:
             return model
-        size, longest = len(sequences), max(len(tags) for _, tags in sequences)
-        width = max(len(f) for own, _ in sequences for f in own)
-        feature, real = np.zeros((size, longest, width), "int64"), np.zeros((size, longest, width), bool)
-        truth, there = np.zeros((size, longest, 3)), np.zeros((size, longest), bool)
-        for s, (own, tags) in enumerate(sequences):
-            for t, (numbers, tag) in enumerate(zip(own, tags)):
-                feature[s, t, :len(numbers)], real[s, t, :len(numbers)] = numbers, True
-                truth[s, t, tag], there[s, t] = 1, True
-        times = np.ones(size) if counts is None else np.array(counts, float)
+        times = np.ones(len(sequences)) if counts is None else np.array(counts, float)
+        order = sorted(range(len(sequences)), key=lambda s: -len(sequences[s][1]))
+        sequences, times = [sequences[s] for s in order], times[order]
+        lengths = np.array([len(tags) for _, tags in sequences])
+        there = np.arange(lengths[0]) < lengths[:, None]
+        longer = there.sum(axis=0)  # how many sequences, from the first, have a token at a place
+        numbers = [own for features, _ in sequences for own in features]
+        feature = np.full((len(numbers), max(map(len, numbers))), len(model.weights))  # a row of zeros fills up
+        for row, own in zip(feature, numbers):
+            row[:len(own)] = own
+        truth = np.zeros((*there.shape, 3))
+        truth[there] = np.eye(3)[[tag for _, tags in sequences for tag in tags]]
         moved = np.einsum("s,sta,stb->ab", times, truth[:, :-1], truth[:, 1:])
         moved[_OUTSIDE] += times @ truth[:, 0]
         square_w, square_m = np.full_like(model.weights, 1e-6), np.full_like(model.moves, 1e-6)
+        local, ahead, back = np.zeros_like(truth), np.zeros_like(truth), np.zeros_like(truth)
         for _ in range(rounds):
-            local = (model.weights[feature] * real[..., None]).sum(axis=2)
+            local[there] = np.vstack([model.weights, np.zeros(3)])[feature].sum(axis=1)
             moves = model._allowed()
-            ahead, back = np.zeros_like(local), np.zeros_like(local)
             ahead[:, 0] = local[:, 0] + moves[_OUTSIDE]
-            for t in range(1, longest):
-                step = local[:, t] + _log_sum(ahead[:, t - 1, :, None] + moves, 1)
-                ahead[:, t] = np.where(there[:, t, None], step, ahead[:, t - 1])
-            for t in range(longest - 2, -1, -1):
-                step = _log_sum(moves + (local[:, t + 1] + back[:, t + 1])[:, None, :], 2)
-                back[:, t] = np.where(there[:, t + 1, None], step, 0)
-            total = _log_sum(ahead[:, -1], 1)
-            chance = np.exp(ahead + back - total[:, None, None]) * there[..., None]
-            pair = np.exp(ahead[:, :-1, :, None] + moves + (local + back)[:, 1:, None, :]
-                          - total[:, None, None, None]) * there[:, 1:, None, None]
-            slope_w = -1e-3 * model.weights
-            np.add.at(slope_w, feature[real], np.repeat(((truth - chance) * times[:, None, None])[:, :, None], width, axis=2)[real])
-            slope_m = moved - np.einsum("s,stab->ab", times, pair) - 1e-3 * model.moves
+            for t, n in enumerate(longer[1:], 1):
+                ahead[:n, t] = local[:n, t] + _log_sum(ahead[:n, t - 1, :, None] + moves, 1)
+            total = _log_sum(ahead[np.arange(len(lengths)), lengths - 1], 1)
+            slope_m = moved - 1e-3 * model.moves
+            for t, n in reversed([*enumerate(longer)][1:]):
+                ways = moves + (local[:n, t] + back[:n, t])[:, None, :]
+                back[:n, t - 1] = _log_sum(ways, 2)
+                chance = np.exp(ahead[:n, t - 1, :, None] + ways - total[:n, None, None])
+                slope_m -= np.einsum("s,sab->ab", times[:n], chance)
+            chance = np.exp(ahead + back - total[:, None, None])
             slope_m[_OUTSIDE] -= times @ chance[:, 0]
+            missing = ((truth - chance) * times[:, None, None])[there]
+            slope_w = np.column_stack([np.bincount(feature.ravel(), np.repeat(m, feature.shape[1]), len(model.weights) + 1)[:-1]
+                                       for m in missing.T]) - 1e-3 * model.weights
             for value, slope, square in ((model.weights, slope_w, square_w), (model.moves, slope_m, square_m)):
                 square += slope ** 2
                 value += 0.5 * slope / np.sqrt(square)
@@ -197,11 +219,22 @@ class SecretTagger:
         moves[_OUTSIDE, _INSIDE] = -1e3
         return moves
 
-    def tag(self, features: list[list[int]]) -> list[int]:
-        """The most likely tags of a token sequence (Viterbi)."""
+    @cached_property
+    def favour(self) -> np.ndarray:
+        """By tag, the most that any two words around a run can add to a token's score,
+        measured from that of outside."""
+        best = np.zeros(3)
+        for side in ("before", "after"):
+            own = self.weights[[n for w in self.words if w.startswith(side) for n in _word_numbers((w, ""), self.words)]]
+            best += (own - own[:, [_OUTSIDE]]).max(axis=0, initial=0)
+        return best
+
+    def tag(self, features: list[list[int]], around: np.ndarray | float = 0.0) -> list[int]:
+        """The most likely tags of a token sequence (Viterbi). around: by tag, what the
+        words around it add to the score of each token."""
         moves, best, came = self._allowed(), None, []
         for numbers in features:
-            local = self.weights[numbers].sum(axis=0)
+            local = self.weights[numbers].sum(axis=0) + around
             if best is None:
                 best = local + moves[_OUTSIDE]
                 continue
@@ -213,14 +246,16 @@ class SecretTagger:
             tags.append(int(step[tags[-1]]))
         return tags[::-1]
 
-    def _run_spans(self, run: str, named: bool, file: str) -> list[tuple[int, int]]:
-        """Places of the secrets in a run of an outline."""
+    def _run_spans(self, run: str, named: bool, file: str, around: tuple[int, ...] | None) -> list[tuple[int, int]]:
+        """Places of the secrets in a run of an outline. around: the features of the words
+        around it, or None for the most favourable ones."""
         run = _NOT_HEX.sub(lambda token: token[0].translate(_PLAIN), run)
-        if (run, named, file) in self.known:
-            return self.known[run, named, file]
+        if (run, named, file, around) in self.known:
+            return self.known[run, named, file, around]
         places, features = token_features(run, named, file)
+        added = self.favour if around is None else self.weights[list(around)].sum(axis=0)
         found, opened = [], None
-        for (a, b), tag in [*zip(places, self.tag(features)), ((0, 0), _OUTSIDE)]:
+        for (a, b), tag in [*zip(places, self.tag(features, added)), ((0, 0), _OUTSIDE)]:
             if opened and tag != _INSIDE:
                 if _SIGNIFICANT.search(run, *opened):
                     found.append(opened)
@@ -230,16 +265,17 @@ class SecretTagger:
         if len(run) <= REMEMBERED_LENGTH:
             if len(self.known) >= REMEMBERED:
                 self.known.clear()
-            self.known[run, named, file] = found
+            self.known[run, named, file, around] = found
         return found
 
     def spans(self, text: str, strict: list[Span]) -> list[Span]:
         """Secrets that the tags add to the strict finds, which they don't overlap."""
         file, words = file_kind(text), secret_words(text)
         named, alike = named_places(text, words), outline(text, words)
-        quiet = self.quiet.setdefault(file, set())  # runs without secrets, unless a secret word comes before
+        # Runs without secrets whatever the words around them, unless a secret word comes before.
+        quiet = self.quiet.setdefault(file, set())
         new = set(alike.split()) - quiet
-        telling = {run for run in new if self._run_spans(run, False, file)}
+        telling = {run for run in new if self._run_spans(run, False, file, None)}
         if len(quiet) >= REMEMBERED:
             quiet.clear()
         quiet.update(run for run in new - telling if len(run) <= REMEMBERED_LENGTH)
@@ -249,7 +285,8 @@ class SecretTagger:
         for match in _RUN.finditer(alike):
             start = match.start()
             if start in named or match[0] in telling:
-                added += [(start + a, start + b) for a, b in self._run_spans(match[0], start in named, file)]
+                around = _word_numbers(words_around(text, *match.span()), self.words)
+                added += [(start + a, start + b) for a, b in self._run_spans(match[0], start in named, file, around)]
         return [(a, b, _kind(text[a:b])) for a, b in _apart(added, strict)]
 
 
@@ -272,18 +309,30 @@ def _mixed(place: int) -> int:
     return place * 0x9E3779B1 % (1 << 32)
 
 
-def examples(text: str, most: int) -> list[tuple[list[list[int]], list[int]]]:
-    """Features and tags, as the strict patterns have them, of up to `most` pieces of
-    runs: those with secrets first, then others, chosen by a hash of their place."""
+def _chosen_runs(text: str, most: int) -> tuple[list[tuple[int, int]], list[tuple[int, int, bool]]]:
+    """Places of the values that strict patterns find, and up to `most` runs with whether
+    they hold any: those that do first, then as many as half of `most` with digits, then
+    others, chosen by a hash of their place."""
     values = sorted([m.span(2) for m in _ASSIGN.finditer(text) if len(m[2]) >= 12]
                     + [(a, b) for a, b, kind in strict_spans(text) if kind != "assign"])
     places = [m.span() for m in _RUN.finditer(text)]
-    ends = [b for _, b in places]
+    ends, mixed = [b for _, b in places], lambda k: _mixed(places[k][0])
     secret = {bisect_right(ends, a) for a, _ in values}
-    chosen = nsmallest(most, range(len(places)), key=lambda k: (k not in secret, _mixed(places[k][0])))
+    digits = {bisect_right(ends, m.start()) for m in _DIGIT.finditer(text)} - secret
+    numbers = set(nsmallest(most // 2, digits, key=mixed))
+    chosen = nsmallest(most, range(len(places)), key=lambda k: (k not in secret, k not in numbers, mixed(k)))
+    return values, [(*places[k], k in secret) for k in sorted(chosen)]
+
+
+def examples(text: str, most: int, words: frozenset[str] = frozenset()) -> list[tuple[list[list[int]], list[int]]]:
+    """Features and tags, as the strict patterns have them, of up to `most` pieces of runs.
+    words: those around a run that are features."""
+    values, runs = _chosen_runs(text, most)
     file, named, found = file_kind(text), named_places(text, secret_words(text)), []
-    for start, end in map(places.__getitem__, sorted(chosen)):
+    for start, end, _ in runs:
         tokens, features = token_features(text[start:end], start in named, file)
+        around = _word_numbers(words_around(text, start, end), words)
+        features = [[*own, *around] for own in features]
         tags, k = [], 0
         for a, b in tokens:
             while k < len(values) and values[k][1] <= start + a:
@@ -306,14 +355,26 @@ def fit_tagger(docs: DataFrame, sample: int = 20_000, per_doc: int = 10) -> Secr
     share = min(1.0, sample / max(docs.count(), 1))
     chosen = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
 
+    def neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            found = [(word, secret) for t in rows.text if t for a, b, secret in _chosen_runs(t, per_doc)[1]
+                     for word in words_around(t, a, b)]
+            yield pd.DataFrame(found, columns=["word", "secret"])
+
+    beside = chosen.select("text").mapInPandas(neighbours, "word string, secret boolean").groupBy("secret", "word").count()
+    # Every run has two entries, one for each side.
+    share = 2 * F.col("count") / F.sum("count").over(Window.partitionBy("secret"))
+    words = frozenset(r.word for r in beside.withColumn("share", share).where(
+        (F.col("word") != "") & (F.col("share") >= WORD_SHARE)).select("word").distinct().collect())
+
     def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            found = [example for t in rows.text if t for example in examples(t, per_doc)]
+            found = [example for t in rows.text if t for example in examples(t, per_doc, words)]
             yield pd.DataFrame({"features": [f for f, _ in found], "tags": [t for _, t in found]}, dtype="object")
 
     rows = sorted(chosen.select("text").mapInPandas(collect, "features array<array<int>>, tags array<int>")
                   .groupBy("features", "tags").count().collect())
-    return SecretTagger.fit([(r["features"], r["tags"]) for r in rows], counts=[r["count"] for r in rows])
+    return SecretTagger.fit([(r["features"], r["tags"]) for r in rows], counts=[r["count"] for r in rows], words=words)
 
 
 def find_secrets(docs: DataFrame, tagger: SecretTagger | None = None) -> DataFrame:

@@ -5,12 +5,13 @@ All names, numbers and passwords here are made up for the tests."""
 import random
 import re
 from html import unescape
+from itertools import product
 
 import numpy as np
 
 from quarterlake.llm.html_text import align, extract_text, page_wrapper
 from quarterlake.llm.personal_data import find_personal_data, mask_personal_data
-from quarterlake.llm.secrets import SecretTagger, examples, find_secrets, fit_tagger, strict_spans
+from quarterlake.llm.secrets import SecretTagger, _word_numbers, examples, find_secrets, fit_tagger, strict_spans
 from quarterlake.llm.vector_search import index_vectors, search
 
 PERSONAL = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -101,6 +102,51 @@ def test_tagger_reads_every_run():
     assert added("no more than a few common words, 12.5% of them in 2023") == []
 
 
+def test_tags_are_the_best_of_all():
+    draw = np.random.default_rng(8)
+    tagger = SecretTagger(draw.normal(size=(40, 3)), draw.normal(size=(3, 3)))
+    for size in range(1, 7):
+        features = draw.integers(0, 40, (size, 4)).tolist()
+
+        def score(tags):
+            if any(b == 1 and a == 2 for a, b in zip((2, *tags), tags)):
+                return -np.inf  # no secret goes on that hasn't begun
+            return sum(tagger.weights[f, tag].sum() for f, tag in zip(features, tags)) \
+                + sum(tagger.moves[a, b] for a, b in zip((2, *tags), tags))
+        assert tuple(tagger.tag(features)) == max(product(range(3), repeat=size), key=score)
+
+
+def test_training_raises_the_likelihood_of_the_given_tags():
+    draw = np.random.default_rng(9)
+    sequences = [(draw.integers(0, 30, (n, 3)).tolist(), [2, 0, 1, 2, 0][:n]) for n in (1, 2, 3, 5, 4, 5)]
+    tagger = SecretTagger.fit(sequences, counts=[3, 1, 2, 1, 1, 4])
+    assert all(tagger.tag(features) == tags for features, tags in sequences)
+
+
+def test_words_around_a_run_tell_secrets_from_other_numbers(spark):
+    draw = random.Random(10)
+    number = lambda: "".join(draw.choices("0123456789", k=4)) + "-" + "".join(draw.choices("0123456789", k=4))
+    code = lambda: "".join(draw.choices("0123456789abcdef", k=16))
+    rows = [(k, f"please unlock {code()} today, call {number()} or order {number()} soon") for k in range(400)]
+    tagger = fit_tagger(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {"before unlock", "before call", "after today"} <= tagger.words
+    added = lambda text: [text[a:b] for a, b, _ in tagger.spans(text, strict_spans(text))]
+    assert added("please unlock 12ab34cd56ef today") == ["12ab34cd56ef"]
+    assert added("please call 5551-3824 or order 5551-3824 soon") == []
+    # Passing over runs never hides one that the tags of the whole text have.
+    for word in ("unlock", "call", "order", "other"):
+        for run in ("12ab34cd56ef", "5551-3824", "5551382455", "words", "a1b2c3"):
+            around = _word_numbers((f"before {word}", "after today"), tagger.words)
+            assert not tagger._run_spans(run, False, "prose", around) or tagger._run_spans(run, False, "prose", None)
+
+
+def test_phone_numbers_are_no_secrets(spark, documents):
+    texts = {r.doc_id: r.text for r in documents.collect()}
+    for row in find_secrets(documents).collect():
+        for s in row.secret_spans:
+            assert s.strict or not re.search(r"\+[0-9 ()-]*$", texts[row.doc_id][:s.start])
+
+
 def test_examples_are_spread_over_a_text():
     text = " ".join(f"n{k}" for k in range(500)) + " x" * 20 + " password=abcdef012345 " + "a,b;" * 50 + "token=abcdef543210"
     tags = [tags for _, tags in examples(text, 10)]
