@@ -53,7 +53,7 @@ REMEMBERED, REMEMBERED_LENGTH = 200_000, 40
 _RUN = re.compile(r"\S+")
 _SIGNIFICANT = re.compile(r"[A-Za-z0-9]")
 _DIGIT = re.compile("[0-9]")
-_LAST_WORD, _FIRST_WORD = re.compile(r"([A-Za-z]+)[^A-Za-z]*\Z"), re.compile("[A-Za-z]+")
+_LAST_WORD, _FIRST_WORD = re.compile(r"(?<![A-Za-z])([A-Za-z]+)[^A-Za-z]*\Z"), re.compile("[A-Za-z]+")
 _TOKEN = re.compile(r"[A-Za-z0-9]+|[^A-Za-z0-9]")
 #: A secret word, and what follows it up to the second word after it.
 _NEAR = re.compile(rf"(?i:(?<![a-z])(?:{'|'.join(sorted(SECRET_WORDS))})(?![a-z]))"
@@ -134,7 +134,7 @@ def token_features(run: str, named: bool, file: str) -> tuple[list[tuple[int, in
 
 def words_around(text: str, start: int, end: int) -> tuple[str, str]:
     """The last word before a run and the first after it, up to 40 characters away."""
-    before, after = _LAST_WORD.search(text[max(start - 40, 0):start]), _FIRST_WORD.search(text, end, end + 40)
+    before, after = _LAST_WORD.search(text, max(start - 40, 0), start), _FIRST_WORD.search(text, end, end + 40)
     return f"before {before[1].lower()}" if before else "", f"after {after[0].lower()}" if after else ""
 
 
@@ -190,6 +190,8 @@ class SecretTagger:
         moved = np.einsum("s,sta,stb->ab", times, truth[:, :-1], truth[:, 1:])
         moved[_OUTSIDE] += times @ truth[:, 0]
         square_w, square_m = np.full_like(model.weights, 1e-6), np.full_like(model.moves, 1e-6)
+        # Words beside few examples count little.
+        held = np.where(np.arange(len(model.weights)) < FEATURES, 1e-3, 10.0)[:, None]
         local, ahead, back = np.zeros_like(truth), np.zeros_like(truth), np.zeros_like(truth)
         for _ in range(rounds):
             local[there] = np.vstack([model.weights, np.zeros(3)])[feature].sum(axis=1)
@@ -208,7 +210,7 @@ class SecretTagger:
             slope_m[_OUTSIDE] -= times @ chance[:, 0]
             missing = ((truth - chance) * times[:, None, None])[there]
             slope_w = np.column_stack([np.bincount(feature.ravel(), np.repeat(m, feature.shape[1]), len(model.weights) + 1)[:-1]
-                                       for m in missing.T]) - 1e-3 * model.weights
+                                       for m in missing.T]) - held * model.weights
             for value, slope, square in ((model.weights, slope_w, square_w), (model.moves, slope_m, square_m)):
                 square += slope ** 2
                 value += 0.5 * slope / np.sqrt(square)
@@ -222,10 +224,12 @@ class SecretTagger:
     @cached_property
     def favour(self) -> np.ndarray:
         """By tag, the most that any two words around a run can add to a token's score,
-        measured from that of outside."""
+        measured from that of outside. Runs after a secret word are always tagged, so
+        these words don't count."""
         best = np.zeros(3)
         for side in ("before", "after"):
-            own = self.weights[[n for w in self.words if w.startswith(side) for n in _word_numbers((w, ""), self.words)]]
+            own = self.weights[[n for w in self.words
+                                if w.startswith(side) and w.removeprefix("before ") not in SECRET_WORDS for n in _word_numbers((w, ""), self.words)]]
             best += (own - own[:, [_OUTSIDE]]).max(axis=0, initial=0)
         return best
 
@@ -311,16 +315,17 @@ def _mixed(place: int) -> int:
 
 def _chosen_runs(text: str, most: int) -> tuple[list[tuple[int, int]], list[tuple[int, int, bool]]]:
     """Places of the values that strict patterns find, and up to `most` runs with whether
-    they hold any: those that do first, then as many as half of `most` with digits, then
-    others, chosen by a hash of their place."""
+    they hold any: those that do first, then up to half of `most` that look alike, with
+    digits or long, then others, chosen by a hash of their place."""
     values = sorted([m.span(2) for m in _ASSIGN.finditer(text) if len(m[2]) >= 12]
                     + [(a, b) for a, b, kind in strict_spans(text) if kind != "assign"])
     places = [m.span() for m in _RUN.finditer(text)]
     ends, mixed = [b for _, b in places], lambda k: _mixed(places[k][0])
     secret = {bisect_right(ends, a) for a, _ in values}
-    digits = {bisect_right(ends, m.start()) for m in _DIGIT.finditer(text)} - secret
-    numbers = set(nsmallest(most // 2, digits, key=mixed))
-    chosen = nsmallest(most, range(len(places)), key=lambda k: (k not in secret, k not in numbers, mixed(k)))
+    alike = {bisect_right(ends, m.start()) for m in _DIGIT.finditer(text)}
+    alike |= {k for k, (a, b) in enumerate(places) if b - a >= 12}
+    alike = set(nsmallest(most // 2, alike - secret, key=mixed))
+    chosen = nsmallest(most, range(len(places)), key=lambda k: (k not in secret, k not in alike, mixed(k)))
     return values, [(*places[k], k in secret) for k in sorted(chosen)]
 
 
