@@ -102,13 +102,17 @@ def test_approximate_counts_close_to_exact(panel):
 
 
 def test_a_published_result_replaces_the_earlier_one(spark, panel, tmp_path):
-    from quarterlake.sources.results import publish
+    from quarterlake.sources.results import newest_result, publish
     publish(ownership.ownership_changes(panel), str(tmp_path / "changes"), "changes_test")
     second = ownership.ownership_changes(panel.where("CERT <> 4"))
     publish(second, str(tmp_path / "changes"), "changes_test")
     assert sorted(r["CERT"] for r in spark.table("changes_test").collect()) == \
         sorted(r["CERT"] for r in second.collect())
     assert len(list((tmp_path / "changes").iterdir())) == 2
+    (tmp_path / "changes" / "99999999999999999999-begun").mkdir()  # a run that failed
+    other = spark.newSession()
+    assert newest_result(other, str(tmp_path / "changes")).count() == second.count()
+    assert newest_result(other, str(tmp_path / "none")) is None
 
 
 def test_column_profile(spark):
