@@ -2,64 +2,89 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 KEY = ("CALLYMD", "CERT")
 RATIOS = ("ROA", "ROE", "NIMY")
 
+#: Banks of a quarter that are compared in one group; larger quarters are cut by size.
+GROUP_BANKS = 200_000
 
-def peer_ranks(panel: DataFrame, ratios=RATIOS) -> DataFrame:
+
+def peer_ranks(panel: DataFrame, ratios=RATIOS, group_banks: int = GROUP_BANKS) -> DataFrame:
     """``(CALLYMD, CERT, N_PEERS, <ratio>_RANK...)`` of every bank with a positive ASSET.
 
     Peers are the other banks of the quarter with at least half and at most twice the
     ASSET. A rank is the percentage of peers with a lower ratio, equal ones counting
     half, among those that report it.
 
-    Banks are never paired with their peers. By size, a bank's peers are the places
-    from ``low`` up to ``high`` in the quarter's order. Such a range is a difference of
-    two prefixes, and a prefix is made of a few blocks whose lengths are powers of two.
-    Every bank goes to the blocks it lies in, and one running count along the ratio
-    answers all questions about a block: about n log n rows instead of n squared.
+    Banks are never paired with their peers. A quarter is cut by size into groups of
+    about ``group_banks``. A bank is counted in its own group and asks each group that
+    its peers can lie in; the groups' answers are added up.
     """
-    banks = panel.select(*KEY, "ASSET", *ratios).distinct().where("ASSET > 0")
-    values = F.array(F.struct(F.lit("").alias("ratio"), F.lit(0.0).alias("value")),
-                     *[F.struct(F.lit(r).alias("ratio"), F.col(r).cast("double").alias("value")) for r in ratios])
-    marks = F.expr("""array(named_struct('size', ASSET - ASSET div 2, 'mark', 0), named_struct('size', ASSET, 'mark', 1),
-        named_struct('size', ASSET + least(ASSET, 9223372036854775807 - ASSET), 'mark', 2))""")
-    order = Window.partitionBy("ratio", "CALLYMD").orderBy("size", "mark", "CERT")
-    bank = (F.col("mark") == 1).cast("long")
-    counted = (banks.select(*KEY, "ASSET", F.inline(values)).where("value is not null")
-                    .select("ratio", *KEY, "value", F.inline(marks))
-                    .withColumn("before", F.sum(bank).over(order.rowsBetween(Window.unboundedPreceding, 0)))
-                    .withColumn("n", F.sum(bank).over(
-                        order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))))
-    at = lambda mark: F.max(F.when(F.col("mark") == mark, F.col("before")))
-    places = counted.groupBy("ratio", *KEY).agg(
-        F.max("value").alias("value"), F.max("n").alias("n"),
-        at(0).alias("low"), (at(1) - 1).alias("place"), at(2).alias("high"))
-
-    block = Window.partitionBy("ratio", "CALLYMD", "level", "block").orderBy("value")
-    up_to, equal = F.sum("bank").over(block), F.sum("bank").over(block.rangeBetween(0, 0))
-    asked = (places.select("ratio", *KEY, "value", (F.col("high") - F.col("low") - 1).alias("peers"),
-                           F.inline(F.expr(_BLOCKS)))
-                   .withColumn("lower", F.col("sign") * (2 * up_to - equal)).where("sign != 0"))
-    of = lambda ratio, column: F.when(F.col("ratio") == ratio, F.col(column))
-    found = asked.groupBy(*KEY).agg(
-        F.max(of("", "peers")).alias("N_PEERS"),
-        *[F.max(of(r, "peers")).alias(f"{r}_peers") for r in ratios],
-        *[F.sum(of(r, "lower")).alias(f"{r}_lower") for r in ratios])
+    banks = panel.select(*KEY, "ASSET", *[F.col(r).cast("double").alias(r) for r in ratios]).distinct().where("ASSET > 0")
+    largest = panel.groupBy("CALLYMD").count().agg(F.max("count")).first()[0] or 0
+    n_groups = -(-largest // group_banks)
+    asking = (banks.withColumn("low", F.expr("ASSET - ASSET div 2"))
+                   .withColumn("high", F.expr("ASSET + least(ASSET, 9223372036854775807 - ASSET)")))
+    if n_groups > 1:
+        cuts = panel.where("ASSET > 0").groupBy("CALLYMD").agg(
+            F.percentile_approx("ASSET", [i / n_groups for i in range(1, n_groups)]).alias("cuts"))
+        group = lambda size: F.size(F.filter("cuts", lambda cut: cut < F.col(size)))
+        asking = (asking.join(F.broadcast(cuts), "CALLYMD").withColumn("own", group("ASSET"))
+                        .withColumn("group", F.explode(F.sequence(group("low"), group("high")))).drop("cuts"))
+    else:
+        asking = asking.withColumns({"own": F.lit(0), "group": F.lit(0)})
+    counts = ["n", *[f"{r}_{c}" for r in ratios for c in ("n", "lower")]]
+    found = (asking.groupBy("CALLYMD", "group")
+                   .applyInArrow(lambda t: _count_peers(t, ratios),
+                                 "CALLYMD date, CERT bigint, " + ", ".join(f"`{c}` bigint" for c in counts))
+                   .groupBy(*KEY).agg(*[F.sum(c).alias(c) for c in counts]))
     # A bank is no peer of its own, but was counted once as its own equal.
-    rank = lambda r: F.when(F.col(f"{r}_peers") > 0, 50.0 * (F.col(f"{r}_lower") - 1) / F.col(f"{r}_peers"))
-    return found.select(*KEY, "N_PEERS", *[rank(r).alias(f"{r}_RANK") for r in ratios])
+    rank = lambda r: F.when(F.col(f"{r}_n") > 1, 50.0 * (F.col(f"{r}_lower") - 1) / (F.col(f"{r}_n") - 1))
+    return found.select(*KEY, (F.col("n") - 1).alias("N_PEERS"), *[rank(r).alias(f"{r}_RANK") for r in ratios])
+
+
+def _count_peers(asking: pa.Table, ratios) -> pa.Table:
+    """For each row, the group's banks between ``low`` and ``high``: all (``n``) and, for each
+    ratio, those that report it and twice those with a lower one plus those with an equal one."""
+    size, low, high, own, group = (asking[c].to_numpy() for c in ("ASSET", "low", "high", "own", "group"))
+    counted = own == group
 
+    def between(sizes):
+        return np.searchsorted(sizes, low, "left"), np.searchsorted(sizes, high, "right")
+    start, end = between(np.sort(size[counted]))
+    out = {"CALLYMD": asking["CALLYMD"], "CERT": asking["CERT"], "n": end - start}
+    for r in ratios:
+        known = asking[r].is_valid().to_numpy()
+        value = asking[r].fill_null(0.0).to_numpy()
+        banks = np.flatnonzero(counted & known)
+        banks = banks[np.argsort(size[banks], kind="stable")]
+        start, end = between(size[banks])
+        ordered = np.sort(value[banks])
+        places = np.searchsorted(ordered, value[banks], "left")
+        lower = sum(_smaller(places, end, limit) - _smaller(places, start, limit)
+                    for limit in (np.searchsorted(ordered, value, side) for side in ("left", "right")))
+        out[f"{r}_n"] = pa.array(end - start, mask=~known)
+        out[f"{r}_lower"] = pa.array(lower, mask=~known)
+    return pa.table(out)
 
-#: The blocks that a bank lies in, and those that make up the range of its peers. Blocks
-#: that both prefixes have cancel out. The rows without a ratio only count peers.
-_LEVELS = "sequence(0, length(bin(n)) - 1)"
-_PREFIX = """transform(filter({levels}, k -> shiftright({end}, k) % 2 = 1 and shiftright(low, k) != shiftright(high, k)),
-    k -> named_struct('level', k, 'block', shiftright({end}, k) - 1, 'bank', 0L, 'sign', {sign}))"""
-_BLOCKS = f"""if(ratio = '', array(named_struct('level', -1, 'block', CERT, 'bank', 0L, 'sign', 1)), concat(
-    transform(filter({_LEVELS}, k -> shiftright(place, k) % 2 = 0),
-        k -> named_struct('level', k, 'block', shiftright(place, k), 'bank', 1L, 'sign', 0)),
-    {_PREFIX.format(levels=_LEVELS, end='high', sign=1)}, {_PREFIX.format(levels=_LEVELS, end='low', sign=-1)}))"""
+
+def _smaller(places: np.ndarray, ends: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """How many of the first ``ends[i]`` places are smaller than ``limits[i]``, for each i.
+
+    Places are dealt by one bit after another, the highest first, and keep their order,
+    so that what lies before an end stays a prefix of either half.
+    """
+    found = np.zeros(len(ends), "int64")
+    for bit in reversed(range(len(places).bit_length())):
+        one = (places >> bit & 1).astype(bool)
+        zeros = np.concatenate([[0], np.cumsum(~one)])
+        before, up = zeros[ends], (limits >> bit & 1).astype(bool)
+        found += np.where(up, before, 0)
+        ends = np.where(up, zeros[-1] + ends - before, before)
+        places = np.concatenate([places[~one], places[one]])
+    return found

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quarterlake.operators.bank_sketches import add_quarter_sketches, common_banks
 from quarterlake.operators.column_matching import match_renamed_columns
+from quarterlake.operators.peers import peer_ranks
 from quarterlake.operators.relinking import relink_renumbered_banks
 from quarterlake.operators.takeovers import bank_successors
 from quarterlake.operators.unit_shifts import unit_shifts
@@ -96,3 +97,20 @@ def test_summaries_are_bounded_and_added_for_new_quarters_only(spark):
     after = {r.CALLYMD: bytes(r.banks) for r in more.collect()}
     assert set(after) == {a, b, c} and before.items() <= after.items()
     assert {r.COMMON for r in common_banks(more).where(F.col("QUARTER_B") == c).collect()} == {0}
+
+
+def test_peers_are_counted_across_groups(spark):
+    draw = random.Random(5)
+    day = dt.date(2020, 3, 31)
+    banks = [(day, i, draw.choice([1, 2, 5, 40, 41, 300, draw.randrange(1, 400)]),
+              draw.choice([None, -0.5, 0.0, 0.25, draw.random()])) for i in range(300)]
+    want = {}
+    for _, cert, size, ratio in banks:
+        peers = [r for _, c, s, r in banks if c != cert and size <= 2 * s and s <= 2 * size]
+        known = [r for r in peers if r is not None]
+        rank = None if ratio is None or not known else 50 * sum((r < ratio) + (r <= ratio) for r in known) / len(known)
+        want[cert] = (len(peers), rank)
+    panel = spark.createDataFrame(banks, "CALLYMD date, CERT bigint, ASSET bigint, ROA double")
+    for group_banks in (20, 1000):
+        got = peer_ranks(panel, ["ROA"], group_banks).collect()
+        assert len(got) == len(banks) and {r.CERT: (r.N_PEERS, r.ROA_RANK) for r in got} == want
