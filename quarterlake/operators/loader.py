@@ -132,6 +132,10 @@ def narrow_rows(lines: DataFrame, facts: DataFrame, columns: list[str]) -> DataF
                          list(KEY), layout)
 
 
+#: A quarter's banks meet the requests for it in this many parts, by certificate.
+BANK_PARTS = 16
+
+
 def serve_requests(requests: DataFrame, listing: DataFrame, lines: DataFrame) -> DataFrame:
     """Answer every load request at once.
 
@@ -139,35 +143,46 @@ def serve_requests(requests: DataFrame, listing: DataFrame, lines: DataFrame) ->
     in that request's quarter; ``values`` maps each requested column found to
     its text as written. Requests with unreadable labels, keys only or no
     usable member give no rows. Each line is read and shuffled once, with the
-    fields that any request wants; requests meet the banks only afterwards.
+    fields that any request wants.
+
+    Every member that has a column takes part when it is asked for, so a bank's
+    value of a column is the same for all requests. It is settled once a bank, and
+    requests for the same columns of a quarter share their answers until the end.
     """
     facts = rel.source_facts(listing, lines)
     plan = cut_lineage(member_plan(requests, facts).where("used").select(
         "request_id", "quarter_end", "archive", "member", "member_order",
         F.filter("matched", lambda c: ~c.isin(*KEY)).alias("names")), "request_plan")
-    columns = (plan.select("request_id", "quarter_end", "member_order", F.explode("names").alias("column"))
-                   .groupBy("request_id", "quarter_end", "column")
-                   .agg(F.min("member_order").alias("member_order")))
-    asked = (plan.groupBy("request_id", "quarter_end")
-                 .agg(F.collect_set("member_order").alias("members"))
-                 .join(columns.groupBy("request_id", "quarter_end").agg(
-                     F.collect_list(F.struct("column", "member_order")).alias("columns")),
-                     ["request_id", "quarter_end"]))
-    wanted = (plan.select("archive", "member", F.explode("names").alias("column"))
-                  .groupBy("archive", "member").agg(F.collect_set("column").alias("wanted")))
-    members = cut_lineage(facts.join(wanted, ["archive", "member"]).withColumn(
-        "fields_of", F.transform("wanted", lambda c: F.array_position("header", c).cast("int"))), "request_plan")
-    values = F.map_from_arrays("wanted", F.transform(
-        "fields_of", lambda p: F.try_element_at(F.col("fields"), p)))
-    banks = (rel.keyed_lines(lines, members, ("quarter_end", "member_order", "wanted", "fields_of"))
+    columns = plan.select("request_id", "quarter_end", "archive", "member", "member_order", F.explode("names").alias("column"))
+    supplied = (columns.groupBy("quarter_end", "column")
+                       .agg(F.min(F.struct("member_order", "archive", "member")).alias("from"))
+                       .groupBy("from.archive", "from.member").agg(F.collect_list("column").alias("supplied")))
+    members = cut_lineage(
+        facts.join(plan.select("archive", "member").distinct(), ["archive", "member"])
+             .join(supplied, ["archive", "member"], "left")
+             .withColumn("supplied", F.coalesce("supplied", F.array().cast("array<string>")))
+             .withColumn("fields_of", F.transform("supplied", lambda c: F.array_position("header", c).cast("int"))),
+        "request_members")
+    asked = cut_lineage(columns.groupBy("request_id", "quarter_end")
+                               .agg(F.sort_array(F.collect_set("member_order")).alias("members"),
+                                    F.sort_array(F.collect_set("column")).alias("columns"))
+                               .groupBy("quarter_end", "members", "columns")
+                               .agg(F.collect_list("request_id").alias("requests")), "requests_by_columns")
+
+    values = F.map_from_arrays("supplied", F.transform("fields_of", lambda p: F.try_element_at(F.col("fields"), p)))
+    line_of = lambda m: F.get(F.filter("found", lambda line: line["member_order"] == m), F.lit(0))
+    banks = (rel.keyed_lines(lines, members, ("quarter_end", "member_order", "supplied", "fields_of"))
                 .where(F.col("CALLYMD").isNotNull() & F.col("CERT").isNotNull())
                 .groupBy("quarter_end", *KEY)
-                .agg(F.collect_list(F.struct("member_order", values.alias("values"))).alias("found")))
-    held = F.transform("found", lambda line: line["member_order"])
-    answers = banks.join(asked, "quarter_end").where(F.size(F.array_except("members", held)) == 0)
-
-    def value(column):
-        line = F.filter("found", lambda line: line["member_order"] == column["member_order"])
-        return F.struct(column["column"], F.get(line, F.lit(0))["values"][column["column"]])
-    return answers.select("request_id", "quarter_end", *KEY,
-                          F.map_from_entries(F.transform("columns", value)).alias("values"))
+                .agg(F.collect_list(F.struct("member_order", values.alias("values"))).alias("found"))
+                .withColumn("held", F.array_distinct(F.transform("found", lambda line: line["member_order"])))
+                .select("quarter_end", *KEY, "held", F.map_from_entries(F.flatten(F.transform(
+                    "held", lambda m: F.map_entries(line_of(m)["values"])))).alias("all")))
+    complete = (banks.join(asked.select("quarter_end", "members").distinct(), "quarter_end")
+                     .where(F.size(F.array_except("members", "held")) == 0)
+                     .withColumn("bank_part", F.pmod("CERT", F.lit(BANK_PARTS)).cast("int")))
+    parts = F.explode(F.sequence(F.lit(0), F.lit(BANK_PARTS - 1)))
+    answers = (complete.join(asked.withColumn("bank_part", parts), ["quarter_end", "members", "bank_part"])
+                       .select("requests", "quarter_end", *KEY, F.map_from_arrays(
+                           "columns", F.transform("columns", lambda c: F.col("all")[c])).alias("values")))
+    return answers.select(F.explode("requests").alias("request_id"), "quarter_end", *KEY, "values")

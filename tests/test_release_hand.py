@@ -7,7 +7,7 @@ import datetime as dt
 
 import pytest
 
-from quarterlake.operators import loader, release_checks as rc
+from quarterlake.operators import loader, part_tables, release_checks as rc
 from quarterlake.plans import export_jobs as ej
 from quarterlake.sources import release as rel
 
@@ -127,3 +127,12 @@ def test_part_tables_skip_replays_and_refuse_overlaps(spark, tmp_path):
         got = {(r["archive"], r["member"]): r["outcome"]
                for r in pt.member_outcomes(lst2, lines2)[0].collect()}
         assert got[("ris_b.zip", "ris8403/fts8403.csv")] == want
+
+
+def test_equal_requests_share_their_answers(spark):
+    asked = spark.createDataFrame([(i, "1984Q1", None, ["asset", "EQ"]) for i in (1, 2, 3)],
+                                  "request_id bigint, start_label string, end_label string, columns array<string>")
+    answers = loader.serve_requests(asked, *release(spark)[:2])
+    assert sorted((r.request_id, r.CERT, r["values"]["ASSET"]) for r in answers.collect()) == [
+        (i, cert, asset) for i in (1, 2, 3) for cert, asset in ((2, "1,200"), (3, "300"))]
+    assert "explode(requests" in answers._jdf.queryExecution().toString()
