@@ -43,7 +43,8 @@ def member_outcomes(listing: DataFrame, lines: DataFrame,
         keys = keys.withColumn("in_store", F.lit(False))
     else:
         held = stored_keys.select(*PART_KEY).distinct().withColumn("in_store", F.lit(True))
-        keys = cut_lineage(keys.join(held, list(PART_KEY), "left").fillna(False, ["in_store"]), "member_keys")
+        keys = keys.join(held, list(PART_KEY), "left").fillna(False, ["in_store"])
+    keys = cut_lineage(keys, "member_keys")  # every round reads them
     touching = keys.where("in_store").select("batch_id").distinct()
     pairs = keys.where(allowed).join(touching, "batch_id", "left_anti").select("batch_id", "ord", *PART_KEY)
     status = first_live_rounds(pairs, PART_KEY)

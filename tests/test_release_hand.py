@@ -129,6 +129,13 @@ def test_part_tables_skip_replays_and_refuse_overlaps(spark, tmp_path):
         assert got[("ris_b.zip", "ris8403/fts8403.csv")] == want
 
 
+def test_members_are_judged_by_stored_keys(spark, monkeypatch):
+    judged, rounds = [], part_tables.first_live_rounds
+    monkeypatch.setattr(part_tables, "first_live_rounds", lambda pairs, key: judged.append(pairs) or rounds(pairs, key))
+    part_tables.member_outcomes(*release(spark)[:2])
+    assert any("member_keys" in file for file in judged[0].inputFiles())
+
+
 def test_equal_requests_share_their_answers(spark):
     asked = spark.createDataFrame([(i, "1984Q1", None, ["asset", "EQ"]) for i in (1, 2, 3)],
                                   "request_id bigint, start_label string, end_label string, columns array<string>")
