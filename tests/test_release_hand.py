@@ -129,6 +129,14 @@ def test_part_tables_skip_replays_and_refuse_overlaps(spark, tmp_path):
         assert got[("ris_b.zip", "ris8403/fts8403.csv")] == want
 
 
+def test_member_facts_are_counted_without_sorting_lines(spark):
+    listing, lines = release(spark)[:2]
+    facts = rel.member_facts(lines, rel.csv_members(rel.archive_manifest(listing)))
+    assert {r.member: r.header[0] for r in facts.collect()}["ris8403/FTS8403.CSV"] == "CERT"
+    steps = facts._jdf.queryExecution().toString().splitlines()
+    assert not [s for s in steps if "SortAggregate" in s and "count(" in s]
+
+
 def test_members_are_judged_by_stored_keys(spark, monkeypatch):
     judged, rounds = [], part_tables.first_live_rounds
     monkeypatch.setattr(part_tables, "first_live_rounds", lambda pairs, key: judged.append(pairs) or rounds(pairs, key))
