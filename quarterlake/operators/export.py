@@ -219,8 +219,7 @@ def quarter_checks(keyed: DataFrame, facts: DataFrame) -> DataFrame:
     ``date_matches``: none null or unlike the quarter end;
     ``keys_ok``: no member holds a key twice or with a null part.
     """
-    per_key = (keyed.groupBy("quarter_end", "member", *KEY)
-                    .agg(F.count("*").alias("n")))
+    per_key = rc.lines_per_key(keyed, facts, ["quarter_end", "member", *KEY])
     per_q = (per_key.groupBy("quarter_end")
                     .agg(F.count_distinct(F.struct("CALLYMD")).alias("n_dates"),
                          F.bool_and(F.coalesce(F.col("CALLYMD") == F.col("quarter_end"),

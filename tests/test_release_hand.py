@@ -6,6 +6,7 @@ All names and values below are made up for the test.
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarterlake.operators import loader, part_tables, release_checks as rc
 from quarterlake.plans import export_jobs as ej
@@ -151,3 +152,15 @@ def test_equal_requests_share_their_answers(spark):
     assert sorted((r.request_id, r.CERT, r["values"]["ASSET"]) for r in answers.collect()) == [
         (i, cert, asset) for i in (1, 2, 3) for cert, asset in ((2, "1,200"), (3, "300"))]
     assert "explode(requests" in answers._jdf.queryExecution().toString()
+
+
+def test_keys_are_counted_in_tasks_of_bounded_size(spark):
+    keyed = spark.range(3000).select((F.col("id") % 2).cast("string").alias("member"), (F.col("id") % 2998).alias("CERT"))
+    facts = spark.createDataFrame([("0", 1500), ("1", 1500)], "member string, n_lines bigint")
+    counted = rc.lines_per_key(keyed, facts, ["member", "CERT"], task_lines=300)
+    tasks = counted.groupBy(F.spark_partition_id()).agg(F.sum("n").alias("n")).collect()
+    assert sum(r["n"] for r in tasks) == 3000 and max(r["n"] for r in tasks) < 600
+    assert sorted(counted.where("n > 1").collect()) == [("0", 0, 2), ("1", 1, 2)]
+    # The lines go to their tasks as they are; no task holds the keys of a file split.
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" not in plan[plan.index("Exchange"):]
