@@ -53,8 +53,8 @@ def lines_of(lines: DataFrame, members: DataFrame) -> DataFrame:
 
 def repeated_keys(lines: DataFrame, facts: DataFrame) -> DataFrame:
     """Keys that one member holds more than once."""
-    return (rel.keyed_lines(lines, facts).groupBy("archive", "member", *KEY).count()
-               .where(F.col("count") > 1))
+    return (rc.lines_per_key(rel.keyed_lines(lines, facts), facts, ["archive", "member", *KEY])
+              .where(F.col("n") > 1))
 
 
 def load_columns(listing: DataFrame, lines: DataFrame, quarters: list[dt.date],
